@@ -12,11 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from folioflow.operators import curate, holdings
+from folioflow.operators import analytics, curate, holdings, quality
+from folioflow.plans import report
+from folioflow.plans.report import ReportDates
 from folioflow.session import run_dir
-from folioflow.sinks.tables import write_table
-from folioflow.sources.tables import read_cells
+from folioflow.sinks.tables import replace_partitions, write_table
+from folioflow.sources.tables import CELL_TABLES, read_cells, read_table
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 DEFAULT_INCEPTION = dt.date(2022, 9, 12)
@@ -111,3 +114,238 @@ def bank_holdings_all_captures(spark: SparkSession, root: str) -> DataFrame:
 def total_holdings(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Portfolio totals of market value, loan and equity per date, with changes."""
     return holdings.total_holdings(bank_holdings(spark, root, as_of))
+
+
+# --- report parts --------------------------------------------------------------------
+
+
+def _source_dates(spark: SparkSession, root: str, as_of) -> dict[str, DataFrame]:
+    return {
+        "marketdata": report.marketdata_dates(_cells(spark, root, "market_rows", as_of)),
+        "summarydata": report.capture_dates(_cells(spark, root, "summary_rows", as_of)),
+        "loandetails": report.capture_dates(_cells(spark, root, "loan_rows", as_of)),
+    }
+
+
+def _portfolios(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "portfolios")
+
+
+def latest_platform_figures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each platform's last bank-holdings row up to the report date."""
+    bank = bank_holdings(spark, root, as_of)
+    df = report.latest_platform_figures(bank, ReportDates.single(as_of))
+    return df.select("portfolio_id", "platform", *report.PLATFORM_FIGURES)
+
+
+def latest_total_figures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each portfolio's last total-holdings row up to the report date."""
+    total = total_holdings(spark, root, as_of)
+    df = report.latest_total_figures(total, ReportDates.single(as_of))
+    return df.select("portfolio_id", *report.TOTAL_FIGURES)
+
+
+def freshness_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether each portfolio's loan-account data is up to date on the report date."""
+    df = report.freshness_status(
+        _portfolios(spark, root), _source_dates(spark, root, as_of), ReportDates.single(as_of)
+    )
+    return df.select("portfolio_id", "as_of", "data_updated", "is_fresh", "line")
+
+
+def annualised_growth(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, inception=DEFAULT_INCEPTION
+) -> DataFrame:
+    """Simple annualised NAB equity growth between inception and the report date."""
+    bank = bank_holdings(spark, root, as_of)
+    df = report.annualised_growth(bank, ReportDates.single(as_of), inception)
+    return df.select("portfolio_id", "start_equity", "end_equity", "growth", "years", "growth_pct")
+
+
+def rate_change_alert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The report's interest-rate line from the NAB platform's latest rate change."""
+    figures = latest_platform_figures(spark, root, as_of).filter(F.col("platform") == holdings.LOAN_PLATFORM)
+    return figures.select(
+        "portfolio_id",
+        F.col("rate_diff_1").alias("change"),
+        report.rate_line(F.col("rate_diff_1")).alias("line"),
+    )
+
+
+def loan_change_alert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The report's loan line from the latest total loan change."""
+    figures = latest_total_figures(spark, root, as_of)
+    return figures.select(
+        "portfolio_id",
+        F.col("loan_diff_1").alias("change"),
+        report.loan_line(F.col("loan_diff_1")).alias("line"),
+    )
+
+
+def unit_change_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The report's unit lines per portfolio with any open position."""
+    units = unit_holdings(spark, root)
+    alerts = report.unit_change_alerts(units, ReportDates.single(as_of))
+    holders = units.select("portfolio_id").distinct()
+    return holders.join(alerts.drop("as_of"), "portfolio_id", "left").select(
+        "portfolio_id",
+        F.coalesce("alert_count", F.lit(0)).alias("alert_count"),
+        F.coalesce("lines", F.lit("")).alias("lines"),
+    )
+
+
+def report_equity_lines(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The four equity lines of the NAB, CMC and Total report blocks."""
+    bank = bank_holdings(spark, root, as_of)
+    df = report.report_equity_lines(bank, holdings.total_holdings(bank), ReportDates.single(as_of))
+    return df.drop("as_of")
+
+
+def _reports(spark: SparkSession, root: str, dates: ReportDates, inception, subject: str) -> DataFrame:
+    cut = dates.end
+    bank = bank_holdings(spark, root, cut)
+    parts = report.report_parts(
+        _portfolios(spark, root),
+        _source_dates(spark, root, cut),
+        bank,
+        holdings.total_holdings(bank),
+        unit_holdings(spark, root, cut),
+        dates,
+        inception,
+    )
+    return report.render_message(parts, report.FRESHNESS_SOURCES, inception, subject)
+
+
+def daily_report(
+    spark: SparkSession,
+    root: str,
+    as_of=DEFAULT_AS_OF,
+    inception=DEFAULT_INCEPTION,
+    subject: str = report.DEFAULT_SUBJECT,
+    outbox: str | None = None,
+) -> DataFrame:
+    """One report message per portfolio for ``as_of``, written to the outbox.
+
+    The outbox is partitioned by ``as_of``; a run replaces only its own date.
+    """
+    messages = _reports(spark, root, ReportDates.single(as_of), inception, subject)
+    return _to_outbox(spark, messages, outbox, "daily_report")
+
+
+def report_backfill(
+    spark: SparkSession,
+    root: str,
+    start=dt.date(2024, 12, 2),
+    end=dt.date(2024, 12, 31),
+    inception=DEFAULT_INCEPTION,
+    subject: str = report.DEFAULT_SUBJECT,
+    outbox: str | None = None,
+) -> DataFrame:
+    """Past daily reports for every weekday from ``start`` to ``end``, each as of its own day."""
+    messages = _reports(spark, root, ReportDates.weekdays(start, end), inception, subject)
+    return _to_outbox(spark, messages, outbox, "report_backfill")
+
+
+def _to_outbox(spark: SparkSession, messages: DataFrame, outbox: str | None, job: str) -> DataFrame:
+    path = outbox or f"{run_dir(spark, job)}/outbox"
+    replace_partitions(messages, path, ["as_of"])
+    written = spark.read.parquet(path)
+    dates = messages.select("as_of").distinct()
+    return written.join(dates, "as_of", "left_semi").select("portfolio_id", "as_of", "subject", "message")
+
+
+# --- histories, quality and analytics ------------------------------------------------
+
+
+def rate_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every date on which a portfolio's loan interest rate moved."""
+    return analytics.rate_change_history(bank_holdings(spark, root))
+
+
+def loan_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every date on which a portfolio's total loan balance changed."""
+    return analytics.loan_change_history(total_holdings(spark, root))
+
+
+def unit_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every holding row whose units changed from the code's previous row."""
+    return analytics.unit_change_history(unit_holdings(spark, root))
+
+
+def holdings_as_of(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each portfolio's open positions per platform as of its last capture up to ``as_of``."""
+    return analytics.holdings_as_of(unit_holdings(spark, root, as_of), as_of)
+
+
+def code_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each security all portfolios hold together per date."""
+    positions = holdings.open_positions(_cells(spark, root, "market_rows"), _cells(spark, root, "broker_rows"))
+    return analytics.code_exposure(positions)
+
+
+def equity_change_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of daily total equity changes across portfolios per date."""
+    return analytics.equity_change_percentiles(total_holdings(spark, root))
+
+
+def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The loan transaction ledger with each transaction once."""
+    return analytics.distinct_transactions(curate.curate_transactions(_cells(spark, root, "txn_rows")))
+
+
+def monthly_interest_charged(spark: SparkSession, root: str) -> DataFrame:
+    """Interest charged per portfolio and calendar month from the month's last capture."""
+    return analytics.monthly_interest_charged(_cells(spark, root, "interest_rows"))
+
+
+def missed_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays without a loan-account capture between a portfolio's first and last capture."""
+    return quality.missed_captures(_cells(spark, root, "market_rows"))
+
+
+def capture_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each portfolio's loan-account capture history is."""
+    return quality.capture_coverage(_cells(spark, root, "market_rows"))
+
+
+def double_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Dates with more than one capture of a dataset, per portfolio."""
+    tables = {name: _cells(spark, root, name) for name in CELL_TABLES}
+    return quality.double_captures(tables)
+
+
+def quarantine_bad_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return every present number cell that cannot be parsed."""
+    tables = {name: _cells(spark, root, name) for name in quality.CHECKED_CELLS}
+    return _written(spark, quality.quarantine_bad_cells(tables), "quarantine_bad_cells", "bad_cells")
+
+
+SOURCE_TABLES = {
+    "marketdata": "market_rows",
+    "summarydata": "summary_rows",
+    "loandetails": "loan_rows",
+    "interest": "interest_rows",
+    "transactions": "txn_rows",
+    "cmc_holdings": "broker_rows",
+}
+
+
+def source_latest_dates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each portfolio's newest snapshot date per source up to the report date."""
+    dates = ReportDates.single(as_of)
+    sources = {}
+    for source, table in SOURCE_TABLES.items():
+        cells = _cells(spark, root, table, as_of)
+        sources[source] = report.marketdata_dates(cells) if source == "marketdata" else report.capture_dates(cells)
+    latest = report.latest_source_dates(sources, dates)
+    base = report.report_portfolios(_portfolios(spark, root), dates).select(
+        "portfolio_id", "as_of", F.explode(F.array(*[F.lit(s) for s in SOURCE_TABLES])).alias("source")
+    )
+    joined = base.join(latest, ["portfolio_id", "as_of", "source"], "left")
+    return joined.select(
+        "portfolio_id",
+        "source",
+        "latest_date",
+        F.datediff("as_of", "latest_date").alias("days_behind"),
+        F.col("source").isin(*report.FRESHNESS_SOURCES).alias("used_for_freshness"),
+    )
