@@ -201,21 +201,39 @@ def report_equity_lines(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return df.drop("as_of")
 
 
-def _reports(spark: SparkSession, root: str, dates: ReportDates, inception, subject: str) -> DataFrame:
-    cut = dates.end
-    bank = bank_holdings(spark, root, cut)
+def reports_from_tables(
+    portfolios: DataFrame, cells: dict[str, DataFrame], dates: ReportDates, inception, subject: str
+) -> DataFrame:
+    """Report messages from the capture tables (``market_rows``, ``broker_rows``,
+    ``summary_rows``, ``loan_rows``), already cut at the last report date."""
+    market, broker = cells["market_rows"], cells["broker_rows"]
+    summary, loans = cells["summary_rows"], cells["loan_rows"]
+    bank = holdings.bank_holdings(market, broker, summary, loans)
+    sources = {
+        "marketdata": report.marketdata_dates(market),
+        "summarydata": report.capture_dates(summary),
+        "loandetails": report.capture_dates(loans),
+    }
     parts = report.report_parts(
-        _portfolios(spark, root),
-        _source_dates(spark, root, cut),
+        portfolios,
+        sources,
         bank,
         holdings.total_holdings(bank),
-        unit_holdings(spark, root, cut),
+        holdings.unit_holdings(market, broker),
         dates,
         inception,
     )
     return report.render_message(parts, report.FRESHNESS_SOURCES, inception, subject)
 
 
+REPORT_TABLES = ["market_rows", "broker_rows", "summary_rows", "loan_rows"]
+
+
+def _reports(spark: SparkSession, root: str, dates: ReportDates, inception, subject: str) -> DataFrame:
+    cells = {t: _cells(spark, root, t, dates.end) for t in REPORT_TABLES}
+    return reports_from_tables(_portfolios(spark, root), cells, dates, inception, subject)
+
+
 def daily_report(
     spark: SparkSession,
     root: str,

@@ -10,12 +10,23 @@ setting gets a private scratch folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
+def pickle_by_value(module_name: str) -> None:
+    """Ship a module's functions with each Python task instead of importing them there.
+
+    Modules whose code runs inside ``mapInPandas`` call this on import, so a
+    cluster's executors need not have the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
