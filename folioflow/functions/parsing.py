@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 # optional point followed by digits.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# White space at either end of a cell, including no-break and other
-# Unicode space separators that pages put around numbers.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-_ANY_SPACE = r"[\s\p{Z}]+"
+# White space characters trimmed from cells: ASCII white space, the no-break
+# space and the other Unicode space separators pages put around numbers.
+SPACE_CHARS = (
+    " \t\n\r\x0b\x0c\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 MONEY = "decimal(18,2)"
 PRICE = "decimal(18,4)"
@@ -33,7 +35,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Trim white space, no-break spaces included, from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(SPACE_CHARS))
 
 
 def clean_number_text(c: Column | str, strip: str = "$,", all_space: bool = False) -> Column:
@@ -44,7 +46,7 @@ def clean_number_text(c: Column | str, strip: str = "$,", all_space: bool = Fals
     text = _col(c)
     if strip:
         text = F.translate(text, strip, "")
-    text = F.regexp_replace(text, _ANY_SPACE, "") if all_space else trim_space(text)
+    text = F.translate(text, SPACE_CHARS, "") if all_space else trim_space(text)
     return F.nullif(text, F.lit(""))
 
 

@@ -29,6 +29,10 @@ from folioflow.functions.parsing import (
 
 KEY = ["portfolio_id", "file_name", "row_no"]
 
+# Cell columns the curated tables keep.
+MARKET_COLUMNS = ["code", "security_name", "units", "price", "market_value", "security_ratio", "security_value"]
+LOAN_COLUMNS = ["repayment_style", "loan_type", "interest_rate", "repayments_remaining", "estimated_expiry_date"]
+
 # Exact text of the notice a transaction listing shows when it is empty.
 NO_TRANSACTIONS_NOTICE = "No transaction data found for this facility ID."
 
@@ -68,14 +72,19 @@ def dated(cells: DataFrame) -> DataFrame:
     return cells.withColumn("file_date", snapshot_date("file_name"))
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per ``(portfolio_id, file_name, row_no)``, dated.
+def distinct_cells(cells: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(portfolio_id, file_name, row_no)``, dated, keeping ``columns``.
 
-    Repartitions by ``(portfolio_id, file_date)`` so that later per-capture and
-    per-date windows need no further shuffle.
+    Copies of a capture are equal in every cell, so a hash ``distinct`` over
+    the kept columns removes them with map-side pre-aggregation.  The rows
+    are hash-partitioned by ``(portfolio_id, file_date)`` first, so the
+    de-duplication and later per-capture and per-date windows share that one
+    shuffle.
     """
+    if columns is not None:
+        cells = cells.select(*KEY, *[c for c in columns if c not in KEY])
     df = dated(cells).repartition("portfolio_id", "file_date")
-    return df.dropDuplicates(["portfolio_id", "file_date", "file_name", "row_no"])
+    return df.distinct()
 
 
 def without_last_row(cells: DataFrame) -> DataFrame:
@@ -120,19 +129,19 @@ def curate_marketdata(market_rows: DataFrame) -> DataFrame:
 
     Zero-unit rows stay; the guarantor column is dropped.
     """
-    return typed_marketdata(without_last_row(distinct_cells(market_rows)))
+    return typed_marketdata(without_last_row(distinct_cells(market_rows, MARKET_COLUMNS)))
 
 
 def curate_summarydata(summary_rows: DataFrame) -> DataFrame:
     """Dated account-summary measure/value pairs, values kept as text."""
-    return distinct_cells(summary_rows).select(
+    return distinct_cells(summary_rows, ["measure", "value"]).select(
         "portfolio_id", "file_name", "file_date", "row_no", "measure", "value"
     )
 
 
 def curate_loandetails(loan_rows: DataFrame) -> DataFrame:
     """Dated loan rows; rate and expiry date stay text.  Split loans keep every row."""
-    return distinct_cells(loan_rows).select(
+    return distinct_cells(loan_rows, LOAN_COLUMNS).select(
         "portfolio_id",
         "file_name",
         "file_date",
@@ -147,7 +156,7 @@ def curate_loandetails(loan_rows: DataFrame) -> DataFrame:
 
 def curate_interest(interest_rows: DataFrame) -> DataFrame:
     """Dated month-to-date interest charged and earned amounts."""
-    return distinct_cells(interest_rows).select(
+    return distinct_cells(interest_rows, ["interest_charged", "interest_earned"]).select(
         "portfolio_id",
         "file_name",
         "file_date",
@@ -167,7 +176,7 @@ def curate_transactions(txn_rows: DataFrame) -> DataFrame:
 
     A transaction listed by several captures appears once per listing.
     """
-    return distinct_cells(txn_rows).select(
+    return distinct_cells(txn_rows, ["txn_date", "details", "debit", "credit", "balance"]).select(
         "portfolio_id",
         "file_name",
         "file_date",
@@ -193,4 +202,4 @@ def typed_broker(rows: DataFrame) -> DataFrame:
 
 def curate_broker_holdings(broker_rows: DataFrame) -> DataFrame:
     """Typed, dated broker holdings rows; zero holdings stay."""
-    return typed_broker(distinct_cells(broker_rows))
+    return typed_broker(distinct_cells(broker_rows, BROKER_COLUMNS))

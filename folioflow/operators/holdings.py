@@ -17,13 +17,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.functions.parsing import MONEY, RATE, UNITS, parse_money, parse_percent, snapshot_date
+from folioflow.functions.parsing import (
+    MONEY,
+    PRICE,
+    RATE,
+    UNITS,
+    parse_decimal,
+    parse_money,
+    parse_percent,
+    snapshot_date,
+)
 from folioflow.operators.changes import DEFAULT_LAGS, with_changes
 from folioflow.operators.curate import (
     distinct_cells,
     latest_capture_per_date,
-    typed_broker,
-    typed_marketdata,
     without_last_row,
 )
 
@@ -46,26 +53,37 @@ POSITION_COLUMNS = [
 
 def loan_positions(market_rows: DataFrame, latest_only: bool = True) -> DataFrame:
     """Loan-account positions: curated holdings of the latest capture of each date."""
-    cells = distinct_cells(market_rows)
+    cells = distinct_cells(market_rows, ["code", "units", "price", "market_value"])
     if latest_only:
         cells = latest_capture_per_date(cells)
-    return (
-        typed_marketdata(without_last_row(cells))
-        .withColumn("platform", F.lit(LOAN_PLATFORM))
-        .select(*POSITION_COLUMNS)
+    return without_last_row(cells).select(
+        "portfolio_id",
+        F.lit(LOAN_PLATFORM).alias("platform"),
+        "file_name",
+        "row_no",
+        "file_date",
+        "code",
+        parse_decimal("units", UNITS).alias("units"),
+        parse_decimal("price", PRICE).alias("price"),
+        parse_money("market_value").alias("market_value"),
     )
 
 
 def broker_positions(broker_rows: DataFrame, latest_only: bool = True) -> DataFrame:
     """Broker positions conformed to holdings: units, price and market value."""
-    cells = distinct_cells(broker_rows)
+    cells = distinct_cells(broker_rows, ["code", "chess_holdings", "last", "value_aud"])
     if latest_only:
         cells = latest_capture_per_date(cells)
-    return (
-        typed_broker(cells)
-        .withColumnsRenamed({"chess_holdings": "units", "last": "price", "value_aud": "market_value"})
-        .withColumn("platform", F.lit(BROKER_PLATFORM))
-        .select(*POSITION_COLUMNS)
+    return cells.select(
+        "portfolio_id",
+        F.lit(BROKER_PLATFORM).alias("platform"),
+        "file_name",
+        "row_no",
+        "file_date",
+        "code",
+        parse_decimal("chess_holdings", UNITS, strip="").alias("units"),
+        parse_decimal("last", PRICE, strip="").alias("price"),
+        parse_decimal("value_aud", MONEY, strip="").alias("market_value"),
     )
 
 
@@ -97,7 +115,11 @@ def unit_holdings(
     ``per_platform=True`` gives each platform its own series.  Rows without a
     code get NULL changes.
     """
-    positions = open_positions(market_rows, broker_rows)
+    return holding_changes(open_positions(market_rows, broker_rows), lags, per_platform)
+
+
+def holding_changes(positions: DataFrame, lags: Iterable[int] = DEFAULT_LAGS, per_platform: bool = False) -> DataFrame:
+    """Market value and unit changes of open positions (see ``unit_holdings``)."""
     if per_platform:
         keys = ["portfolio_id", "platform", "code"]
         order = ["file_date", F.asc_nulls_last("market_value"), "row_no"]
@@ -208,7 +230,13 @@ def bank_holdings(
     lags: Iterable[int] = DEFAULT_LAGS,
 ) -> DataFrame:
     """Market value, loan, equity and rate per portfolio, platform and date, with changes."""
-    positions = open_positions(market_rows, broker_rows)
+    return bank_from_positions(open_positions(market_rows, broker_rows), summary_rows, loan_rows, lags)
+
+
+def bank_from_positions(
+    positions: DataFrame, summary_rows: DataFrame, loan_rows: DataFrame, lags: Iterable[int] = DEFAULT_LAGS
+) -> DataFrame:
+    """Bank holdings from already computed open positions."""
     bank = bank_rows(positions, loan_values(summary_rows), interest_rates(loan_rows))
     return with_bank_changes(bank, lags)
 
@@ -229,11 +257,11 @@ def bank_holdings_all_captures(
     positions = drop_closed(loan_positions(market_rows, latest_only=False)).unionByName(
         drop_closed(broker_positions(broker_rows, latest_only=False))
     )
-    summary = distinct_cells(summary_rows)
+    summary = distinct_cells(summary_rows, ["measure", "value"])
     loans = summary.filter(F.col("measure") == LOAN_VALUE_MEASURE).select(
         "portfolio_id", "file_date", parse_money("value", all_space=True).alias("loan_value")
     )
-    rates = distinct_cells(loan_rows).select(
+    rates = distinct_cells(loan_rows, ["interest_rate"]).select(
         "portfolio_id", "file_date", parse_percent("interest_rate").alias("interest_rate")
     )
     bank = bank_rows(positions, loans, rates)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from folioflow.operators import analytics, curate, holdings, quality
 from folioflow.plans import report
 from folioflow.plans.report import ReportDates
-from folioflow.session import run_dir
+from folioflow.session import run_dir, shared_dir
 from folioflow.sinks.tables import replace_partitions, write_table
 from folioflow.sources.tables import CELL_TABLES, read_cells, read_table
 
@@ -205,10 +205,16 @@ def reports_from_tables(
     portfolios: DataFrame, cells: dict[str, DataFrame], dates: ReportDates, inception, subject: str
 ) -> DataFrame:
     """Report messages from the capture tables (``market_rows``, ``broker_rows``,
-    ``summary_rows``, ``loan_rows``), already cut at the last report date."""
+    ``summary_rows``, ``loan_rows``), already cut at the last report date.
+
+    Open positions are computed once and feed both the holding changes and
+    the bank series; the bank series (one row per portfolio, platform and
+    date) is checkpointed, as every block of the report reads it.
+    """
     market, broker = cells["market_rows"], cells["broker_rows"]
     summary, loans = cells["summary_rows"], cells["loan_rows"]
-    bank = holdings.bank_holdings(market, broker, summary, loans)
+    positions = holdings.open_positions(market, broker)
+    bank = holdings.bank_from_positions(positions, summary, loans).checkpoint()
     sources = {
         "marketdata": report.marketdata_dates(market),
         "summarydata": report.capture_dates(summary),
@@ -219,7 +225,7 @@ def reports_from_tables(
         sources,
         bank,
         holdings.total_holdings(bank),
-        holdings.unit_holdings(market, broker),
+        holdings.holding_changes(positions),
         dates,
         inception,
     )
@@ -230,6 +236,7 @@ REPORT_TABLES = ["market_rows", "broker_rows", "summary_rows", "loan_rows"]
 
 
 def _reports(spark: SparkSession, root: str, dates: ReportDates, inception, subject: str) -> DataFrame:
+    shared_dir(spark)
     cells = {t: _cells(spark, root, t, dates.end) for t in REPORT_TABLES}
     return reports_from_tables(_portfolios(spark, root), cells, dates, inception, subject)
 
@@ -246,8 +253,9 @@ def daily_report(
 
     The outbox is partitioned by ``as_of``; a run replaces only its own date.
     """
-    messages = _reports(spark, root, ReportDates.single(as_of), inception, subject)
-    return _to_outbox(spark, messages, outbox, "daily_report")
+    dates = ReportDates.single(as_of)
+    messages = _reports(spark, root, dates, inception, subject)
+    return _to_outbox(spark, messages, dates, outbox, "daily_report")
 
 
 def report_backfill(
@@ -260,16 +268,23 @@ def report_backfill(
     outbox: str | None = None,
 ) -> DataFrame:
     """Past daily reports for every weekday from ``start`` to ``end``, each as of its own day."""
-    messages = _reports(spark, root, ReportDates.weekdays(start, end), inception, subject)
-    return _to_outbox(spark, messages, outbox, "report_backfill")
+    dates = ReportDates.weekdays(start, end)
+    messages = _reports(spark, root, dates, inception, subject)
+    return _to_outbox(spark, messages, dates, outbox, "report_backfill")
 
 
-def _to_outbox(spark: SparkSession, messages: DataFrame, outbox: str | None, job: str) -> DataFrame:
+def _to_outbox(
+    spark: SparkSession, messages: DataFrame, dates: ReportDates, outbox: str | None, job: str
+) -> DataFrame:
+    """Write messages into the outbox, replacing only their ``as_of`` partitions, and read them back."""
     path = outbox or f"{run_dir(spark, job)}/outbox"
     replace_partitions(messages, path, ["as_of"])
-    written = spark.read.parquet(path)
-    dates = messages.select("as_of").distinct()
-    return written.join(dates, "as_of", "left_semi").select("portfolio_id", "as_of", "subject", "message")
+    written = spark.read.parquet(path).filter(
+        F.col("as_of").between(F.lit(dates.start), F.lit(dates.end))
+    )
+    if dates.weekdays_only:
+        written = written.filter(F.weekday("as_of") < 5)
+    return written.select("portfolio_id", "as_of", "subject", "message")
 
 
 # --- histories, quality and analytics ------------------------------------------------
