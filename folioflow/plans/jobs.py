@@ -18,6 +18,7 @@ from folioflow.operators import analytics, curate, holdings, quality
 from folioflow.plans import report
 from folioflow.plans.report import ReportDates
 from folioflow.session import run_dir, shared_dir
+from folioflow.sinks import csv_export
 from folioflow.sinks.tables import replace_partitions, write_table
 from folioflow.sources.tables import CELL_TABLES, read_cells, read_table
 
@@ -382,3 +383,40 @@ def source_latest_dates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
         F.datediff("as_of", "latest_date").alias("days_behind"),
         F.col("source").isin(*report.FRESHNESS_SOURCES).alias("used_for_freshness"),
     )
+
+
+CURATED_FROM_CELLS = {
+    "marketdata": ("market_rows", curate.curate_marketdata),
+    "summarydata": ("summary_rows", curate.curate_summarydata),
+    "loandetails": ("loan_rows", curate.curate_loandetails),
+    "interest": ("interest_rows", curate.curate_interest),
+    "transactions": ("txn_rows", curate.curate_transactions),
+}
+
+
+def export_curated_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the five curated tables as CSV and read them back.
+
+    Returns every table read back, stacked with a ``table_name`` column and
+    the cells of each row as a map from header to text.
+    """
+    folder = folder or run_dir(spark, "export_curated_csv")
+    shared_dir(spark)
+    parts = []
+    for table, (cells, curate_fn) in CURATED_FROM_CELLS.items():
+        path = f"{folder}/{table}.csv"
+        csv_export.write_csv(csv_export.csv_layout(curate_fn(_cells(spark, root, cells)), table), path)
+        back = csv_export.read_csv(spark, path, table)
+        names = [h for _, h in csv_export.CSV_HEADERS[table]] + ["File Date"]
+        parts.append(
+            back.select(
+                F.lit(table).alias("table_name"),
+                F.col(csv_export.INDEX).alias("row_index"),
+                F.col("Portfolio ID").alias("portfolio_id"),
+                F.create_map(*[x for n in names for x in (F.lit(n), F.col(f"`{n}`"))]).alias("cells"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
