@@ -380,3 +380,135 @@ ORACLE_SQL = {
     "code_exposure": CODE_EXPOSURE_SQL,
     "quarantine_bad_cells": QUARANTINE_BAD_CELLS_SQL,
 }
+
+
+_TXN_CURATED = f"""
+txn AS (
+  SELECT DISTINCT portfolio_id, file_name, row_no,
+         NULLIF(txn_date, {_NOTICE}) AS txn_date, NULLIF(details, {_NOTICE}) AS details,
+         NULLIF(debit, {_NOTICE}) AS debit, NULLIF(credit, {_NOTICE}) AS credit, NULLIF(balance, {_NOTICE}) AS balance
+  FROM txn_rows
+)"""
+
+DISTINCT_TRANSACTIONS_SQL = f"""
+WITH {_TXN_CURATED}
+SELECT portfolio_id, CAST(TRY_STRPTIME(txn_date, '%d/%m/%Y') AS DATE) AS txn_date,
+       regexp_replace(details, {_SPACE_EDGES}, '', 'g') AS details,
+       {_num('debit', MONEY)} AS debit, {_num('credit', MONEY)} AS credit, {_num('balance', MONEY)} AS balance,
+       min({_date('file_name')}) AS first_seen, max({_date('file_name')}) AS last_seen,
+       count(DISTINCT file_name) AS listings
+FROM txn WHERE txn_date IS NOT NULL
+GROUP BY ALL
+"""
+
+UNIT_CHANGE_HISTORY_SQL = f"""
+WITH {_POSITIONS_CTE},
+u AS (
+  SELECT *, CAST(CASE WHEN code IS NOT NULL THEN units - lag(units) OVER w END AS {UNITS}) AS units_diff_1
+  FROM positions
+  WINDOW w AS (PARTITION BY portfolio_id, code ORDER BY file_date, market_value ASC NULLS LAST, platform, row_no)
+)
+SELECT portfolio_id, platform, file_name, row_no, file_date, code, units, units_diff_1
+FROM u WHERE units_diff_1 IS DISTINCT FROM 0
+"""
+
+ANNUALISED_GROWTH_SQL = f"""
+WITH {_BANK_CTE},
+nab_bank AS (SELECT * FROM bank WHERE platform = 'NAB' AND file_date <= DATE '2024-12-31'),
+g AS (
+  SELECT portfolio_id,
+         max(equity) FILTER (WHERE file_date = DATE '2022-09-12') AS start_equity,
+         max(equity) FILTER (WHERE file_date = DATE '2024-12-31') AS end_equity
+  FROM nab_bank GROUP BY portfolio_id
+),
+y AS (SELECT *, CAST(end_equity - start_equity AS {MONEY}) AS growth,
+             (DATE '2024-12-31' - DATE '2022-09-12') / 365.0 AS years FROM g)
+SELECT portfolio_id, start_equity, end_equity, growth, years,
+       round_even(CAST(growth AS DOUBLE) / years * 100 / NULLIF(CAST(end_equity - growth AS DOUBLE), 0), 2) AS growth_pct
+FROM y
+"""
+
+HOLDINGS_AS_OF_SQL = f"""
+WITH {_POSITIONS_CTE},
+u AS (
+  SELECT *, CAST(CASE WHEN code IS NOT NULL THEN market_value - lag(market_value) OVER w END AS {MONEY}) AS mv_diff_1,
+         CAST(CASE WHEN code IS NOT NULL THEN units - lag(units) OVER w END AS {UNITS}) AS units_diff_1
+  FROM positions
+  WINDOW w AS (PARTITION BY portfolio_id, code ORDER BY file_date, market_value ASC NULLS LAST, platform, row_no)
+)
+SELECT portfolio_id, platform, file_name, row_no, file_date, code, units, price, market_value, mv_diff_1, units_diff_1
+FROM u WHERE file_date <= DATE '2024-12-31'
+QUALIFY file_date = max(file_date) OVER (PARTITION BY portfolio_id, platform)
+"""
+
+RATE_CHANGE_ALERT_SQL = f"""
+WITH {_BANK_CTE}
+SELECT portfolio_id, rate_diff_1 AS change,
+       CASE WHEN rate_diff_1 IS NOT DISTINCT FROM 0 THEN ''
+            ELSE 'Interest rate has increased by:  ' ||
+                 COALESCE(CASE WHEN rate_diff_1 = trunc(rate_diff_1, 1) THEN printf('%.1f', rate_diff_1)
+                               ELSE rtrim(printf('%.4f', rate_diff_1), '0') END, 'n/a') || '%' END AS line
+FROM bank WHERE platform = 'NAB' AND file_date <= DATE '2024-12-31'
+QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY file_date DESC) = 1
+"""
+
+_DOCS_SCAN_CTE = """
+scanned AS (
+  SELECT portfolio_id, object_key,
+         CASE split_part(object_key, '/', 1)
+           WHEN 'market-data-html-raw' THEN 'marketdata' WHEN 'summary-data-html-raw' THEN 'summarydata'
+           WHEN 'transactions-html-raw' THEN 'transactions' WHEN 'interest-html-raw' THEN 'interest'
+           WHEN 'loan-details-html-raw' THEN 'loandetails' WHEN 'cmc-holdings' THEN 'cmc_holdings' END AS dataset,
+         regexp_extract(object_key, '[^/]*$') AS file_name,
+         CAST(TRY_STRPTIME(substr(regexp_extract(object_key, '[^/]*$'), 1, 10), '%Y-%m-%d') AS DATE) AS file_date,
+         doc_id, landed_at, body
+  FROM snapshot_docs
+  QUALIFY row_number() OVER (PARTITION BY portfolio_id, object_key ORDER BY landed_at DESC, doc_id DESC) = 1
+),
+dated AS (SELECT * FROM scanned WHERE dataset IS NOT NULL AND file_date IS NOT NULL)"""
+
+SCAN_SNAPSHOT_FILES_SQL = f"""
+WITH {_DOCS_SCAN_CTE}
+SELECT portfolio_id, object_key, dataset, file_name, file_date, doc_id, landed_at, body FROM dated
+"""
+
+LATEST_SNAPSHOT_FILES_SQL = f"""
+WITH {_DOCS_SCAN_CTE}
+SELECT portfolio_id, dataset, file_date, object_key, doc_id,
+       CAST(count(*) OVER (PARTITION BY portfolio_id, dataset, file_date) - 1 AS INTEGER) AS superseded
+FROM dated
+QUALIFY row_number() OVER (PARTITION BY portfolio_id, dataset, file_date ORDER BY file_name DESC) = 1
+"""
+
+LANDING_DUPLICATES_SQL = """
+SELECT portfolio_id, object_key, count(*) AS copies, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       count(DISTINCT body) > 1 AS bodies_differ
+FROM snapshot_docs WHERE NOT ends_with(object_key, '/')
+GROUP BY portfolio_id, object_key HAVING count(*) >= 2
+"""
+
+SELECT_BROKER_DOWNLOAD_SQL = """
+WITH m AS (
+  SELECT *, timezone('Australia/Melbourne', modified_at) AS local_ts FROM download_manifest
+  WHERE contains(file_name, 'StockHoldings-')
+)
+SELECT portfolio_id, CAST(local_ts AS DATE) AS local_date, entry_id, file_name, modified_at,
+       'cmc-holdings/' || strftime(local_ts, '%Y-%m-%d--%H-%M-%p') || '.csv' AS object_key
+FROM m
+QUALIFY row_number() OVER (PARTITION BY portfolio_id, CAST(local_ts AS DATE)
+                           ORDER BY file_name DESC, modified_at DESC, entry_id DESC) = 1
+"""
+
+ORACLE_SQL.update(
+    {
+        "distinct_transactions": DISTINCT_TRANSACTIONS_SQL,
+        "unit_change_history": UNIT_CHANGE_HISTORY_SQL,
+        "annualised_growth": ANNUALISED_GROWTH_SQL,
+        "holdings_as_of": HOLDINGS_AS_OF_SQL,
+        "rate_change_alert": RATE_CHANGE_ALERT_SQL,
+        "scan_snapshot_files": SCAN_SNAPSHOT_FILES_SQL,
+        "latest_snapshot_files": LATEST_SNAPSHOT_FILES_SQL,
+        "landing_duplicates": LANDING_DUPLICATES_SQL,
+        "select_broker_download": SELECT_BROKER_DOWNLOAD_SQL,
+    }
+)

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, rows_of_duckdb, rows_of_spark
-from folioflow.plans import jobs
+from folioflow.plans import docs_jobs, jobs
 from folioflow.plans.reference_sql import ORACLE_SQL
 
 TABLES = [
@@ -14,12 +14,15 @@ TABLES = [
     "interest_rows",
     "txn_rows",
     "broker_rows",
+    "snapshot_docs",
+    "download_manifest",
 ]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    job = getattr(jobs, name, None) or getattr(docs_jobs, name)
+    df = job(spark, sf001)
     got = rows_of_spark(df)
     want = rows_of_duckdb(ORACLE_SQL[name], sf001, TABLES, df.columns)
     assert_same_rows(got, want, df.columns)
