@@ -5,10 +5,9 @@ keyed by ``(portfolio_id, file_name, row_no)``.  A capture that landed twice
 repeats its rows exactly, so rows equal in that key are copies and count once.
 
 Every curation is narrow apart from the de-duplication; the loan-account
-holdings additionally drop each capture's last (totals) row by position.
-Both need the rows of one capture together, so the data is hash-partitioned
-once by ``(portfolio_id, file_date)`` and the de-duplication and the window
-reuse that partitioning.
+holdings additionally drop each capture's last (totals) row by position,
+a window over the rows of one capture.  A portfolio's rows spread over its
+capture dates, so no window partition grows with the number of portfolios.
 """
 
 from __future__ import annotations
@@ -76,15 +75,13 @@ def distinct_cells(cells: DataFrame, columns: list[str] | None = None) -> DataFr
     """One row per ``(portfolio_id, file_name, row_no)``, dated, keeping ``columns``.
 
     Copies of a capture are equal in every cell, so a hash ``distinct`` over
-    the kept columns removes them with map-side pre-aggregation.  The rows
-    are hash-partitioned by ``(portfolio_id, file_date)`` first, so the
-    de-duplication and later per-capture and per-date windows share that one
-    shuffle.
+    the kept columns removes them.  Its partial aggregation runs before the
+    shuffle, so even a capture landed many times over leaves each task as
+    one copy and no task receives a hot group.
     """
     if columns is not None:
         cells = cells.select(*KEY, *[c for c in columns if c not in KEY])
-    df = dated(cells).repartition("portfolio_id", "file_date")
-    return df.distinct()
+    return dated(cells).distinct()
 
 
 def without_last_row(cells: DataFrame) -> DataFrame:
