@@ -41,3 +41,8 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir):
+    return os.path.join(data_dir, "odd")

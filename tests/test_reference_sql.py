@@ -26,3 +26,12 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = rows_of_spark(df)
     want = rows_of_duckdb(ORACLE_SQL[name], sf001, TABLES, df.columns)
     assert_same_rows(got, want, df.columns)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    job = getattr(jobs, name, None) or getattr(docs_jobs, name)
+    df = job(spark, odd)
+    got = rows_of_spark(df)
+    want = rows_of_duckdb(ORACLE_SQL[name], odd, TABLES, df.columns)
+    assert_same_rows(got, want, df.columns)
