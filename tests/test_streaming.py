@@ -73,3 +73,28 @@ def test_incremental_bank_holdings_equals_batch(spark, sf0001):
         cells["market_rows"], cells["broker_rows"], cells["summary_rows"], cells["loan_rows"]
     ).select(*out.columns)
     assert_same_rows(rows_of_spark(out), rows_of_spark(batch), out.columns)
+
+
+def test_incremental_report_equals_batch_report(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    pq.write_table(pq.read_table(os.path.join(sf0001, "portfolios.parquet")), os.path.join(folder, "portfolios.parquet"))
+    parts = {t: _split(sf0001, folder, t, 2) for t in jobs.REPORT_TABLES}
+    _land([p[0] for p in parts.values()])
+    stream_jobs.incremental_report(spark, folder, state)
+    _land([p[1] for p in parts.values()])
+    out = stream_jobs.incremental_report(spark, folder, state)
+    batch = jobs.daily_report(spark, sf0001)
+    assert_same_rows(rows_of_spark(out), rows_of_spark(batch), out.columns)
+
+
+def test_transform_writes_all_curated_tables(spark, sf0001):
+    from folioflow.plans import docs_jobs
+
+    folder = tempfile.mkdtemp(prefix="transform-")
+    out = docs_jobs.transform_snapshots(spark, sf0001, folder)
+    assert set(out) == {"quarantine_documents", "marketdata", "interest", "loandetails", "summarydata", "transactions"}
+    single = docs_jobs.curate_interest_html(spark, sf0001)
+    assert_same_rows(rows_of_spark(out["interest"]), rows_of_spark(single), single.columns)
+    rejected = docs_jobs.reject_unparseable_docs(spark, sf0001)
+    assert_same_rows(rows_of_spark(out["quarantine_documents"]), rows_of_spark(rejected), rejected.columns)
