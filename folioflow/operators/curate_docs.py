@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.functions.parsing import MONEY, PRICE, UNITS, parse_decimal, parse_money, parse_whole_number
+from folioflow.functions.parsing import PRICE, UNITS, parse_decimal, parse_money, parse_whole_number
 from folioflow.operators.curate import BROKER_COLUMNS, BROKER_NUMERIC, NO_TRANSACTIONS_NOTICE
 from folioflow.session import pickle_by_value
 from folioflow.sources.html import parse_tables

@@ -10,7 +10,6 @@ quarantine are all derived from one parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folioflow.operators import curate_docs
 from folioflow.session import run_dir
