@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.functions.parsing import MONEY, parse_money, snapshot_date, trim_space
+from folioflow.functions.parsing import MONEY, parse_money, parse_percent, snapshot_date, trim_space
+from folioflow.operators.holdings import LOAN_PLATFORM, summary_measure
 
 EXPOSURE_UNITS = "decimal(24,4)"
 EXPOSURE_MONEY = "decimal(24,2)"
@@ -145,3 +146,36 @@ def holdings_as_of(units: DataFrame, as_of) -> DataFrame:
         "mv_diff_1",
         "units_diff_1",
     )
+
+
+LVR_MEASURE = "Loan to Value Ratio"
+
+
+def lvr_reconciliation(bank: DataFrame, summary_rows: DataFrame) -> DataFrame:
+    """Loan-to-value ratio recomputed from loan and loan-account market value, beside the reported one.
+
+    One row per loan-account bank row.  ``computed_lvr`` is loan value over
+    market value in percent (NULL for a NULL operand or zero market value);
+    ``reported_lvr`` is the summary's ratio from the same latest capture;
+    ``lvr_gap`` is their difference, which flags captures that disagree.
+    """
+    nab = bank.filter(F.col("platform") == LOAN_PLATFORM).select(
+        "portfolio_id", "file_date", "market_value", "loan_value"
+    )
+    reported = summary_measure(summary_rows, LVR_MEASURE).select(
+        "portfolio_id", "file_date", parse_percent("value").alias("reported_lvr")
+    )
+    computed = F.try_divide(F.col("loan_value").cast("double") * F.lit(100.0), F.col("market_value").cast("double"))
+    return (
+        nab.join(reported, ["portfolio_id", "file_date"], "left")
+        .withColumn("computed_lvr", F.bround(computed, 2))
+        .select(
+            "portfolio_id",
+            "file_date",
+            "market_value",
+            "loan_value",
+            "computed_lvr",
+            "reported_lvr",
+            F.bround(F.col("computed_lvr") - F.col("reported_lvr").cast("double"), 2).alias("lvr_gap"),
+        )
+    )

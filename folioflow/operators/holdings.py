@@ -134,31 +134,37 @@ def holding_changes(positions: DataFrame, lags: Iterable[int] = DEFAULT_LAGS, pe
     return out
 
 
-def loan_values(summary_rows: DataFrame) -> DataFrame:
-    """Loan value per portfolio and date from the date's latest summary capture.
+def summary_measure(summary_rows: DataFrame, measure: str) -> DataFrame:
+    """Text of one summary measure per portfolio and date, from the date's latest capture.
 
-    The latest capture's ``Loan Value`` row (lowest ``row_no`` if repeated) is
-    parsed with ``$``, ``,`` and white space removed.  A date whose latest capture
-    has no such row gives no row.  One partial-then-final aggregation; copies of
-    a capture do not change the result, so no de-duplication is needed.
+    The latest capture's row for ``measure`` (lowest ``row_no`` if repeated);
+    a date whose latest capture lacks it gives no row.  One partial-then-final
+    aggregation; copies of a capture do not change the result.
     """
-    is_loan = F.col("measure") == F.lit(LOAN_VALUE_MEASURE)
+    is_measure = F.col("measure") == F.lit(measure)
     rank = F.struct(F.col("file_name"), (-F.col("row_no")).alias("neg_row"))
     agg = (
         summary_rows.withColumn("file_date", snapshot_date("file_name"))
         .groupBy("portfolio_id", "file_date")
         .agg(
             F.max("file_name").alias("latest_file"),
-            F.max_by(F.struct("file_name", "value"), F.when(is_loan, rank)).alias("loan"),
+            F.max_by(F.struct("file_name", "value"), F.when(is_measure, rank)).alias("m"),
         )
     )
-    return agg.filter(F.col("loan.file_name") == F.col("latest_file")).select(
-        "portfolio_id",
-        "file_date",
-        parse_money(F.col("loan.value"), all_space=True).alias("loan_value"),
+    return agg.filter(F.col("m.file_name") == F.col("latest_file")).select(
+        "portfolio_id", "file_date", F.col("m.value").alias("value")
     )
 
 
+def loan_values(summary_rows: DataFrame) -> DataFrame:
+    """Loan value per portfolio and date from the date's latest summary capture.
+
+    Parsed with ``$``, ``,`` and white space removed; blank or malformed text is NULL.
+    """
+    loans = summary_measure(summary_rows, LOAN_VALUE_MEASURE)
+    return loans.select("portfolio_id", "file_date", parse_money("value", all_space=True).alias("loan_value"))
+
+
 def interest_rates(loan_rows: DataFrame) -> DataFrame:
     """Interest rate per portfolio and date: latest capture, lowest ``row_no``."""
     rank = F.struct(F.col("file_name"), (-F.col("row_no")).alias("neg_row"))

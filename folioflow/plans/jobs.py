@@ -311,6 +311,12 @@ def holdings_as_of(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     return analytics.holdings_as_of(unit_holdings(spark, root, as_of), as_of)
 
 
+def lvr_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed loan-to-value ratio per portfolio and date beside the reported one."""
+    bank = bank_holdings(spark, root)
+    return analytics.lvr_reconciliation(bank, _cells(spark, root, "summary_rows"))
+
+
 def code_exposure(spark: SparkSession, root: str) -> DataFrame:
     """How much of each security all portfolios hold together per date."""
     positions = holdings.open_positions(_cells(spark, root, "market_rows"), _cells(spark, root, "broker_rows"))

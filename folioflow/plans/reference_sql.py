@@ -499,8 +499,26 @@ QUALIFY row_number() OVER (PARTITION BY portfolio_id, CAST(local_ts AS DATE)
                            ORDER BY file_name DESC, modified_at DESC, entry_id DESC) = 1
 """
 
+LVR_RECONCILIATION_SQL = f"""
+WITH {_BANK_CTE},
+lvr AS (
+  SELECT portfolio_id, file_date, {_num('value', 'DECIMAL(9,4)', '%,', True)} AS reported_lvr
+  FROM summary_latest WHERE measure = 'Loan to Value Ratio'
+  QUALIFY row_number() OVER (PARTITION BY portfolio_id, file_date ORDER BY row_no) = 1
+),
+j AS (
+  SELECT b.portfolio_id, b.file_date, b.market_value, b.loan_value,
+         round_even(CAST(b.loan_value AS DOUBLE) * 100 / NULLIF(CAST(b.market_value AS DOUBLE), 0), 2) AS computed_lvr,
+         l.reported_lvr
+  FROM bank b LEFT JOIN lvr l ON l.portfolio_id = b.portfolio_id AND l.file_date = b.file_date
+  WHERE b.platform = 'NAB'
+)
+SELECT *, round_even(computed_lvr - CAST(reported_lvr AS DOUBLE), 2) AS lvr_gap FROM j
+"""
+
 ORACLE_SQL.update(
     {
+        "lvr_reconciliation": LVR_RECONCILIATION_SQL,
         "distinct_transactions": DISTINCT_TRANSACTIONS_SQL,
         "unit_change_history": UNIT_CHANGE_HISTORY_SQL,
         "annualised_growth": ANNUALISED_GROWTH_SQL,
