@@ -9,6 +9,7 @@ unchanged on files.  A tree without the portfolio level reads as portfolio 0.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,10 @@ def read_snapshot_tree(spark: SparkSession, root: str, prefixes=tuple(DATASET_PR
     frames = []
     for prefix in prefixes:
         for pattern in (f"{root}/portfolio_id=*/{prefix}", f"{root}/{prefix}"):
-            if not _has_match(spark, pattern):
-                continue
-            raw = spark.read.text(pattern, wholetext=True)
+            try:
+                raw = spark.read.text(pattern, wholetext=True)
+            except AnalysisException:
+                continue  # nothing stored under this pattern
             frames.append(
                 raw.select(
                     F.col("value").alias("body"),
@@ -52,11 +54,3 @@ def read_snapshot_tree(spark: SparkSession, root: str, prefixes=tuple(DATASET_PR
         "body",
     )
 
-
-def _has_match(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
-

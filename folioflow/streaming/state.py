@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,23 +61,17 @@ class UpsertLog:
         picked = versions.groupBy(*self.keys).agg(F.max_by(self._order(), self._order()).alias("v"))
         return picked.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in (*self.version, "batch")])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current rows: for every key, the rows written with its latest version."""
-        if not _exists(spark, self.versions_path):
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """Current rows: for every key, the rows written with its latest version (None before any batch)."""
+        try:
+            latest = self.latest_versions(spark)
+        except AnalysisException:
             return None
-        latest = self.latest_versions(spark)
         rows = spark.read.parquet(self.rows_path)
         on = [*self.keys, *self.version, "batch"]
         return rows.join(latest, on, "left_semi").drop("batch")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over the Parquet files ``<name>*.parquet`` in ``folder``.
 
