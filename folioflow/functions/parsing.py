@@ -95,10 +95,8 @@ def snapshot_date(name: Column | str) -> Column:
     Names that do not start with a valid ``yyyy-MM-dd`` date give NULL.
     """
     head = F.substring(_col(name), 1, 10)
-    return F.when(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(head, "yyyy-MM-dd"),
-    )
+    # The shape check makes the cheap cast exact: impossible dates still give NULL.
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
 
 
 def key_name(object_key: Column | str) -> Column:

@@ -54,3 +54,8 @@ def test_capture_key_on_both_sides_of_daylight_saving(spark):
     df = spark.createDataFrame(rows, "ts timestamp")
     got = [r[0] for r in df.select(capture_key(F.col("ts"), "Australia/Melbourne", ".txt")).collect()]
     assert got == ["2022-09-13--00-30-AM.txt", "2023-01-10--17-30-PM.txt", "2022-07-01--16-31-PM.txt"]
+
+
+def test_impossible_and_padded_dates_are_null(spark):
+    df = spark.createDataFrame([("2022-02-30--10-00-AM.txt",), ("2022-9-1 --x",), (" 2022-09-12",)], "k string")
+    assert [r[0] for r in df.select(snapshot_date("k")).collect()] == [None, None, None]
