@@ -17,6 +17,34 @@ from folioflow.session import run_dir
 from folioflow.sources.tables import read_table
 from folioflow.streaming import ingest, refresh
 
+# Schemas of the stored results, used before any micro-batch has been stored.
+EMPTY_SCHEMAS = {
+    "marketdata": (
+        "portfolio_id bigint, object_key string, file_date date, row_no int, code string, security_name string, "
+        "units decimal(18,4), price decimal(18,4), market_value decimal(18,2), security_ratio string, "
+        "security_value decimal(18,2)"
+    ),
+    "cmc_holdings": (
+        "portfolio_id bigint, object_key string, file_date date, row_no int, code string, last decimal(18,4), "
+        "currency string, fx_rate decimal(18,6), chess_holdings decimal(18,4), value_aud decimal(18,2)"
+    ),
+    "bank": (
+        "portfolio_id bigint, file_date date, platform string, market_value decimal(18,2), "
+        "loan_value decimal(18,2), equity decimal(18,2), interest_rate decimal(9,4), rate_diff_1 decimal(9,4), "
+        "equity_diff_1 decimal(18,2), equity_diff_5 decimal(18,2), equity_diff_21 decimal(18,2), "
+        "equity_pct_1 double, equity_pct_5 double, equity_pct_21 double"
+    ),
+    "report": "portfolio_id bigint, as_of date, subject string, message string",
+}
+
+
+def _current(spark: SparkSession, log, kind: str, columns) -> DataFrame:
+    rows = log.read(spark)
+    if rows is None:
+        return spark.createDataFrame([], EMPTY_SCHEMAS[kind])
+    return rows.select(*columns)
+
+
 BANK_STREAM_COLUMNS = [
     "portfolio_id",
     "file_date",
@@ -39,7 +67,7 @@ def incremental_ingest(spark: SparkSession, root: str, state: str | None = None,
     """Curate market-data documents as they land; returns the current curated rows."""
     state = state or run_dir(spark, "incremental_ingest")
     log = ingest.ingest_documents(spark, root, state, "marketdata", files_per_batch)
-    return log.read(spark).select(*ingest.MARKETDATA_COLUMNS)
+    return _current(spark, log, "marketdata", ingest.MARKETDATA_COLUMNS)
 
 
 def incremental_broker_ingest(
@@ -48,7 +76,7 @@ def incremental_broker_ingest(
     """Load broker holdings CSVs as they land; returns the current rows."""
     state = state or run_dir(spark, "incremental_broker_ingest")
     log = ingest.ingest_documents(spark, root, state, "cmc_holdings", files_per_batch)
-    return log.read(spark).select(*ingest.BROKER_COLUMNS)
+    return _current(spark, log, "cmc_holdings", ingest.BROKER_COLUMNS)
 
 
 def _bank_for(history: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
@@ -63,7 +91,7 @@ def incremental_bank_holdings(
     """Keep bank holdings current as capture rows stream in; returns the stored result."""
     state = state or run_dir(spark, "incremental_bank_holdings")
     log = refresh.refresh_by_portfolio(spark, root, state, jobs.REPORT_TABLES, _bank_for, files_per_batch=files_per_batch)
-    return log.read(spark).select(*BANK_STREAM_COLUMNS)
+    return _current(spark, log, "bank", BANK_STREAM_COLUMNS)
 
 
 def incremental_report(
@@ -90,4 +118,4 @@ def incremental_report(
     log = refresh.refresh_by_portfolio(
         spark, root, state, jobs.REPORT_TABLES, compute, seed_portfolios=seed, files_per_batch=files_per_batch
     )
-    return log.read(spark).select("portfolio_id", "as_of", "subject", "message")
+    return _current(spark, log, "report", ["portfolio_id", "as_of", "subject", "message"])

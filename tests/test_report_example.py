@@ -129,3 +129,25 @@ def test_backfill_matches_single_days(spark):
         one = jobs.reports_from_tables(portfolios, t, ReportDates.single(day), "2022-09-12", "s").collect()[0]
         assert got[day] == one.message
     assert got["2022-09-14"] == EXPECTED
+
+
+def test_all_captures_variant_equals_latest_when_one_capture_per_day(spark):
+    t = _tables(spark)
+    args = (t["market_rows"], t["broker_rows"], t["summary_rows"], t["loan_rows"])
+    latest = sorted(tuple(r) for r in holdings.bank_holdings(*args).collect())
+    every = sorted(tuple(r) for r in holdings.bank_holdings_all_captures(*args).collect())
+    assert every == latest
+
+
+def test_second_capture_of_a_day_doubles_only_in_all_captures_variant(spark):
+    t = _tables(spark)
+    market = t["market_rows"]
+    later = market.filter("file_name LIKE '2022-09-14%'").selectExpr(
+        "portfolio_id", "replace(file_name, '16-30-PM', '17-45-PM') AS file_name", "row_no", "code",
+        "security_name", "units", "price", "market_value", "security_ratio", "security_value", "guarantor")
+    args = (market.unionByName(later), t["broker_rows"], t["summary_rows"], t["loan_rows"])
+    latest = {(r.platform, r.file_date.isoformat()): r.market_value for r in holdings.bank_holdings(*args).collect()}
+    every = {(r.platform, r.file_date.isoformat()): r.market_value
+             for r in holdings.bank_holdings_all_captures(*args).collect()}
+    assert latest[("NAB", "2022-09-14")] == Decimal("21320.00")
+    assert every[("NAB", "2022-09-14")] == Decimal("42640.00")

@@ -98,3 +98,14 @@ def test_transform_writes_all_curated_tables(spark, sf0001):
     assert_same_rows(rows_of_spark(out["interest"]), rows_of_spark(single), single.columns)
     rejected = docs_jobs.reject_unparseable_docs(spark, sf0001)
     assert_same_rows(rows_of_spark(out["quarantine_documents"]), rows_of_spark(rejected), rejected.columns)
+
+
+def test_ingest_with_nothing_landed_is_empty(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    # an empty table file stands for a landing folder before the first capture
+    empty = pq.read_table(os.path.join(sf0001, "snapshot_docs.parquet")).slice(0, 0)
+    pq.write_table(empty, os.path.join(folder, "snapshot_docs.parquet"))
+    out = stream_jobs.incremental_ingest(spark, folder, state)
+    assert out.count() == 0
+    assert out.columns[:4] == ["portfolio_id", "object_key", "file_date", "row_no"]
