@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions.parsing import bad_number_cell, snapshot_date
-from folioflow.operators.curate import NO_TRANSACTIONS_NOTICE, distinct_cells, without_last_row
+from folioflow.operators.curate import NO_TRANSACTIONS_NOTICE
 
 
 def _weekdays_between(lo: Column, hi: Column) -> Column:
@@ -88,11 +88,15 @@ CHECKED_CELLS = {
 
 
 def bad_cells(table_name: str, cells: DataFrame) -> DataFrame:
-    """Present number cells of one table that cannot be parsed, one row per cell."""
+    """Present number cells of one table that cannot be parsed, one row per cell.
+
+    Bad cells are rare, so the cells are checked where they are read and only
+    the bad ones are de-duplicated; the whole table is never shuffled.  For
+    holdings, each capture's last row number comes from a small partial
+    aggregation that the few bad cells are joined to.
+    """
     columns, strip = CHECKED_CELLS[table_name]
-    rows = distinct_cells(cells)
-    if table_name == "market_rows":
-        rows = without_last_row(rows)
+    rows = cells
     if table_name == "summary_rows":
         rows = rows.filter(F.col("measure") == "Loan Value")
     stacked = rows.select(
@@ -106,7 +110,11 @@ def bad_cells(table_name: str, cells: DataFrame) -> DataFrame:
     bad = bad_number_cell(F.col("cell"), strip)
     if table_name == "txn_rows":
         bad = bad & (F.col("cell") != F.lit(NO_TRANSACTIONS_NOTICE))
-    return stacked.filter(bad).select(
+    found = stacked.filter(bad).distinct()
+    if table_name == "market_rows":
+        last = cells.groupBy("portfolio_id", "file_name").agg(F.max("row_no").alias("last_row"))
+        found = found.join(last, ["portfolio_id", "file_name"]).filter(F.col("row_no") < F.col("last_row"))
+    return found.select(
         F.lit(table_name).alias("table_name"), "column_name", "portfolio_id", "file_name", "row_no", "cell"
     )
 
