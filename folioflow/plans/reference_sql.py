@@ -530,3 +530,86 @@ ORACLE_SQL.update(
         "select_broker_download": SELECT_BROKER_DOWNLOAD_SQL,
     }
 )
+
+
+def _plain4(x: str) -> str:
+    """Text of a 4-decimal number without trailing zeros (pattern 0.####); NULL as n/a."""
+    return f"COALESCE(rtrim(rtrim(printf('%.4f', {x}), '0'), '.'), 'n/a')"
+
+
+def _currency(x: str) -> str:
+    """Whole dollars rounded half-even with separators, sign from the unrounded value; NULL as n/a."""
+    return (
+        f"COALESCE(CASE WHEN {x} >= 0 THEN '$' ELSE '-$' END || "
+        f"format('{{:,}}', CAST(round_even(abs({x}), 0) AS BIGINT)), 'n/a')"
+    )
+
+
+def _pct2(x: str) -> str:
+    """A fraction as a percentage rounded half-even to 2 places, pattern 0.0#; NULL as n/a."""
+    r = f"round_even({x} * 100, 2)"
+    return (
+        f"COALESCE(CASE WHEN {r} = trunc({r}, 1) THEN printf('%.1f', {r}) ELSE printf('%.2f', {r}) END, 'n/a')"
+    )
+
+
+UNIT_CHANGE_ALERTS_SQL = f"""
+WITH {_POSITIONS_CTE},
+u AS (
+  SELECT *, CAST(CASE WHEN code IS NOT NULL THEN units - lag(units) OVER w END AS {UNITS}) AS units_diff_1
+  FROM positions
+  WINDOW w AS (PARTITION BY portfolio_id, code ORDER BY file_date, market_value ASC NULLS LAST, platform, row_no)
+),
+a AS (
+  SELECT portfolio_id, market_value, platform, code, row_no,
+         'Units added today  ' || COALESCE(code, 'n/a') || ':  ' || {_plain4('units')} || ' (+' || {_plain4('units_diff_1')} || ')' AS line
+  FROM u WHERE file_date = DATE '2024-12-31' AND units_diff_1 IS DISTINCT FROM 0
+)
+SELECT p.portfolio_id, CAST(count(a.line) AS INTEGER) AS alert_count,
+       COALESCE(string_agg(a.line, chr(10) ORDER BY a.market_value ASC NULLS LAST, a.platform, a.code, a.row_no), '') AS lines
+FROM (SELECT DISTINCT portfolio_id FROM u) p LEFT JOIN a USING (portfolio_id)
+GROUP BY p.portfolio_id
+"""
+
+LOAN_CHANGE_ALERT_SQL = f"""
+WITH {_TOTAL_CTE}
+SELECT portfolio_id, loan_diff_1 AS change,
+       CASE WHEN loan_diff_1 IS NOT DISTINCT FROM 0 THEN ''
+            ELSE 'Loan amount reduced by:  ' || {_currency('-loan_diff_1')} END AS line
+FROM total WHERE file_date <= DATE '2024-12-31'
+QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY file_date DESC) = 1
+"""
+
+
+def _equity_block(source: str, block: str) -> str:
+    labels = {1: "- daily diff:  ", 5: "- 5 bus day diff:  ", 21: "- 21 bus day diff:  "}
+    diffs = ", ".join(
+        f"'{labels[n]}' || {_currency(f'equity_diff_{n}')} || ' (' || "
+        f"CASE WHEN equity_pct_{n} IS NULL THEN 'n/a' ELSE {_pct2(f'equity_pct_{n}')} || '%' END || ')' AS diff_{n}_line"
+        for n in (1, 5, 21)
+    )
+    return f"SELECT portfolio_id, {block} AS block, {block} || ' Equity:  ' || {_currency('equity')} AS equity_line, {diffs} FROM {source}"
+
+
+REPORT_EQUITY_LINES_SQL = f"""
+WITH {_TOTAL_CTE},
+lb AS (
+  SELECT * FROM bank WHERE file_date <= DATE '2024-12-31'
+  QUALIFY row_number() OVER (PARTITION BY portfolio_id, platform ORDER BY file_date DESC) = 1
+),
+lt AS (
+  SELECT * FROM total WHERE file_date <= DATE '2024-12-31'
+  QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY file_date DESC) = 1
+)
+{_equity_block('lb', 'platform')}
+UNION ALL
+{_equity_block('lt', "'Total'")}
+"""
+
+ORACLE_SQL.update(
+    {
+        "unit_change_alerts": UNIT_CHANGE_ALERTS_SQL,
+        "loan_change_alert": LOAN_CHANGE_ALERT_SQL,
+        "report_equity_lines": REPORT_EQUITY_LINES_SQL,
+    }
+)
