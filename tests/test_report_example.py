@@ -151,3 +151,18 @@ def test_second_capture_of_a_day_doubles_only_in_all_captures_variant(spark):
              for r in holdings.bank_holdings_all_captures(*args).collect()}
     assert latest[("NAB", "2022-09-14")] == Decimal("21320.00")
     assert every[("NAB", "2022-09-14")] == Decimal("42640.00")
+
+
+def test_outbox_replaces_only_its_report_dates(spark, tmp_path):
+    outbox = str(tmp_path / "outbox")
+    schema = "portfolio_id bigint, as_of date, subject string, message string"
+    day1, day2 = dt.date(2022, 9, 13), dt.date(2022, 9, 14)
+    first = spark.createDataFrame([(1, day1, "s", "old 13"), (2, day1, "s", "old 13 b")], schema)
+    jobs._to_outbox(spark, first, ReportDates.single(day1), outbox, "test")
+    second = spark.createDataFrame([(1, day2, "s", "new 14")], schema)
+    jobs._to_outbox(spark, second, ReportDates.single(day2), outbox, "test")
+    again = spark.createDataFrame([(1, day1, "s", "rerun 13")], schema)
+    back = jobs._to_outbox(spark, again, ReportDates.single(day1), outbox, "test")
+    assert [(r.portfolio_id, r.message) for r in back.collect()] == [(1, "rerun 13")]
+    everything = sorted((r.as_of, r.portfolio_id, r.message) for r in spark.read.parquet(outbox).collect())
+    assert everything == [(day1, 1, "rerun 13"), (day2, 1, "new 14")]
