@@ -134,25 +134,35 @@ def holding_changes(positions: DataFrame, lags: Iterable[int] = DEFAULT_LAGS, pe
     return out
 
 
-def summary_measure(summary_rows: DataFrame, measure: str) -> DataFrame:
+def summary_measure(summary_rows: DataFrame, measure: str, keep_missing: bool = False) -> DataFrame:
     """Text of one summary measure per portfolio and date, from the date's latest capture.
 
-    The latest capture's row for ``measure`` (lowest ``row_no`` if repeated);
-    a date whose latest capture lacks it gives no row.  One partial-then-final
-    aggregation; copies of a capture do not change the result.
+    The latest capture's row for ``measure`` (lowest ``row_no`` if repeated).
+    A date whose latest capture lacks it gives no row, or with
+    ``keep_missing`` a row with ``has_measure`` false (so the result also lists
+    every capture date).  One partial-then-final aggregation; copies of a
+    capture do not change the result.
     """
     is_measure = F.col("measure") == F.lit(measure)
     rank = F.struct(F.col("file_name"), (-F.col("row_no")).alias("neg_row"))
     agg = (
         summary_rows.withColumn("file_date", snapshot_date("file_name"))
+        .filter(F.col("file_date").isNotNull())
         .groupBy("portfolio_id", "file_date")
         .agg(
             F.max("file_name").alias("latest_file"),
             F.max_by(F.struct("file_name", "value"), F.when(is_measure, rank)).alias("m"),
         )
     )
-    return agg.filter(F.col("m.file_name") == F.col("latest_file")).select(
-        "portfolio_id", "file_date", F.col("m.value").alias("value")
+    has = F.coalesce(F.col("m.file_name") == F.col("latest_file"), F.lit(False))
+    out = agg.select("portfolio_id", "file_date", has.alias("has_measure"), F.col("m.value").alias("value"))
+    return out if keep_missing else out.filter("has_measure").drop("has_measure")
+
+
+def loan_values_from(summary_days: DataFrame) -> DataFrame:
+    """Parsed loan values from ``summary_measure(..., keep_missing=True)`` rows."""
+    return summary_days.filter("has_measure").select(
+        "portfolio_id", "file_date", parse_money("value", all_space=True).alias("loan_value")
     )
 
 
@@ -161,15 +171,19 @@ def loan_values(summary_rows: DataFrame) -> DataFrame:
 
     Parsed with ``$``, ``,`` and white space removed; blank or malformed text is NULL.
     """
-    loans = summary_measure(summary_rows, LOAN_VALUE_MEASURE)
-    return loans.select("portfolio_id", "file_date", parse_money("value", all_space=True).alias("loan_value"))
+    return loan_values_from(summary_measure(summary_rows, LOAN_VALUE_MEASURE, keep_missing=True))
 
 
 def interest_rates(loan_rows: DataFrame) -> DataFrame:
-    """Interest rate per portfolio and date: latest capture, lowest ``row_no``."""
+    """Interest rate per portfolio and date: latest capture, lowest ``row_no``.
+
+    Every capture date of the loan details gets a row, with a NULL rate when
+    the row is blank, so the result also lists the dates the table covers.
+    """
     rank = F.struct(F.col("file_name"), (-F.col("row_no")).alias("neg_row"))
     return (
         loan_rows.withColumn("file_date", snapshot_date("file_name"))
+        .filter(F.col("file_date").isNotNull())
         .groupBy("portfolio_id", "file_date")
         .agg(F.max_by("interest_rate", rank).alias("rate_text"))
         .select("portfolio_id", "file_date", parse_percent("rate_text").alias("interest_rate"))
@@ -243,8 +257,14 @@ def bank_from_positions(
     positions: DataFrame, summary_rows: DataFrame, loan_rows: DataFrame, lags: Iterable[int] = DEFAULT_LAGS
 ) -> DataFrame:
     """Bank holdings from already computed open positions."""
-    bank = bank_rows(positions, loan_values(summary_rows), interest_rates(loan_rows))
-    return with_bank_changes(bank, lags)
+    return bank_from_parts(positions, loan_values(summary_rows), interest_rates(loan_rows), lags)
+
+
+def bank_from_parts(
+    positions: DataFrame, loans: DataFrame, rates: DataFrame, lags: Iterable[int] = DEFAULT_LAGS
+) -> DataFrame:
+    """Bank holdings from open positions, loan values and rates per portfolio and date."""
+    return with_bank_changes(bank_rows(positions, loans, rates), lags)
 
 
 def bank_holdings_all_captures(

@@ -210,16 +210,20 @@ def reports_from_tables(
 
     Open positions are computed once and feed both the holding changes and
     the bank series; the bank series (one row per portfolio, platform and
-    date) is checkpointed, as every block of the report reads it.
+    date) is checkpointed, as every block of the report reads it.  The
+    per-date summary and rate aggregations also give the freshness dates of
+    those tables, so each table is scanned and aggregated once.
     """
     market, broker = cells["market_rows"], cells["broker_rows"]
     summary, loans = cells["summary_rows"], cells["loan_rows"]
     positions = holdings.open_positions(market, broker)
-    bank = holdings.bank_from_positions(positions, summary, loans).checkpoint()
+    summary_days = holdings.summary_measure(summary, holdings.LOAN_VALUE_MEASURE, keep_missing=True)
+    rates = holdings.interest_rates(loans)
+    bank = holdings.bank_from_parts(positions, holdings.loan_values_from(summary_days), rates).checkpoint()
     sources = {
         "marketdata": report.marketdata_dates(market),
-        "summarydata": report.capture_dates(summary),
-        "loandetails": report.capture_dates(loans),
+        "summarydata": summary_days.select("portfolio_id", "file_date"),
+        "loandetails": rates.select("portfolio_id", "file_date"),
     }
     parts = report.report_parts(
         portfolios,
