@@ -613,3 +613,55 @@ ORACLE_SQL.update(
         "report_equity_lines": REPORT_EQUITY_LINES_SQL,
     }
 )
+
+
+def _latest(table: str, source: str) -> str:
+    return f"""SELECT portfolio_id, '{source}' AS source, max({_date('file_name')}) AS latest_date FROM {table}
+  WHERE {_date('file_name')} <= DATE '2024-12-31' GROUP BY portfolio_id"""
+
+
+SOURCE_LATEST_DATES_SQL = f"""
+WITH md AS (
+  SELECT portfolio_id, 'marketdata' AS source, max({_date('file_name')}) AS latest_date FROM (
+    SELECT portfolio_id, file_name FROM market_rows GROUP BY ALL HAVING min(row_no) < max(row_no)
+  ) WHERE {_date('file_name')} <= DATE '2024-12-31' GROUP BY portfolio_id
+),
+latest AS (
+  SELECT * FROM md
+  UNION ALL {_latest('summary_rows', 'summarydata')}
+  UNION ALL {_latest('loan_rows', 'loandetails')}
+  UNION ALL {_latest('interest_rows', 'interest')}
+  UNION ALL {_latest('txn_rows', 'transactions')}
+  UNION ALL {_latest('broker_rows', 'cmc_holdings')}
+),
+base AS (
+  SELECT p.portfolio_id, s.source FROM portfolios p,
+    (VALUES ('marketdata'), ('summarydata'), ('loandetails'), ('interest'), ('transactions'), ('cmc_holdings')) s(source)
+  WHERE p.feed = 'rows'
+)
+SELECT b.portfolio_id, b.source, l.latest_date,
+       CAST(DATE '2024-12-31' - l.latest_date AS INTEGER) AS days_behind,
+       b.source IN ('marketdata', 'summarydata', 'loandetails') AS used_for_freshness
+FROM base b LEFT JOIN latest l USING (portfolio_id, source)
+"""
+
+LATE_LANDINGS_SQL = """
+WITH d AS (
+  SELECT doc_id, portfolio_id, object_key, landed_at,
+         regexp_extract(object_key, '[^/]*$') AS name,
+         split_part(object_key, '/', 1) AS prefix
+  FROM snapshot_docs
+),
+c AS (
+  SELECT *, timezone('Australia/Melbourne', TRY_STRPTIME(substr(name, 1, 17), '%Y-%m-%d--%H-%M')) AS captured_tz
+  FROM d
+  WHERE prefix IN ('market-data-html-raw', 'summary-data-html-raw', 'transactions-html-raw', 'interest-html-raw',
+                   'loan-details-html-raw', 'cmc-holdings')
+    AND TRY_STRPTIME(substr(name, 1, 10), '%Y-%m-%d') IS NOT NULL
+)
+SELECT doc_id, portfolio_id, object_key, captured_tz AS captured_at, landed_at,
+       (epoch_us(landed_at) - epoch_us(captured_tz)) / 3600000000.0 AS lag_hours
+FROM c WHERE (epoch_us(landed_at) - epoch_us(captured_tz)) / 3600000000.0 > 24
+"""
+
+ORACLE_SQL.update({"source_latest_dates": SOURCE_LATEST_DATES_SQL, "late_landings": LATE_LANDINGS_SQL})
