@@ -37,3 +37,23 @@ def test_row_index_is_consecutive_in_key_order(spark):
     assert [r.row_index for r in ordered] == list(range(len(rows)))
     keys = [(r.portfolio_id, r.day, r.row_no) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_curated_csv_round_trip(spark, sf0001, tmp_path):
+    from folioflow.operators import curate
+    from folioflow.plans import jobs
+    from folioflow.sources.tables import read_table
+
+    out = jobs.export_curated_csv(spark, sf0001, str(tmp_path / "csv"))
+    back = out.filter("table_name = 'marketdata'").orderBy("row_index").collect()
+    curated = curate.curate_marketdata(read_table(spark, sf0001, "market_rows"))
+    want = curated.orderBy("portfolio_id", "file_date", "file_name", "row_no").collect()
+    assert [r.row_index for r in back] == list(range(len(want)))
+    for got, row in zip(back, want):
+        assert got.portfolio_id == row.portfolio_id
+        assert got.cells["File Date"] == row.file_date.isoformat()
+        assert got.cells["Code"] == row.code
+        assert got.cells["Security Name"] == row.security_name
+        assert got.cells["Market Value"] == (None if row.market_value is None else str(row.market_value))
+    tables = {r.table_name for r in out.select("table_name").distinct().collect()}
+    assert tables == {"marketdata", "summarydata", "loandetails", "interest", "transactions"}
