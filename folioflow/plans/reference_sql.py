@@ -469,7 +469,8 @@ dated AS (SELECT * FROM scanned WHERE dataset IS NOT NULL AND file_date IS NOT N
 
 SCAN_SNAPSHOT_FILES_SQL = f"""
 WITH {_DOCS_SCAN_CTE}
-SELECT portfolio_id, object_key, dataset, file_name, file_date, doc_id, landed_at, body FROM dated
+SELECT portfolio_id, object_key, dataset, file_name, file_date, doc_id, timezone('UTC', landed_at) AS landed_at, body
+FROM dated
 """
 
 LATEST_SNAPSHOT_FILES_SQL = f"""
@@ -481,7 +482,8 @@ QUALIFY row_number() OVER (PARTITION BY portfolio_id, dataset, file_date ORDER B
 """
 
 LANDING_DUPLICATES_SQL = """
-SELECT portfolio_id, object_key, count(*) AS copies, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+SELECT portfolio_id, object_key, count(*) AS copies, timezone('UTC', min(landed_at)) AS first_landed,
+       timezone('UTC', max(landed_at)) AS last_landed,
        count(DISTINCT body) > 1 AS bodies_differ
 FROM snapshot_docs WHERE NOT ends_with(object_key, '/')
 GROUP BY portfolio_id, object_key HAVING count(*) >= 2
@@ -492,7 +494,7 @@ WITH m AS (
   SELECT *, timezone('Australia/Melbourne', modified_at) AS local_ts FROM download_manifest
   WHERE contains(file_name, 'StockHoldings-')
 )
-SELECT portfolio_id, CAST(local_ts AS DATE) AS local_date, entry_id, file_name, modified_at,
+SELECT portfolio_id, CAST(local_ts AS DATE) AS local_date, entry_id, file_name, timezone('UTC', modified_at) AS modified_at,
        'cmc-holdings/' || strftime(local_ts, '%Y-%m-%d--%H-%M-%p') || '.csv' AS object_key
 FROM m
 QUALIFY row_number() OVER (PARTITION BY portfolio_id, CAST(local_ts AS DATE)
@@ -659,7 +661,7 @@ c AS (
                    'loan-details-html-raw', 'cmc-holdings')
     AND TRY_STRPTIME(substr(name, 1, 10), '%Y-%m-%d') IS NOT NULL
 )
-SELECT doc_id, portfolio_id, object_key, captured_tz AS captured_at, landed_at,
+SELECT doc_id, portfolio_id, object_key, timezone('UTC', captured_tz) AS captured_at, timezone('UTC', landed_at) AS landed_at,
        (epoch_us(landed_at) - epoch_us(captured_tz)) / 3600000000.0 AS lag_hours
 FROM c WHERE (epoch_us(landed_at) - epoch_us(captured_tz)) / 3600000000.0 > 24
 """
