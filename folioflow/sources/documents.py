@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.functions.formatting import instant_of_local_minute
 from folioflow.functions.parsing import key_name, key_prefix, snapshot_date
 
 # Object-key prefixes and the dataset each one holds.
@@ -82,8 +83,7 @@ def capture_instant(name, zone: str = CAPTURE_ZONE) -> F.Column:
 
     The AM/PM marker is ignored; an ambiguous local time takes the earlier instant.
     """
-    local = F.try_to_timestamp(F.substring(name, 1, 17), F.lit("yyyy-MM-dd--HH-mm"))
-    return F.to_utc_timestamp(local, zone)
+    return instant_of_local_minute(name, zone)
 
 
 def late_landings(docs: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
