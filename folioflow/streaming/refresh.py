@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folioflow.sinks.tables import replace_partitions
 from folioflow.sources.tables import table_path
@@ -74,7 +75,7 @@ def refresh_by_portfolio(
         batch = batch.withColumn("bucket", bucket_of("portfolio_id")).persist()
         try:
             for t in tables:
-                payload_schema = schemas[t].__class__([f for f in schemas[t].fields if f.name not in KEY_COLUMNS])
+                payload_schema = T.StructType([f for f in schemas[t].fields if f.name not in KEY_COLUMNS])
                 rows = batch.filter(F.col("table") == t).select(
                     *KEY_COLUMNS, F.from_json("payload", payload_schema).alias("p"), "bucket"
                 )
@@ -103,9 +104,8 @@ def refresh_by_portfolio(
     return log
 
 
-def _stored_schema(schema):
-    from pyspark.sql import types as T
-
+def _stored_schema(schema: T.StructType) -> T.StructType:
+    """The stored history's schema: the table's columns plus the bucket and batch partitions."""
     return T.StructType(
         list(schema.fields)
         + [T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())]
