@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +90,11 @@ def refresh_by_portfolio(
             buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
             history = {}
             for t in tables:
-                stored = spark.read.schema(_stored_schema(schemas[t])).parquet(history_path(t))
+                try:
+                    stored = spark.read.schema(_stored_schema(schemas[t])).parquet(history_path(t))
+                except AnalysisException:
+                    # no batch has carried rows of this table yet
+                    stored = spark.createDataFrame([], _stored_schema(schemas[t]))
                 stored = stored.filter(F.col("bucket").isin(buckets))
                 history[t] = stored.join(touched.select("portfolio_id"), "portfolio_id", "left_semi").select(
                     *schemas[t].fieldNames()

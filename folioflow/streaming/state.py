@@ -65,9 +65,10 @@ class UpsertLog:
         """Current rows: for every key, the rows written with its latest version (None before any batch)."""
         try:
             latest = self.latest_versions(spark)
+            rows = spark.read.parquet(self.rows_path)
         except AnalysisException:
+            # nothing stored yet, or every stored version so far has no rows
             return None
-        rows = spark.read.parquet(self.rows_path)
         on = [*self.keys, *self.version, "batch"]
         return rows.join(latest, on, "left_semi").drop("batch")
 

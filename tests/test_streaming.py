@@ -109,3 +109,22 @@ def test_ingest_with_nothing_landed_is_empty(spark, sf0001):
     out = stream_jobs.incremental_ingest(spark, folder, state)
     assert out.count() == 0
     assert out.columns[:4] == ["portfolio_id", "object_key", "file_date", "row_no"]
+
+
+def test_bank_holdings_when_tables_arrive_in_different_runs(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    parts = {t: _split(sf0001, folder, t, 1)[0] for t in jobs.REPORT_TABLES}
+    # schemas must be readable from the start; empty files stand for tables with nothing landed yet
+    for t, (path, table) in parts.items():
+        if t != "market_rows":
+            pq.write_table(table.slice(0, 0), path)
+    _land([parts["market_rows"]])
+    stream_jobs.incremental_bank_holdings(spark, folder, state)
+    _land([(p.replace(".parquet", "-1.parquet"), tb) for t, (p, tb) in parts.items() if t != "market_rows"])
+    out = stream_jobs.incremental_bank_holdings(spark, folder, state)
+    cells = {t: spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in jobs.REPORT_TABLES}
+    batch = holdings.bank_holdings(
+        cells["market_rows"], cells["broker_rows"], cells["summary_rows"], cells["loan_rows"]
+    ).select(*out.columns)
+    assert_same_rows(rows_of_spark(out), rows_of_spark(batch), out.columns)
