@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioflow.llm.components import components
@@ -169,6 +169,19 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
+    """One row of each group of near-duplicates, the one with the smallest doc_id; all columns stay.
+
+    Of rows that share a doc_id one stays.  Rows without doc_id all stay.
+    """
+    groups = near_duplicates(spark, docs, shingle, bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("of")).distinct()
+    nth = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.doc_id"))
+    rows = docs.select(F.struct("*").alias("row")).join(kept, F.col("row.doc_id") == F.col("of"), "left")
+    rows = rows.withColumn("nth", nth).where("row.doc_id is null or (of is not null and nth = 1)")
+    return rows.select("row.*")
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``: shingles of three words, at most two differing bits."""
     return near_duplicates(spark, spark.read.parquet(f"{tables}/documents.parquet"))

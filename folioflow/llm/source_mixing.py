@@ -143,6 +143,13 @@ def mix(
     return joined.select(*[docs[c] for c in docs.columns if c != "mix"], chosen.alias("mix"))
 
 
+def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it."""
+    taken = mix(spark, docs).where("mix.copies > 0")
+    repeated = taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))))
+    return repeated.select(docs.columns)
+
+
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document of ``documents`` the mix takes, sources weighing 5, 2 and 1 in turn."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
