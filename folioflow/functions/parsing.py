@@ -74,9 +74,12 @@ def parse_percent(c: Column | str) -> Column:
     return parse_decimal(c, RATE, "%,", all_space=True)
 
 
-def parse_whole_number(c: Column | str) -> Column:
-    """Count cell (``1,118``) to INT; anything else gives NULL."""
-    text = clean_number_text(c, ",", all_space=True)
+def parse_whole_number(c: Column | str, all_space: bool = False) -> Column:
+    """Count cell (``1,118``) to INT; anything else gives NULL.
+
+    White space inside the number is an error unless ``all_space`` removes it.
+    """
+    text = clean_number_text(c, ",", all_space)
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 

@@ -105,9 +105,14 @@ def parsed_documents(scanned: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     header row.
     """
     docs = scanned.filter(F.col("dataset").isin(*datasets))
-    parsed = parse_tables(docs, headerless=("summarydata",))
-    meta = docs.select("portfolio_id", "object_key", "dataset", "doc_id", "file_date")
-    return meta.join(parsed, ["portfolio_id", "object_key"])
+    return parse_tables(docs, headerless=("summarydata",))
+
+
+def reject_unparseable_docs(parsed: DataFrame) -> DataFrame:
+    """Parsed HTML documents without any table element; reason ``no table``."""
+    return parsed.filter(~F.col("has_table")).select(
+        "portfolio_id", "object_key", "doc_id", "dataset", "file_date", F.lit("no table").alias("reason")
+    )
 
 
 def data_rows(parsed: DataFrame) -> DataFrame:
@@ -222,7 +227,7 @@ def curate_loandetails_html(parsed: DataFrame) -> DataFrame:
         cell(h["repayment_style"]).alias("repayment_style"),
         cell(h["loan_type"]).alias("loan_type"),
         cell(h["interest_rate"]).alias("interest_rate"),
-        parse_whole_number(cell(h["repayments_remaining"])).alias("repayments_remaining"),
+        parse_whole_number(cell(h["repayments_remaining"]), all_space=True).alias("repayments_remaining"),
         cell(h["estimated_expiry_date"]).alias("estimated_expiry_date"),
     )
 
@@ -237,26 +242,30 @@ def curate_summarydata_html(pairs: DataFrame) -> DataFrame:
 # Broker CSV header of each curated column.
 BROKER_HEADERS = dict(zip(BROKER_COLUMNS, EXPECTED_HEADERS["cmc_holdings"]))
 
-CSV_SCHEMA = "portfolio_id bigint, object_key string, row_no int, " + ", ".join(
+CSV_SCHEMA = "portfolio_id bigint, object_key string, file_date date, row_no int, " + ", ".join(
     f"{c} string" for c in BROKER_COLUMNS
 )
 
 
 def split_csv(body: str) -> tuple[list[str], list[list[str]]]:
-    """Header names (trimmed, byte-order mark removed) and the non-blank records of a CSV text."""
+    """Header names (trimmed, byte-order mark removed) and the records of a CSV text's non-blank lines.
+
+    A line of commas only is a record with empty fields.
+    """
     text = (body or "").lstrip("﻿")
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     records = [r for r in csv.reader(io.StringIO(text, newline=""))]
     if not records:
         return [], []
     header = [h.strip() for h in records[0]]
-    data = [r for r in records[1:] if any(f.strip() for f in r)]
+    data = [r for r in records[1:] if len(r) > 1 or (r and r[0].strip())]
     return header, data
 
 
 def _csv_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {k: [] for k in ["portfolio_id", "object_key", "row_no", *BROKER_COLUMNS]}
-        for pid, key, body in zip(pdf["portfolio_id"], pdf["object_key"], pdf["body"]):
+        out = {k: [] for k in ["portfolio_id", "object_key", "file_date", "row_no", *BROKER_COLUMNS]}
+        for pid, key, date, body in zip(pdf["portfolio_id"], pdf["object_key"], pdf["file_date"], pdf["body"]):
             header, data = split_csv(body)
             where = {}
             for i, name in enumerate(header):
@@ -264,6 +273,7 @@ def _csv_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for n, rec in enumerate(data):
                 out["portfolio_id"].append(pid)
                 out["object_key"].append(key)
+                out["file_date"].append(date)
                 out["row_no"].append(n)
                 for col, name in BROKER_HEADERS.items():
                     i = where.get(name)
@@ -275,13 +285,12 @@ def _csv_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_broker_csv(scanned: DataFrame) -> DataFrame:
     """Typed broker holdings rows of every landed holdings CSV, matched by header name."""
     docs = scanned.filter(F.col("dataset") == "cmc_holdings")
-    records = docs.select("portfolio_id", "object_key", "body").mapInPandas(_csv_partition, CSV_SCHEMA)
-    meta = docs.select("portfolio_id", "object_key", "file_date")
+    records = docs.select("portfolio_id", "object_key", "file_date", "body").mapInPandas(_csv_partition, CSV_SCHEMA)
     typed = [
         parse_decimal(c, BROKER_NUMERIC[c], strip="").alias(c) if c in BROKER_NUMERIC else F.col(c)
         for c in BROKER_COLUMNS
     ]
-    return records.join(meta, ["portfolio_id", "object_key"]).select(*KEY_COLUMNS, *typed)
+    return records.select(*KEY_COLUMNS, *typed)
 
 
 # --- header drift --------------------------------------------------------------------

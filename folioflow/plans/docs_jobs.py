@@ -10,11 +10,13 @@ quarantine are all derived from one parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioflow.operators import curate_docs
 from folioflow.session import run_dir
-from folioflow.sinks.tables import write_table
+from folioflow.sinks.tables import publish, write_table
 from folioflow.sources import capture, documents, html
+from folioflow.sources.html import PARSED_SCHEMA
 from folioflow.sources.tables import read_table
 
 
@@ -42,14 +44,9 @@ def latest_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     return documents.latest_snapshot_files(scan_snapshot_files(spark, root))
 
 
-def _parsed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Parsed HTML documents; with ``folder`` the parse is written there once and read back."""
-    parsed = curate_docs.parsed_documents(scan_snapshot_files(spark, root))
-    if folder is None:
-        return parsed
-    path = f"{folder}/parsed_documents"
-    write_table(parsed, path)
-    return spark.read.parquet(path)
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed HTML documents."""
+    return curate_docs.parsed_documents(scan_snapshot_files(spark, root))
 
 
 def parse_html_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -80,19 +77,18 @@ CURATED_HTML = {
 def transform_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> dict[str, DataFrame]:
     """The scheduled transform: all landed HTML into the five curated tables plus quarantine.
 
-    Every table is written whole into a new run folder; documents without a
-    table are quarantined and do not stop the run.  Returns the written tables.
+    Documents are parsed once, into a table partitioned by dataset.  Those
+    without a table are quarantined and do not stop the run.  All tables are
+    published in ``folder`` together (a new one by default): a second run there
+    replaces them whole, and ``sinks.tables.read_published`` reads the latest.
+    Returns the written tables.
     """
-    folder = folder or run_dir(spark, "transform_snapshots")
-    scanned = scan_snapshot_files(spark, root)
-    rejected = documents.reject_unparseable_docs(scanned)
-    write_table(rejected, f"{folder}/quarantine_documents")
-    parsed = _parsed(spark, root, folder)
-    out = {"quarantine_documents": spark.read.parquet(f"{folder}/quarantine_documents")}
-    for name, build in CURATED_HTML.items():
-        write_table(build(parsed), f"{folder}/{name}")
-        out[name] = spark.read.parquet(f"{folder}/{name}")
-    return out
+    work = f"{run_dir(spark, 'transform_snapshots')}/parsed_documents"
+    write_table(_parsed(spark, root), work, partition_by=["dataset"])
+    parsed = spark.read.schema(PARSED_SCHEMA).parquet(work)
+    tables = {"quarantine_documents": curate_docs.reject_unparseable_docs(parsed)}
+    tables |= {name: build(parsed) for name, build in CURATED_HTML.items()}
+    return publish(spark, folder or run_dir(spark, "curated"), tables)
 
 
 def transform_snapshots_marketdata(spark: SparkSession, root: str) -> DataFrame:
@@ -157,5 +153,9 @@ def land_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_broker_download(spark: SparkSession, root: str) -> DataFrame:
-    """The holdings export chosen per portfolio and local day, with the key it lands under."""
-    return capture.select_broker_download(read_table(spark, root, "download_manifest"))
+    """The holdings export chosen per portfolio and local day, landed with its text under its key."""
+    chosen = capture.select_broker_download(read_table(spark, root, "download_manifest"))
+    files = read_table(spark, root, "download_files").select("entry_id", F.col("content").alias("body"))
+    path = f"{run_dir(spark, 'select_broker_download')}/landing"
+    write_table(chosen.join(files, "entry_id", "left").select(*chosen.columns, "body"), path)
+    return spark.read.parquet(path)

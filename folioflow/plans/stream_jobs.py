@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.functions.parsing import snapshot_date
 from folioflow.operators import holdings
 from folioflow.plans import jobs, report
 from folioflow.plans.report import ReportDates
@@ -110,7 +111,7 @@ def incremental_report(
 
     def compute(history: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
         bound = F.lit(dates.end.isoformat()).cast("date")
-        cut = {t: df.filter(F.to_date(F.substring("file_name", 1, 10)) <= bound) for t, df in history.items()}
+        cut = {t: df.filter(snapshot_date("file_name") <= bound) for t, df in history.items()}
         mine = portfolios.join(touched, "portfolio_id", "left_semi")
         return jobs.reports_from_tables(mine, cut, dates, inception, subject)
 

@@ -3,13 +3,21 @@
 Working tables are Parquet.  Outbox-style tables are partitioned and written
 with dynamic partition overwrite, so a run replaces only the partitions it
 produces and leaves the others untouched.
+
+Tables that each run writes anew are published: a run writes them to a folder
+of its own inside a fixed target, and adds its name to the target's list once
+all are complete.  Readers take the latest run on the list, so they see all of
+a run or nothing, and no run deletes another's files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(
@@ -33,3 +41,33 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def publish(spark: SparkSession, target: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write ``tables`` as the new content of ``target`` and return them as written.
+
+    If a table fails, the earlier content stays current.
+    """
+    run = uuid.uuid4().hex
+    for name, table in tables.items():
+        write_table(table, f"{target}/runs/{run}/{name}")
+    done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
+    write_table(done, f"{target}/published", mode="append")
+    return {name: spark.read.parquet(f"{target}/runs/{run}/{name}") for name in tables}
+
+
+def read_published(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """A table of the latest complete run into ``target``, or None before the first."""
+    runs = read_if_written(spark, f"{target}/published", "run string, finished_at timestamp")
+    last = runs and runs.orderBy(F.desc("finished_at"), "run").first()
+    return spark.read.parquet(f"{target}/runs/{last['run']}/{name}") if last else None

@@ -47,13 +47,20 @@ def classify(docs: DataFrame) -> DataFrame:
 def latest_copies(docs: DataFrame) -> DataFrame:
     """One row per ``(portfolio_id, object_key)``: the latest landed copy.
 
-    A partial-then-final ``max_by`` aggregation, so copies meet only after
-    each task has reduced its own.
+    Superseded copies are found from the narrow columns and removed, so the
+    bodies of the others need not move.
     """
-    cols = [c for c in docs.columns if c not in ("portfolio_id", "object_key")]
-    order = F.struct("landed_at", "doc_id")
-    picked = docs.groupBy("portfolio_id", "object_key").agg(F.max_by(F.struct(*cols), order).alias("d"))
-    return picked.select("portfolio_id", "object_key", *[F.col(f"d.{c}").alias(c) for c in cols])
+    key = ["portfolio_id", "object_key"]
+    landed = docs.select(*key, "landed_at", F.col("doc_id").alias("old"))
+    repeated = landed.groupBy(*key).agg(
+        F.count("*").alias("copies"), F.max(F.struct("landed_at", "old")).alias("last")
+    )
+    superseded = (
+        landed.join(repeated.filter("copies > 1"), key)
+        .filter(F.struct("landed_at", "old") < F.col("last"))
+        .select("old")
+    )
+    return docs.join(superseded, F.col("doc_id") == F.col("old"), "left_anti")
 
 
 def scan_snapshot_files(docs: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def scan_snapshot_files(docs: DataFrame) -> DataFrame:
 
 def landing_duplicates(docs: DataFrame) -> DataFrame:
     """Keys that landed more than once, with copy count, landing span and whether bodies differ."""
-    keyed = docs.filter(~F.col("object_key").endswith("/"))
+    keyed = docs.filter(~F.col("object_key").endswith("/")).withColumn("body", F.sha2("body", 256))
     return (
         keyed.groupBy("portfolio_id", "object_key")
         .agg(
@@ -114,16 +121,3 @@ def latest_snapshot_files(scanned: DataFrame) -> DataFrame:
             (F.col("n") - 1).cast("int").alias("superseded"),
         )
     )
-
-
-def has_table_tag(body) -> F.Column:
-    """True when the text contains a ``<table`` start tag, any letter case."""
-    return F.col(body).rlike(r"(?i)<table[\s>/]")
-
-
-def reject_unparseable_docs(scanned: DataFrame) -> DataFrame:
-    """HTML documents without any table element; reason ``no table``."""
-    html = scanned.filter(F.col("dataset").isin(*HTML_DATASETS))
-    return html.filter(~has_table_tag("body")).select(
-        "portfolio_id", "object_key", "doc_id", "dataset", "file_date", F.lit("no table").alias("reason")
-    )

@@ -28,7 +28,9 @@ def read_snapshot_tree(spark: SparkSession, root: str, prefixes=tuple(DATASET_PR
         for pattern in (f"{root}/portfolio_id=*/{prefix}", f"{root}/{prefix}"):
             try:
                 raw = spark.read.text(pattern, wholetext=True)
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 continue  # nothing stored under this pattern
             frames.append(
                 raw.select(

@@ -37,7 +37,14 @@ VOID_TAGS = frozenset(
 )
 
 
-class _FirstTable(HTMLParser):
+class _PageParser(HTMLParser):
+    """Reads odd markup such as ``<![if x]>`` as a comment, as browsers do."""
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)
+
+
+class _FirstTable(_PageParser):
     """Collects the rows of the first ``<table>`` of a document.
 
     Each row is a list of ``(is_header, text, colspan)`` cells.  Rows of tables
@@ -136,8 +143,10 @@ def _expand(row) -> list[str | None]:
     return out
 
 
+#: Columns of a document that its parsed table keeps.
+DOCUMENT_COLUMNS = ["portfolio_id", "object_key", "dataset", "doc_id", "file_date"]
 PARSED_SCHEMA = (
-    "portfolio_id bigint, object_key string, has_table boolean, "
+    "portfolio_id bigint, object_key string, dataset string, doc_id bigint, file_date date, has_table boolean, "
     "header array<string>, rows array<array<string>>"
 )
 
@@ -156,31 +165,24 @@ def _parse_partition(batches: Iterator[pd.DataFrame], headerless: frozenset) ->
             else:
                 headers.append([])
                 rows.append([_expand(r) for r in table])
-        yield pd.DataFrame(
-            {
-                "portfolio_id": pdf["portfolio_id"],
-                "object_key": pdf["object_key"],
-                "has_table": has,
-                "header": headers,
-                "rows": rows,
-            }
-        )
+        yield pdf[DOCUMENT_COLUMNS].assign(has_table=has, header=headers, rows=rows)
 
 
 def parse_tables(docs: DataFrame, headerless=("summarydata",)) -> DataFrame:
     """Parse the first table of each document's ``body``.
 
-    Returns ``(portfolio_id, object_key, has_table, header, rows)``.  For most
+    Returns the document's columns but for the body, and ``has_table``,
+    ``header`` and ``rows``.  For most
     datasets the first row's ``th`` texts name the columns and every later row
     is data; documents of a ``headerless`` dataset have data rows only.  Cells
     spanning ``n`` columns repeat their text ``n`` times; blank cells are NULL.
     """
-    slim = docs.select("portfolio_id", "object_key", "dataset", "body")
+    slim = docs.select(*DOCUMENT_COLUMNS, "body")
     skip = frozenset(headerless)
     return slim.mapInPandas(lambda it: _parse_partition(it, skip), PARSED_SCHEMA)
 
 
-class _ElementFinder(HTMLParser):
+class _ElementFinder(_PageParser):
     """Finds the first element with each wanted ``id`` and its extent in the page."""
 
     def __init__(self, page: str, wanted) -> None:
@@ -189,9 +191,8 @@ class _ElementFinder(HTMLParser):
         self.wanted = set(wanted)
         self.found: dict[str, tuple[int, int]] = {}
         self._line_starts = [0]
-        for i, ch in enumerate(page):
-            if ch == "\n":
-                self._line_starts.append(i + 1)
+        while end := page.find("\n", self._line_starts[-1]) + 1:
+            self._line_starts.append(end)
         self._open: list[list] = []
 
     def _offset(self) -> int:
@@ -206,7 +207,8 @@ class _ElementFinder(HTMLParser):
             if entry[1] == tag:
                 entry[2] += 1
         element_id = next((v for k, v in attrs if k == "id"), None)
-        if element_id in self.wanted and element_id not in self.found:
+        opened = {entry[0] for entry in self._open}
+        if element_id in self.wanted and element_id not in self.found and element_id not in opened:
             self._open.append([element_id, tag, 1, start])
 
     def handle_startendtag(self, tag, attrs):

@@ -72,7 +72,9 @@ def ingest_documents(
             scanned = documents.scan_snapshot_files(batch).filter(F.col("dataset") == dataset)
             versions = scanned.select(*KEYS, *VERSION)
             rows = build(scanned).join(versions, KEYS)
-            rejected = documents.reject_unparseable_docs(scanned) if dataset != "cmc_holdings" else None
+            rejected = None
+            if dataset != "cmc_holdings":
+                rejected = curate_docs.reject_unparseable_docs(curate_docs.parsed_documents(scanned, datasets=(dataset,)))
             log.write_batch(batch_id, rows, versions)
             if rejected is not None:
                 tag = F.lit(int(batch_id)).cast("bigint").alias("batch")

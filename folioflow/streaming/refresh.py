@@ -1,7 +1,7 @@
 """Keep per-portfolio results current as capture rows stream in.
 
 The capture tables are read as file streams and unioned into one stream of
-``(table, portfolio_id, file_name, row_no, payload)``.  Each micro-batch
+their columns side by side.  Each micro-batch
 
 1. appends its rows to a stored history per table, partitioned by a
    portfolio bucket and the batch (replays overwrite their own partition);
@@ -18,17 +18,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folioflow.sinks.tables import replace_partitions
+from folioflow.sinks.tables import read_if_written, replace_partitions
 from folioflow.sources.tables import table_path
 from folioflow.streaming.state import UpsertLog, run_available, stream_table
 
 BUCKETS = 64
-KEY_COLUMNS = ["portfolio_id", "file_name", "row_no"]
 
 
 def bucket_of(portfolio_id) -> F.Column:
@@ -54,18 +52,10 @@ def refresh_by_portfolio(
     schemas = {t: spark.read.parquet(table_path(source_folder, t)).schema for t in tables}
     streams = []
     for t in tables:
-        s = stream_table(spark, source_folder, t, schemas[t], files_per_batch)
-        payload = [c for c in s.columns if c not in KEY_COLUMNS]
-        streams.append(
-            s.select(
-                F.lit(t).alias("table"),
-                *KEY_COLUMNS,
-                F.to_json(F.struct(*payload)).alias("payload"),
-            )
-        )
+        streams.append(stream_table(spark, source_folder, t, schemas[t], files_per_batch).withColumn("table", F.lit(t)))
     unioned = streams[0]
     for s in streams[1:]:
-        unioned = unioned.unionByName(s)
+        unioned = unioned.unionByName(s, allowMissingColumns=True)
 
     log = UpsertLog(f"{state_path}/result", ["portfolio_id"], [])
 
@@ -76,11 +66,9 @@ def refresh_by_portfolio(
         batch = batch.withColumn("bucket", bucket_of("portfolio_id")).persist()
         try:
             for t in tables:
-                payload_schema = T.StructType([f for f in schemas[t].fields if f.name not in KEY_COLUMNS])
                 rows = batch.filter(F.col("table") == t).select(
-                    *KEY_COLUMNS, F.from_json("payload", payload_schema).alias("p"), "bucket"
+                    *schemas[t].fieldNames(), "bucket", F.lit(int(batch_id)).cast("bigint").alias("batch")
                 )
-                rows = rows.select(*KEY_COLUMNS, "p.*", "bucket", F.lit(int(batch_id)).cast("bigint").alias("batch"))
                 replace_partitions(rows, history_path(t), ["bucket", "batch"])
             touched = batch.select("portfolio_id").distinct()
             if batch_id == 0 and seed_portfolios is not None:
@@ -90,10 +78,8 @@ def refresh_by_portfolio(
             buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
             history = {}
             for t in tables:
-                try:
-                    stored = spark.read.schema(_stored_schema(schemas[t])).parquet(history_path(t))
-                except AnalysisException:
-                    # no batch has carried rows of this table yet
+                stored = read_if_written(spark, history_path(t), _stored_schema(schemas[t]))
+                if stored is None:  # no batch has carried rows of this table yet
                     stored = spark.createDataFrame([], _stored_schema(schemas[t]))
                 stored = stored.filter(F.col("bucket").isin(buckets))
                 history[t] = stored.join(touched.select("portfolio_id"), "portfolio_id", "left_semi").select(

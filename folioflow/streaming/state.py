@@ -17,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.sinks.tables import replace_partitions
+from folioflow.sinks.tables import read_if_written, replace_partitions
+from folioflow.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -55,33 +55,30 @@ class UpsertLog:
     def _order(self) -> Column:
         return F.struct(*[F.col(c) for c in self.version], F.col("batch"))
 
-    def latest_versions(self, spark: SparkSession) -> DataFrame:
-        """The latest version entry of every key stored so far."""
-        versions = spark.read.parquet(self.versions_path)
+    def latest_versions(self, versions: DataFrame) -> DataFrame:
+        """The latest version entry of every key among those stored."""
         picked = versions.groupBy(*self.keys).agg(F.max_by(self._order(), self._order()).alias("v"))
         return picked.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in (*self.version, "batch")])
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Current rows: for every key, the rows written with its latest version (None before any batch)."""
-        try:
-            latest = self.latest_versions(spark)
-            rows = spark.read.parquet(self.rows_path)
-        except AnalysisException:
-            # nothing stored yet, or every stored version so far has no rows
+        versions = read_if_written(spark, self.versions_path)
+        rows = read_if_written(spark, self.rows_path)  # none while every stored version is empty
+        if versions is None or rows is None:
             return None
         on = [*self.keys, *self.version, "batch"]
-        return rows.join(latest, on, "left_semi").drop("batch")
+        return rows.join(self.latest_versions(versions), on, "left_semi").drop("batch")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files ``<name>*.parquet`` in ``folder``.
+    """A file stream over a table: one Parquet file, or a folder that gains part files.
 
-    Files are taken in modification order; new files become new micro-batches.
+    Files are taken in modification order, at most ``files_per_batch`` (1,000
+    by default) in one micro-batch; the rest follow in later ones.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 1000)
+    # As a pattern (that matches this name only), the path may be a file as well as a folder.
+    return reader.parquet(f"{table_path(folder, name)[:-1]}[t]")
 
 
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:

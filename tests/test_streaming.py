@@ -4,6 +4,7 @@ import os
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from compare import assert_same_rows, rows_of_spark
@@ -13,7 +14,7 @@ from folioflow.sources import documents
 
 
 def _split(src_dir, dst_dir, name, parts, order=None):
-    """Write table ``name`` as ``parts`` files, in row order (or ``order``), oldest first."""
+    """Table ``name`` as ``parts`` files of one table folder, in row order (or ``order``), oldest first."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     if order:
         table = table.sort_by(order)
@@ -21,13 +22,13 @@ def _split(src_dir, dst_dir, name, parts, order=None):
     cuts = [round(i * n / parts) for i in range(parts + 1)]
     files = []
     for i in range(parts):
-        suffix = "" if i == 0 else f"-{i}"
-        files.append((os.path.join(dst_dir, f"{name}{suffix}.parquet"), table.slice(cuts[i], cuts[i + 1] - cuts[i])))
+        files.append((os.path.join(dst_dir, f"{name}.parquet", f"part-{i}.parquet"), table.slice(cuts[i], cuts[i + 1] - cuts[i])))
     return files
 
 
 def _land(files):
     for path, part in files:
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         pq.write_table(part, path)
         time.sleep(0.05)
 
@@ -118,13 +119,44 @@ def test_bank_holdings_when_tables_arrive_in_different_runs(spark, sf0001):
     # schemas must be readable from the start; empty files stand for tables with nothing landed yet
     for t, (path, table) in parts.items():
         if t != "market_rows":
-            pq.write_table(table.slice(0, 0), path)
+            _land([(path, table.slice(0, 0))])
     _land([parts["market_rows"]])
     stream_jobs.incremental_bank_holdings(spark, folder, state)
-    _land([(p.replace(".parquet", "-1.parquet"), tb) for t, (p, tb) in parts.items() if t != "market_rows"])
+    _land([(p.replace("part-0", "part-1"), tb) for t, (p, tb) in parts.items() if t != "market_rows"])
     out = stream_jobs.incremental_bank_holdings(spark, folder, state)
     cells = {t: spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in jobs.REPORT_TABLES}
     batch = holdings.bank_holdings(
         cells["market_rows"], cells["broker_rows"], cells["summary_rows"], cells["loan_rows"]
     ).select(*out.columns)
     assert_same_rows(rows_of_spark(out), rows_of_spark(batch), out.columns)
+
+
+def test_second_transform_replaces_the_first(spark, sf0001, tmp_path):
+    from folioflow.plans import docs_jobs
+    from folioflow.sinks.tables import publish, read_published
+
+    target = str(tmp_path / "curated")
+    assert read_published(spark, target, "marketdata") is None
+    first = docs_jobs.transform_snapshots(spark, sf0001, target)
+    second = docs_jobs.transform_snapshots(spark, sf0001, target)
+    assert read_published(spark, target, "marketdata").inputFiles() == second["marketdata"].inputFiles()
+    assert first["marketdata"].count() == second["marketdata"].count() > 0
+    broken = spark.range(3).selectExpr("raise_error('made up for this test') AS x")
+    try:
+        publish(spark, target, {"marketdata": spark.range(1), "interest": broken})
+    except Exception as error:
+        assert "made up" in str(error)
+    assert read_published(spark, target, "marketdata").inputFiles() == second["marketdata"].inputFiles()
+
+
+def test_undated_keys_do_not_stop_the_report_stream(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for t in [*jobs.REPORT_TABLES, "portfolios"]:
+        table = pq.read_table(os.path.join(sf0001, f"{t}.parquet"))
+        if t == "loan_rows":  # a folder marker, made up for this test
+            marker = table.slice(0, 1).set_column(table.column_names.index("file_name"), "file_name", [[".folder-marker"]])
+            table = pa.concat_tables([table, marker.cast(table.schema)])
+        pq.write_table(table, os.path.join(folder, f"{t}.parquet"))
+    out = stream_jobs.incremental_report(spark, folder)
+    batch = jobs.daily_report(spark, folder)
+    assert_same_rows(rows_of_spark(out), rows_of_spark(batch), out.columns)
