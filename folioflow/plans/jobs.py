@@ -208,15 +208,15 @@ def reports_from_tables(
     """Report messages from the capture tables (``market_rows``, ``broker_rows``,
     ``summary_rows``, ``loan_rows``), already cut at the last report date.
 
-    Open positions are computed once and feed both the holding changes and
-    the bank series; the bank series (one row per portfolio, platform and
+    Open positions are computed once, into a table, and feed both the holding
+    changes and the bank series; the bank series (one row per portfolio, platform and
     date) is checkpointed, as every block of the report reads it.  The
     per-date summary and rate aggregations also give the freshness dates of
     those tables, so each table is scanned and aggregated once.
     """
     market, broker = cells["market_rows"], cells["broker_rows"]
     summary, loans = cells["summary_rows"], cells["loan_rows"]
-    positions = holdings.open_positions(market, broker)
+    positions = _written(market.sparkSession, holdings.open_positions(market, broker), "report", "positions")
     summary_days = holdings.summary_measure(summary, holdings.LOAN_VALUE_MEASURE, keep_missing=True)
     rates = holdings.interest_rates(loans)
     bank = holdings.bank_from_parts(positions, holdings.loan_values_from(summary_days), rates).checkpoint()
@@ -253,14 +253,24 @@ def daily_report(
     inception=DEFAULT_INCEPTION,
     subject: str = report.DEFAULT_SUBJECT,
     outbox: str | None = None,
+    log: str | None = None,
 ) -> DataFrame:
     """One report message per portfolio for ``as_of``, written to the outbox.
 
     The outbox is partitioned by ``as_of``; a run replaces only its own date.
+    ``log`` names a table to which every run adds its messages.
     """
     dates = ReportDates.single(as_of)
     messages = _reports(spark, root, dates, inception, subject)
-    return _to_outbox(spark, messages, dates, outbox, "daily_report")
+    sent = _to_outbox(spark, messages, dates, outbox, "daily_report")
+    if log:
+        write_table(report.log_entries(sent), log, mode="append")
+    return sent
+
+
+def report_outbox_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every message ever written to the outbox, numbered per portfolio and report date, to audit what was sent."""
+    return report.outbox_history(read_table(spark, root, "outbox_log"))
 
 
 def report_backfill(

@@ -495,8 +495,8 @@ WITH m AS (
   WHERE contains(file_name, 'StockHoldings-')
 )
 SELECT portfolio_id, CAST(local_ts AS DATE) AS local_date, entry_id, file_name, timezone('UTC', modified_at) AS modified_at,
-       'cmc-holdings/' || strftime(local_ts, '%Y-%m-%d--%H-%M-%p') || '.csv' AS object_key
-FROM m
+       'cmc-holdings/' || strftime(local_ts, '%Y-%m-%d--%H-%M-%p') || '.csv' AS object_key, content AS body
+FROM m LEFT JOIN download_files USING (entry_id)
 QUALIFY row_number() OVER (PARTITION BY portfolio_id, CAST(local_ts AS DATE)
                            ORDER BY file_name DESC, modified_at DESC, entry_id DESC) = 1
 """
@@ -667,3 +667,12 @@ FROM c WHERE (epoch_us(landed_at) - epoch_us(captured_tz)) / 3600000000.0 > 24
 """
 
 ORACLE_SQL.update({"source_latest_dates": SOURCE_LATEST_DATES_SQL, "late_landings": LATE_LANDINGS_SQL})
+
+OUTBOX_HISTORY_SQL = """
+SELECT log_id, portfolio_id, as_of, CAST(row_number() OVER w AS INT) AS version, written_at, subject, message,
+       (row_number() OVER w = 1 OR subject <> lag(subject) OVER w OR message <> lag(message) OVER w) AS changed,
+       (lead(log_id) OVER w IS NULL) AS is_current
+FROM outbox_log WINDOW w AS (PARTITION BY portfolio_id, as_of ORDER BY written_at, log_id)
+"""
+
+ORACLE_SQL["report_outbox_history"] = OUTBOX_HISTORY_SQL

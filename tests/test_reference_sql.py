@@ -16,6 +16,8 @@ TABLES = [
     "broker_rows",
     "snapshot_docs",
     "download_manifest",
+    "download_files",
+    "outbox_log",
 ]
 
 
