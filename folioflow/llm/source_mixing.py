@@ -65,19 +65,29 @@ def _draw(doc_id: Column, chance: Column, seed: int) -> Column:
     return u * (1 - chance) / (u * (1 - chance) + (1 - u) * chance)
 
 
-def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3, seed: int = 17) -> DataFrame:
+def plan_mix(
+    rows: DataFrame, path: str, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3, seed: int = 17
+) -> DataFrame:
     """One row per source: its size, its target, and where its order is cut.
 
     ``rows`` has doc_id, source, size in words and liked (see ``mix``); it is
     read several times, so it should be a stored table.  The cut is found by
     adding up words in cells of the order, then in cells of the cell where the
     target falls, and only then row by row, so no task gets a whole source.
+    The row per source is stored under ``path`` after each step: Spark then
+    knows its size, and brings it to the documents as long as it is small.
     """
+
+    def stored(plan: DataFrame, step: str) -> DataFrame:
+        plan.write.parquet(f"{path}/{step}")
+        return rows.sparkSession.read.parquet(f"{path}/{step}")
+
     liked = F.col("size") * F.col("liked")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(liked).alias("liked_size"))
     plan = source_targets(sizes, weights, most_copies).select(
         F.col("source").alias("of"), "source_size", "target", F.try_divide("target", "liked_size").alias("rate")
     )
+    plan = stored(plan, "targets")
     certain, chance = _copies(F.col("rate") * F.col("liked"), most_copies)
     drawn = rows.join(plan.select("of", "rate"), F.expr("source <=> of")).select(
         "of", "doc_id", "size", certain.alias("certain"), chance.alias("chance")
@@ -86,6 +96,7 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copie
     plan = plan.join(taken.withColumnRenamed("of", "o"), F.expr("of <=> o")).select(
         "of", "source_size", "target", "rate", (F.col("target") - F.col("taken")).alias("room"), F.lit(0).cast("long").alias("cell")
     )
+    plan = stored(plan, "rooms")
     drawn = drawn.where("chance > 0").select("of", "doc_id", "size", _draw(F.col("doc_id"), F.col("chance"), seed).alias("draw"))
     order = Window.partitionBy("of")
     for depth in (1, 2):
@@ -100,13 +111,14 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copie
             "of", "source_size", "target", "rate",
             F.coalesce("rest", F.lit(0.0)).alias("room"), F.coalesce("c", F.lit(_CELLS**depth)).alias("cell"),
         )
+        plan = stored(plan, f"cells-{depth}")
     last = drawn.withColumnRenamed("of", "o").join(
         plan.select("of", "cell", "room"), F.expr(f"o <=> of and floor(draw * {float(_CELLS**2)}D) = cell")
     )
     before = F.sum("size").over(order.orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
     last = last.withColumn("before", F.coalesce(before, F.lit(0))).where("before + size / 2 <= room")
     last = last.groupBy("of").agg(F.max(F.struct("draw", "doc_id")).alias("last")).withColumnRenamed("of", "o")
-    return plan.join(last, F.expr("of <=> o"), "left").select("of", "source_size", "target", "rate", "cell", "last")
+    return stored(plan.join(last, F.expr("of <=> o"), "left").select("of", "source_size", "target", "rate", "cell", "last"), "plan")
 
 
 def mix(
@@ -130,8 +142,8 @@ def mix(
     """
     liked = F.lit(1.0) if preference is None else preference.cast("double")
     path = run_dir(spark, "source-mixing")
-    docs.select("doc_id", "source", word_count().alias("size"), liked.alias("liked")).write.parquet(path)
-    plan = plan_mix(spark.read.parquet(path), weights, most_copies, seed).select("of", F.struct("*").alias("mix"))
+    docs.select("doc_id", "source", word_count().alias("size"), liked.alias("liked")).write.parquet(f"{path}/sizes")
+    plan = plan_mix(spark.read.parquet(f"{path}/sizes"), path, weights, most_copies, seed).select("of", F.struct("*").alias("mix"))
     certain, chance = _copies(F.col("mix.rate") * liked, most_copies)
     draw = _draw(docs["doc_id"], chance, seed)
     earlier = F.floor(draw * float(_CELLS**2)) < F.col("mix.cell")
