@@ -9,7 +9,9 @@ repeated window; the others recur.
 Documents are dealt to blocks.  Each block compiles the recurring phrases that
 concern it into an automaton and streams its documents through it once, which
 locates every occurrence.  Only windows around an occurrence are compared over
-the corpus: for each distinct one, the earliest place is kept.
+the corpus, first in runs and then one by one: a run whose windows all came
+before in the same company is a copy, and of every other window the earliest
+place is kept.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.stored import store
 from folioflow.session import run_dir
 
 _BASE = 0x9E3779B97F4A7C15
@@ -89,6 +92,18 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(edges)[:n] > 0
 
 
+def runs_of(starts: np.ndarray, windows: np.ndarray, mean: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring windows in runs: where each run begins among them, and its key.
+
+    A run ends where the next window is no neighbour, or where that window's
+    hash says so, which cuts equal passages alike.  Runs with the same key hold
+    the same windows.
+    """
+    begins = np.flatnonzero((windows % np.uint64(mean) == 0) | (np.diff(starts, prepend=-2) != 1))
+    mixed = (windows ^ windows >> np.uint64(31)) * np.uint64(_BASE)
+    return begins, np.add.reduceat(mixed ^ mixed >> np.uint64(32), begins)
+
+
 def locate(texts: list[str | None], recurring: np.ndarray, hashes: WordHashes, phrase: int, window: int) -> Iterator[tuple]:
     """For each text: its words, their hashes, and the starts of windows that hold a recurring phrase."""
     from ahocorasick import KEY_SEQUENCE, STORE_LENGTH, Automaton
@@ -148,8 +163,7 @@ def repeated_passages(
                 columns = [pa.array(np.concatenate(x)) for x in (of, found, counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "phrase", "n"])
 
-    dealt.mapInArrow(represent, "block long, phrase long, n int").write.parquet(f"{path}/phrases")
-    phrases = spark.read.parquet(f"{path}/phrases")
+    phrases = store(dealt.mapInArrow(represent, "block long, phrase long, n int"), f"{path}/phrases")
     recurring = phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
     concerned = phrases.select("block", "phrase").join(recurring, "phrase").distinct()
 
@@ -158,9 +172,12 @@ def repeated_passages(
         known = phrases.column("phrase").to_numpy().view(np.uint64)
         rows = []
         for doc_id, text, (words, own, starts) in zip(ids, texts, locate(texts, known, hashes.value, phrase, window)):
-            row = {"doc_id": doc_id, "n_words": len(words), "text": None, "starts": None, "windows": None, "kept_sha256": None}
+            row = dict.fromkeys(located.names) | {"doc_id": doc_id, "n_words": len(words)}
             if len(starts) and doc_id is not None:
-                row |= {"text": text, "starts": starts, "windows": rolled(own, window)[starts].view(np.int64)}
+                windows = rolled(own, window)[starts]
+                begins, keys = runs_of(starts, windows)
+                row |= {"text": text, "starts": starts[begins], "sizes": np.diff(np.r_[begins, len(starts)])}
+                row |= {"keys": keys.view(np.int64), "windows": np.split(windows.view(np.int64), begins[1:])}
             else:
                 row["kept_sha256"] = hashlib.sha256(b" ".join(words)).hexdigest()
             rows.append(row)
@@ -168,15 +185,23 @@ def repeated_passages(
 
     long, text = pa.int64(), pa.string()
     located = pa.schema(
-        {"doc_id": long, "n_words": long, "text": text, "starts": pa.list_(long), "windows": pa.list_(long), "kept_sha256": text}
+        {"doc_id": long, "n_words": long, "text": text, "starts": pa.list_(long), "sizes": pa.list_(long)}
+        | {"keys": pa.list_(long), "windows": pa.list_(pa.list_(long)), "kept_sha256": text}
+    )
+    schema = (
+        "doc_id long, n_words long, text string, starts array<long>, sizes array<long>,"
+        " keys array<long>, windows array<array<long>>, kept_sha256 string"
     )
-    schema = "doc_id long, n_words long, text string, starts array<long>, windows array<long>, kept_sha256 string"
-    dealt.groupBy("block").cogroup(concerned.groupBy("block")).applyInArrow(search, schema).write.parquet(f"{path}/located")
-    rows = spark.read.parquet(f"{path}/located")
+    rows = store(dealt.groupBy("block").cogroup(concerned.groupBy("block")).applyInArrow(search, schema), f"{path}/located")
 
-    each = rows.where("starts is not null").select("doc_id", F.explode(F.arrays_zip("windows", "starts")).alias("at"))
-    earliest = each.groupBy("at.windows").agg(F.min(F.struct("doc_id", "at.starts")).alias("first"))
-    kept = earliest.groupBy(F.col("first.doc_id").alias("of")).agg(F.collect_list("first.starts").alias("firsts"))  # a document's own windows
+    # The earliest place of a window lies in the earliest run with its key, so later runs need no look inside.
+    runs = rows.where("starts is not null").select("doc_id", F.explode(F.arrays_zip("starts", "keys", "windows")).alias("run"))
+    runs = runs.select("doc_id", F.col("run.starts").alias("start"), "run.keys", "run.windows")
+    firsts = runs.groupBy("keys").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("keys", "first.*")
+    each = runs.join(firsts, ["keys", "doc_id", "start"]).select("doc_id", "start", F.posexplode("windows").alias("nth", "window"))
+    earliest = each.groupBy("window").agg(F.min(F.struct("doc_id", (F.col("start") + F.col("nth")).alias("start"))).alias("first"))
+    kept = earliest.groupBy(F.col("first.doc_id").alias("of")).agg(F.collect_list("first.start").alias("firsts"))  # a document's own windows
+    kept = store(kept, f"{path}/kept")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +210,8 @@ def repeated_passages(
                 removed, digest = [], row["kept_sha256"]
                 if row["starts"] is not None:
                     words = row["text"].encode("utf-8", "replace").split()
-                    later = np.setdiff1d(np.array(row["starts"]), np.array(row["firsts"] or [], np.int64))
+                    starts = np.concatenate([np.arange(a, a + n) for a, n in zip(row["starts"], row["sizes"])])
+                    later = np.setdiff1d(starts, np.array(row["firsts"] or [], np.int64))
                     gone = covered(later, window, len(words))
                     edges = np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2)
                     removed = [{"start": a, "length": b - a} for a, b in edges.tolist()]
@@ -196,7 +222,7 @@ def repeated_passages(
     stretch = pa.struct({"start": long, "length": long})
     result = pa.schema({"doc_id": long, "n_words": long, "removed": pa.list_(stretch), "kept_sha256": text})
     return (
-        rows.drop("windows")
+        rows.drop("keys", "windows")
         .join(kept, rows["doc_id"] == kept["of"], "left")
         .drop("of")
         .mapInArrow(cut, "doc_id long, n_words long, removed array<struct<start: long, length: long>>, kept_sha256 string")
