@@ -30,6 +30,11 @@ from folioflow.session import run_dir
 _BASE = 0x9E3779B97F4A7C15
 
 
+def split_words(text: str | None) -> list[bytes]:
+    """The words of a text, which ASCII white space divides."""
+    return (text or "").encode("utf-8", "replace").split()
+
+
 class WordHashes(dict):
     """64-bit hashes of words, kept for the next texts."""
 
@@ -46,10 +51,10 @@ class WordHashes(dict):
     def __reduce__(self):
         return WordHashes, ()
 
-    def read(self, text: str | None) -> tuple[list[bytes], np.ndarray]:
-        """The words of a text, which ASCII white space divides, and their hashes."""
-        words = (text or "").encode("utf-8", "replace").split()
-        return words, np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    def read(self, text: str | None) -> np.ndarray:
+        """The hashes of a text's words."""
+        words = split_words(text)
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def rolled(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -71,17 +76,22 @@ def rolled(hashes: np.ndarray, length: int) -> np.ndarray:
     return out ^ out >> np.uint64(29)
 
 
-def least_in_each(values: np.ndarray, span: int) -> np.ndarray:
-    """Places of the (first) least value in every ``span`` consecutive ones, each place once."""
-    if len(values) < span:
-        return np.empty(0, np.int64)
-    best, width = np.arange(len(values)), 1
+def _slide(pick: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """The least or greatest of every ``span`` consecutive values."""
+    width = 1
     while width < span:
         step = min(width, span - width)
-        first, second = best[:-step], best[step:]
-        best = np.where(values[first] <= values[second], first, second)
+        values = pick(values[:-step], values[step:])
         width += step
-    return np.unique(best)
+    return values
+
+
+def least_in_each(values: np.ndarray, span: int) -> np.ndarray:
+    """Places of the least value in every ``span`` consecutive ones, each place once; of equal ones, all."""
+    if len(values) < span:
+        return np.empty(0, np.int64)
+    least = np.pad(_slide(np.minimum, values, span), span - 1)
+    return np.flatnonzero(_slide(np.maximum, least, span) == values)
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -104,31 +114,54 @@ def runs_of(starts: np.ndarray, windows: np.ndarray, mean: int = 16) -> tuple[np
     return begins, np.add.reduceat(mixed ^ mixed >> np.uint64(32), begins)
 
 
-def locate(texts: list[str | None], recurring: np.ndarray, hashes: WordHashes, phrase: int, window: int) -> Iterator[tuple]:
-    """For each text: its words, their hashes, and the starts of windows that hold a recurring phrase."""
-    from ahocorasick import KEY_SEQUENCE, STORE_LENGTH, Automaton
-
-    recurring, numbers = np.sort(recurring), {}
-    automaton, read = Automaton(STORE_LENGTH, KEY_SEQUENCE), []
-    for text in texts:
-        words, own = hashes.read(text)
-        line = tuple([numbers.setdefault(word, len(numbers)) for word in words])
-        read.append((words, own, line))
-        phrases = rolled(own, phrase)
-        if len(recurring) and len(own) >= window:
-            places = np.searchsorted(recurring, phrases)
-            for at in np.flatnonzero(recurring[np.minimum(places, len(recurring) - 1)] == phrases).tolist():
-                automaton.add_word(line[at : at + phrase])
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def spelled(numbers: np.ndarray, letters: int) -> str:
+    """Word numbers as text of ``letters`` characters each, of 32 kinds, so that an automaton's nodes stay narrow.
+
+    The first letter of a word has an alphabet of its own: no match begins inside a word.
+    """
+    digits = numbers[:, None] >> 5 * np.arange(letters) & 31
+    digits[:, 0] += 32
+    return (digits + 64).astype(np.uint8).tobytes().decode("latin-1")
+
+
+def locate(texts: list[str | None], recurring: np.ndarray, phrase: int, window: int) -> Iterator[tuple]:
+    """For each text: its words' hashes, and the starts of windows that hold a recurring phrase."""
+    from ahocorasick import STORE_LENGTH, Automaton
+    from xxhash import xxh3_64_intdigest
+
+    numbers = WordNumbers()
+    lines = [np.array([numbers[word] for word in split_words(text)], np.int64) for text in texts]
+    table = np.fromiter(map(xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+    letters = max(1, -(-len(numbers).bit_length() // 5))
+    recurring, automaton = np.unique(recurring), Automaton(STORE_LENGTH)
+    added, concerned = np.zeros(len(recurring), bool), []
+    for line in lines:
+        concerned.append(False)
+        if len(recurring) and len(line) >= window:
+            phrases = rolled(table[line], phrase)
+            places = np.minimum(np.searchsorted(recurring, phrases), len(recurring) - 1)
+            found = np.flatnonzero(recurring[places] == phrases)
+            concerned[-1] = len(found) > 0
+            for at in found[~added[places[found]]].tolist():
+                automaton.add_word(spelled(line[at : at + phrase], letters))
+            added[places[found]] = True
     if len(automaton):
         automaton.make_automaton()
-    for words, own, line in read:
+    for line, some in zip(lines, concerned):
         starts = np.empty(0, np.int64)
-        if len(automaton) and len(line) >= window:
-            ends = np.fromiter((end for end, _ in automaton.iter(line)), np.int64)
-            if len(ends):  # a window that ends with the phrase, up to one that starts with it
-                starts = np.maximum(ends - window + 1, 0)
-                starts = np.flatnonzero(covered(starts, window - phrase + 1, len(line) - window + 1 + window)[: len(line) - window + 1])
-        yield words, own, starts
+        if some:  # a window that ends with the phrase, up to one that starts with it
+            ends = np.fromiter((end for end, _ in automaton.iter(spelled(line, letters))), np.int64) // letters
+            n = len(line) - window + 1
+            starts = np.flatnonzero(covered(np.maximum(ends - window + 1, 0), window - phrase + 1, n + window)[:n])
+        yield table[line], starts
 
 
 def repeated_passages(
@@ -153,7 +186,7 @@ def repeated_passages(
         for batch in batches:
             found, counts, of = [], [], []
             for block, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                phrases = rolled(hashes.value.read(text)[1], phrase)
+                phrases = rolled(hashes.value.read(text), phrase)
                 if doc_id is not None and len(phrases) > window - phrase:
                     values, n = np.unique(phrases[least_in_each(phrases, window - phrase + 1)], return_counts=True)
                     found.append(values.view(np.int64))
@@ -165,21 +198,21 @@ def repeated_passages(
 
     phrases = store(dealt.mapInArrow(represent, "block long, phrase long, n int"), f"{path}/phrases")
     recurring = phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
-    concerned = phrases.select("block", "phrase").join(recurring, "phrase").distinct()
+    concerned = phrases.select("block", "phrase").join(recurring, "phrase")
 
     def search(docs: pa.Table, phrases: pa.Table) -> pa.Table:
         texts, ids = docs.column("text").to_pylist(), docs.column("doc_id").to_pylist()
         known = phrases.column("phrase").to_numpy().view(np.uint64)
         rows = []
-        for doc_id, text, (words, own, starts) in zip(ids, texts, locate(texts, known, hashes.value, phrase, window)):
-            row = dict.fromkeys(located.names) | {"doc_id": doc_id, "n_words": len(words)}
+        for doc_id, text, (own, starts) in zip(ids, texts, locate(texts, known, phrase, window)):
+            row = dict.fromkeys(located.names) | {"doc_id": doc_id, "n_words": len(own)}
             if len(starts) and doc_id is not None:
                 windows = rolled(own, window)[starts]
                 begins, keys = runs_of(starts, windows)
                 row |= {"text": text, "starts": starts[begins], "sizes": np.diff(np.r_[begins, len(starts)])}
                 row |= {"keys": keys.view(np.int64), "windows": np.split(windows.view(np.int64), begins[1:])}
             else:
-                row["kept_sha256"] = hashlib.sha256(b" ".join(words)).hexdigest()
+                row["kept_sha256"] = hashlib.sha256(b" ".join(split_words(text))).hexdigest()
             rows.append(row)
         return pa.Table.from_pylist(rows, located)
 
@@ -209,7 +242,7 @@ def repeated_passages(
             for row in batch.to_pylist():
                 removed, digest = [], row["kept_sha256"]
                 if row["starts"] is not None:
-                    words = row["text"].encode("utf-8", "replace").split()
+                    words = split_words(row["text"])
                     starts = np.concatenate([np.arange(a, a + n) for a, n in zip(row["starts"], row["sizes"])])
                     later = np.setdiff1d(starts, np.array(row["firsts"] or [], np.int64))
                     gone = covered(later, window, len(words))

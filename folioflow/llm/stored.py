@@ -18,7 +18,7 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     before = conf.get(_CLEANUP, "false")
     conf.set(_CLEANUP, "true")
     try:
-        frame.write.parquet(path)
+        frame.write.option("compression", "zstd").parquet(path)
     finally:
         conf.set(_CLEANUP, before)
     return frame.sparkSession.read.parquet(path)

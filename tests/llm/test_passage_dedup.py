@@ -51,7 +51,7 @@ def test_rows_that_share_an_id_or_have_none(spark, make_docs):
 def test_equal_windows_have_the_same_phrase():
     words = np.random.default_rng(1).integers(0, 3, 400)
     line = " ".join(map(str, words))
-    hashes = rolled(WordHashes().read(line)[1], 3)
+    hashes = rolled(WordHashes().read(line), 3)
     assert len(set(hashes.tolist())) == len({tuple(words[i : i + 3]) for i in range(398)})
     chosen = set(least_in_each(hashes, 6).tolist())
     for i in range(len(hashes) - 5):
