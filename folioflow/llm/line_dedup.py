@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.stored import store
 from folioflow.session import run_dir
 
 #: Words at either end that an edit elsewhere leaves alone.
@@ -65,11 +66,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
             F.xxhash64(F.lit("first"), F.slice("words", 1, _END)), F.xxhash64(F.lit("last"), F.slice("words", -_END, _END))
         ),
     )
-    lines.select("doc_id", "line", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), ends.alias("ends")).write.parquet(f"{path}/lines")
-    lines = spark.read.parquet(f"{path}/lines")
+    lines = lines.select("doc_id", "line", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), ends.alias("ends"))
+    lines = store(lines, f"{path}/lines")
     groups = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("ends").alias("ends"))
-    groups.write.parquet(f"{path}/groups")
-    groups = spark.read.parquet(f"{path}/groups")
+    groups = store(groups, f"{path}/groups")
 
     # Distinct lines that may have a near-equal one, with their words.
     ends = groups.select("first", F.explode("ends").alias("end"))
@@ -77,8 +77,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     likely = ends.join(shared, "end").select("first.*").distinct().groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     words = docs.select("doc_id", "text").where("text is not null").join(likely, "doc_id")
     words = words.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("array_contains(wanted, line)")
-    words.select(place.alias("place"), F.split(F.btrim("text"), " ").alias("words")).distinct().write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
+    words = store(words.select(place.alias("place"), F.split(F.btrim("text"), " ").alias("words")).distinct(), f"{path}/words")
 
     keys = words.select("place", F.explode(F.expr(_VARIANTS)).alias("variant")).select("place", "variant.*")
     earliest = keys.groupBy("n", "key").agg(F.min("place").alias("early"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
@@ -92,13 +91,15 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
         .withColumn("near", F.lit(True))
     )
     again = groups.select("a", "b", "first", "n").join(checked, "first", "left").where("n > 1 or near")
-    return (
+    again = store(again.select("a", "b", "first", "near"), f"{path}/again")
+    gone = (
         lines.select("doc_id", "line", "a", "b")
         .join(again, ["a", "b"])
         .where(F.col("near") | (place > F.col("first")))
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("gone"))
     )
+    return store(gone, f"{path}/gone")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10, removed: str | None = None) -> DataFrame:
