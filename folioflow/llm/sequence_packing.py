@@ -24,6 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from folioflow.llm.stored import store
 from folioflow.llm.tokens import text_encoder
 from folioflow.session import run_dir
 
@@ -143,9 +144,11 @@ def layout(histogram: dict[int, int], size: int) -> tuple[list[tuple], list[tupl
     return rows, cuts
 
 
-def write_token_rows(docs: DataFrame, path: str, encoder: Broadcast, size: int, separator: int = 0) -> None:
+def token_rows(docs: DataFrame, path: str, encoder: Broadcast, size: int, separator: int = 0) -> DataFrame:
     """Encode each row's text, add the separator, and count rests of each length within the task.
 
+    The rows are written to ``path``, a new folder, and read from there.
+
     ``whole_before`` and ``rest_before`` number the row's full sequences and
     its rest among those that the same task wrote earlier.
     """
@@ -167,7 +170,7 @@ def write_token_rows(docs: DataFrame, path: str, encoder: Broadcast, size: int,
     kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
     names = ["doc_id", "part", "row", "doc_tokens", "whole_before", "rest_before", "ids"]
     schema = "doc_id long, part int, row long, doc_tokens long, whole_before long, rest_before long, ids binary"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_rows, schema).write.parquet(path)
+    return store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_rows, schema), path)
 
 
 def pack(spark: SparkSession, docs: DataFrame, encoder: Broadcast, size: int = 1024, separator: int = 0) -> DataFrame:
@@ -179,9 +182,7 @@ def pack(spark: SparkSession, docs: DataFrame, encoder: Broadcast, size: int = 1
     empty text is the separator alone; a repeated row is packed as often as it
     comes; no documents give no pieces.  ``size`` must be a power of two.
     """
-    path = run_dir(spark, "sequence-packing")
-    write_token_rows(docs, path, encoder, size, separator)
-    rows = spark.read.parquet(path)
+    rows = token_rows(docs, run_dir(spark, "sequence-packing"), encoder, size, separator)
     whole, rest = F.expr(f"doc_tokens div {size}"), F.col("doc_tokens") % size
     pieces = rows.select(
         "part",
