@@ -28,6 +28,9 @@ _SHARD = (
     " first_symbol long, pairs binary, lengths binary, body binary"
 )
 
+#: Slots for counting pairs, as a power of two: some ten for each pair that a shard holds often.
+_SLOT_BITS = 18
+
 
 def _disjoint(pairs: np.ndarray, counts: np.ndarray) -> list[int]:
     """The most frequent pairs of which no two can overlap: no symbol both ends one and begins one."""
@@ -49,15 +52,18 @@ def _disjoint(pairs: np.ndarray, counts: np.ndarray) -> list[int]:
 def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 12) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids as symbols, the pair behind each new symbol, and the number of the first new symbol.
 
-    Each round counts all neighbouring pairs and replaces every occurrence of
+    Each round counts neighbouring pairs and replaces every occurrence of
     those seen ``min_count`` times or more, most frequent first, as long as
-    they cannot overlap.  It ends when a round saves under one per cent.
+    they cannot overlap.  Pairs are counted in hashed slots, one pair to a
+    slot; the next round hashes differently, so a pair that lost its slot is
+    counted then.  It ends when a round saves under one per cent.
     """
     body = ids.astype(np.int64)
     first = int(body.max()) + 1 if len(body) else 0
     pairs = [np.empty((0, 2), np.int64)]
     new = first
-    for _ in range(max_rounds):
+    holder = np.zeros(1 << _SLOT_BITS, np.int64)
+    for nth_round in range(max_rounds):
         if len(body) < 2:
             break
         codes = body[:-1] << 32 | body[1:]
@@ -66,20 +72,26 @@ def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 12) -> tupl
             nth = np.arange(len(same))
             opens = np.diff(same, prepend=-2) != 1
             codes[same[(nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 1]] = -1
-        found, counts = np.unique(codes, return_counts=True)
-        often = (counts >= min_count) & (found >= 0)
-        found, counts = found[often], counts[often]
-        if not len(found):
+        factor = np.uint64(0x9E3779B97F4A7C15 + 2 * nth_round)
+        slots = (codes.view(np.uint64) * factor >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        holder[slots] = codes
+        held = np.flatnonzero(holder[slots] == codes)
+        slots = slots[held]
+        counts = np.bincount(slots, minlength=len(holder))
+        often = np.flatnonzero((counts >= min_count) & (holder >= 0))
+        if not len(often):
             break
-        found = np.sort(found[_disjoint(found, counts)])
-        slot = np.searchsorted(found, codes)
-        where = np.flatnonzero(np.r_[found, -2][slot] == codes)
-        body[where] = new + slot[where]
+        chosen = often[_disjoint(holder[often], counts[often])]
+        symbols = np.zeros(len(holder), np.int64)
+        symbols[chosen] = np.arange(new, new + len(chosen))
+        made = symbols[slots]
+        where, made = held[made > 0], made[made > 0]
+        body[where] = made
         keep = np.ones(len(body), bool)
         keep[where + 1] = False
         body = body[keep]
-        pairs.append(np.stack([found >> 32, found & 0xFFFFFFFF], axis=1))
-        new += len(found)
+        pairs.append(np.stack([holder[chosen] >> 32, holder[chosen] & 0xFFFFFFFF], axis=1))
+        new += len(chosen)
         if len(where) < 0.01 * len(body):
             break
     return body, np.concatenate(pairs), first
