@@ -134,6 +134,16 @@ def holding_changes(positions: DataFrame, lags: Iterable[int] = DEFAULT_LAGS, pe
     return out
 
 
+def positions_from_curated(marketdata: DataFrame, broker: DataFrame) -> DataFrame:
+    """Open positions from curated holdings of both platforms, each with ``file_name`` and ``file_date``."""
+    broker = broker.withColumns({"units": F.col("chess_holdings"), "price": F.col("last"), "market_value": F.col("value_aud")})
+    platforms = [
+        latest_capture_per_date(rows).withColumn("platform", F.lit(platform)).select(POSITION_COLUMNS)
+        for rows, platform in ((marketdata, LOAN_PLATFORM), (broker, BROKER_PLATFORM))
+    ]
+    return drop_closed(platforms[0].unionByName(platforms[1]))
+
+
 def summary_measure(summary_rows: DataFrame, measure: str, keep_missing: bool = False) -> DataFrame:
     """Text of one summary measure per portfolio and date, from the date's latest capture.
 

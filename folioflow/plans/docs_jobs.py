@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.operators import curate_docs
-from folioflow.session import run_dir
-from folioflow.sinks.tables import publish, write_table
+from folioflow.functions.parsing import key_name
+from folioflow.operators import curate_docs, holdings
+from folioflow.plans import jobs, report
+from folioflow.plans.report import ReportDates
+from folioflow.session import run_dir, shared_dir
+from folioflow.sinks.tables import merge_partitions, publish, write_table
 from folioflow.sources import capture, documents, html
 from folioflow.sources.html import PARSED_SCHEMA
 from folioflow.sources.tables import read_table
@@ -139,6 +142,40 @@ def read_broker_csv(spark: SparkSession, root: str) -> DataFrame:
     return curate_docs.read_broker_csv(scan_snapshot_files(spark, root))
 
 
+def report_from_documents(
+    spark: SparkSession,
+    root: str,
+    as_of=jobs.DEFAULT_AS_OF,
+    inception=jobs.DEFAULT_INCEPTION,
+    subject: str = report.DEFAULT_SUBJECT,
+    curated: str | None = None,
+    outbox: str | None = None,
+) -> DataFrame:
+    """One report message per portfolio whose captures arrive as documents (feed ``html``).
+
+    Landed HTML goes through the scheduled transform into the tables published
+    in ``curated``, and the report is built from those and the landed broker
+    files.  A document that gives no rows does not count as a capture.  The
+    messages join those that the outbox holds for other portfolios and dates.
+    """
+    shared_dir(spark)
+    dates = ReportDates.single(as_of)
+    tables = transform_snapshots(spark, root, curated) | {"broker": read_broker_csv(spark, root)}
+    market, broker, summary, loans = (
+        tables[name].withColumn("file_name", key_name("object_key")).where(F.col("file_date") <= F.lit(dates.end))
+        for name in ("marketdata", "broker", "summarydata", "loandetails")
+    )
+    portfolios = read_table(spark, root, "portfolios").where("feed = 'html'")
+    positions = holdings.positions_from_curated(market, broker)
+    messages = jobs.reports_from_positions(
+        portfolios, positions, report.capture_dates(market), summary, loans, dates, inception, subject, "html"
+    )
+    path = outbox or f"{run_dir(spark, 'report_from_documents')}/outbox"
+    merge_partitions(messages, path, ["as_of"], ["portfolio_id"])
+    sent = spark.read.parquet(path).where(F.col("as_of") == F.lit(dates.end))
+    return sent.join(portfolios, "portfolio_id", "left_semi").select("portfolio_id", "as_of", "subject", "message")
+
+
 def extract_page_elements(spark: SparkSession, root: str) -> DataFrame:
     """The five account elements of every saved page."""
     return html.extract_page_elements(read_table(spark, root, "saved_pages"))

@@ -206,7 +206,32 @@ def reports_from_tables(
     portfolios: DataFrame, cells: dict[str, DataFrame], dates: ReportDates, inception, subject: str
 ) -> DataFrame:
     """Report messages from the capture tables (``market_rows``, ``broker_rows``,
-    ``summary_rows``, ``loan_rows``), already cut at the last report date.
+    ``summary_rows``, ``loan_rows``), already cut at the last report date."""
+    market = cells["market_rows"]
+    return reports_from_positions(
+        portfolios,
+        holdings.open_positions(market, cells["broker_rows"]),
+        report.marketdata_dates(market),
+        cells["summary_rows"],
+        cells["loan_rows"],
+        dates,
+        inception,
+        subject,
+    )
+
+
+def reports_from_positions(
+    portfolios: DataFrame,
+    positions: DataFrame,
+    market_dates: DataFrame,
+    summary: DataFrame,
+    loans: DataFrame,
+    dates: ReportDates,
+    inception,
+    subject: str,
+    feed: str = "rows",
+) -> DataFrame:
+    """Report messages from open positions, the dates of loan-account captures, and summary and loan rows.
 
     Open positions are computed once, into a table, and feed both the holding
     changes and the bank series; the bank series (one row per portfolio, platform and
@@ -214,14 +239,12 @@ def reports_from_tables(
     per-date summary and rate aggregations also give the freshness dates of
     those tables, so each table is scanned and aggregated once.
     """
-    market, broker = cells["market_rows"], cells["broker_rows"]
-    summary, loans = cells["summary_rows"], cells["loan_rows"]
-    positions = _written(market.sparkSession, holdings.open_positions(market, broker), "report", "positions")
+    positions = _written(positions.sparkSession, positions, "report", "positions")
     summary_days = holdings.summary_measure(summary, holdings.LOAN_VALUE_MEASURE, keep_missing=True)
     rates = holdings.interest_rates(loans)
     bank = holdings.bank_from_parts(positions, holdings.loan_values_from(summary_days), rates).checkpoint()
     sources = {
-        "marketdata": report.marketdata_dates(market),
+        "marketdata": market_dates,
         "summarydata": summary_days.select("portfolio_id", "file_date"),
         "loandetails": rates.select("portfolio_id", "file_date"),
     }
@@ -233,6 +256,7 @@ def reports_from_tables(
         holdings.holding_changes(positions),
         dates,
         inception,
+        feed,
     )
     return report.render_message(parts, report.FRESHNESS_SOURCES, inception, subject)
 

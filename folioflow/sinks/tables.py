@@ -43,6 +43,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def merge_partitions(df: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[str]) -> None:
+    """Write ``df`` into the partitioned table at ``path``; rows there whose ``key`` it lacks stay."""
+    df = df.checkpoint()  # the rows to keep are read from the partitions that are then replaced
+    stored = read_if_written(df.sparkSession, path)
+    if stored is not None:
+        touched = df.select(*partition_by).distinct()
+        kept = stored.join(touched, list(partition_by), "left_semi").join(df, [*partition_by, *key], "left_anti")
+        df = df.unionByName(kept.select(df.columns).checkpoint())
+    replace_partitions(df, path, partition_by)
+
+
 def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there yet."""
     try:
