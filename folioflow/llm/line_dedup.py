@@ -4,10 +4,11 @@ Lines of at least ten words are near-equal if one becomes the other by
 inserting, deleting or replacing one word; shorter lines must be equal.  Equal
 lines are grouped by hash first.  Then every distinct line that shares its
 first or last five words with another (one edit leaves one of the two as it
-was) gives out a key for itself and for each variant with one word deleted.
-Near-equal lines meet in a key.  Only the earliest line of each key matters:
-a later one with that key is compared with it word by word, and goes if they
-are at most one edit apart.
+was) gives out a hash of itself and of each variant with one word deleted.
+Lines that agree after deleting the word at the same place differ in that word
+alone; a line that equals a shortened one lacks one word of it.  So whatever
+meets by these rules is near-equal, and a line goes unless it is the earliest
+in all of its meetings.
 
 Everything is built from DataFrame functions.  No step lists the pairs within
 a group, so a line that half the corpus repeats costs no more than others.
@@ -15,7 +16,7 @@ a group, so a line that half the corpus repeats costs no more than others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioflow.llm.stored import store
@@ -24,27 +25,21 @@ from folioflow.session import run_dir
 #: Words at either end that an edit elsewhere leaves alone.
 _END = 5
 
-#: Keys of a line and of its variants with one word deleted, each with its number of words.
-#: A key combines the hashes of all neighbouring words, so a deletion changes three of them.
-_VARIANTS = """
-    transform(
-        array(named_struct('p', concat(array(''), words, array('')), 'n', size(words))),
-        l -> transform(
-            array(aggregate(sequence(0, l.n), 0L, (a, i) -> a ^ xxhash64(l.p[i], l.p[i + 1]))),
-            whole -> array_union(
-                array(named_struct('n', l.n, 'key', whole)),
-                transform(sequence(1, l.n), i -> named_struct('n', l.n - 1, 'key',
-                    whole ^ xxhash64(l.p[i - 1], l.p[i]) ^ xxhash64(l.p[i], l.p[i + 1]) ^ xxhash64(l.p[i - 1], l.p[i + 1])))
-            )
-        )[0]
-    )[0]
+#: Hashes of a line without its 1st, 2nd, ... last word, and of the whole line.  A hash combines those of
+#: all words with their places, so each differs from the one before by two words: ``steps`` holds these
+#: differences, and a running total in doubling strides keeps long lines cheap.
+_PLACED = "transform(words, (w, i) -> xxhash64(i, w))"
+_MOVED = "transform(words, (w, i) -> xxhash64(i - 1, w))"
+_STEPS = """
+    concat(
+        array(aggregate(slice(moved, 2, size(moved)), 0L, (a, b) -> a ^ b)),
+        zip_with(slice(placed, 1, size(placed) - 1), slice(moved, 2, size(moved)), (a, b) -> a ^ b),
+        array(element_at(placed, -1))
+    )
 """
-
-#: Words that two lines share at the start, and at the end, cover all but one of the longer line.
-_ONE_EDIT = """
-    array_position(zip_with(words, other, (a, b) -> a <=> b), false) - 1
-    + array_position(zip_with(reverse(words), reverse(other), (a, b) -> a <=> b), false) - 1
-    >= greatest(size(words), size(other)) - 1
+_HASHES = """
+    aggregate(sequence(0, length(bin(size(steps))) - 1), steps, (total, k) ->
+        transform(total, (t, i) -> t ^ if(i >= shiftleft(1, k), total[i - shiftleft(1, k)], 0L)))
 """
 
 
@@ -79,17 +74,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     words = words.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("array_contains(wanted, line)")
     words = store(words.select(place.alias("place"), F.split(F.btrim("text"), " ").alias("words")).distinct(), f"{path}/words")
 
-    keys = words.select("place", F.explode(F.expr(_VARIANTS)).alias("variant")).select("place", "variant.*")
-    earliest = keys.groupBy("n", "key").agg(F.min("place").alias("early"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    near = keys.join(earliest, ["n", "key"]).where("early < place").select("place", "early").distinct()
-    checked = (
-        near.join(words, "place")
-        .join(words.select(F.col("place").alias("early"), F.col("words").alias("other")), "early")
-        .where(F.expr(_ONE_EDIT))
-        .select(F.col("place").alias("first"))
-        .distinct()
-        .withColumn("near", F.lit(True))
-    )
+    # A line stays if it comes first wherever it meets others: lines without the same word, whole lines against shortened ones.
+    keys = words.withColumns({"placed": F.expr(_PLACED), "moved": F.expr(_MOVED)}).withColumn("steps", F.expr(_STEPS))
+    keys = keys.select(F.struct("place", F.size("words").alias("n")).alias("row"), F.posexplode(F.expr(_HASHES)).alias("cut", "key"))
+    whole = F.col("cut") == F.col("row.n")
+    keys = keys.select("row", "key", F.when(~whole, F.col("cut")).alias("cut"))
+    firsts = keys.groupBy("key", "cut").agg(F.min("row").alias("row"))
+    whole, same_key = F.col("cut").isNull(), Window.partitionBy("key")
+    rival = F.when(whole, F.min(F.when(~whole, F.col("row"))).over(same_key)).otherwise(F.min(F.when(whole, F.col("row"))).over(same_key))
+    ahead = firsts.withColumn("rival", rival).where("rival is null or row < rival").groupBy("row").count().where("count = row.n + 1")
+    near = words.select(F.col("place").alias("first")).join(ahead.select(F.col("row.place").alias("first")), "first", "left_anti")
+    checked = near.withColumn("near", F.lit(True))
     again = groups.select("a", "b", "first", "n").join(checked, "first", "left").where("n > 1 or near")
     again = store(again.select("a", "b", "first", "near"), f"{path}/again")
     gone = (

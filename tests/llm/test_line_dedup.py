@@ -53,3 +53,12 @@ def test_lines_equal_all_pairs(spark, make_docs):
     assert {r.doc_id: r.text for r in got} == want
     assert all(r.value == "kept as it is" for r in got) and len(got) == len(docs)
     assert without_repeated_lines(spark, frame.limit(0)).count() == 0
+
+
+def test_every_near_equal_line_counts(spark, make_docs):
+    line = "Posted on the front page by {} for all readers of this site today"
+    names = ["Kelly Smith", "Anna Kelly", "Maria Kelly", "Joan Kelly", "Joan", "Smith", "Lee Ann Joan", "Lee Ann", "Ann Lee"]
+    docs = [(i, line.format(name)) for i, name in enumerate(names)]
+    docs += [(20, "a b a c a b a d a b a e"), (21, "a c a b a b a d a b a e"), (22, "a b a c a b a d a b a")]  # same neighbours
+    got = without_repeated_lines(spark, make_docs(docs)).collect()
+    assert {r.doc_id: r.text for r in got} == plain(docs)
