@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 #: A space before more white space: here a word's ids depend on what follows it.
 _SPACE_RUN = re.compile(r" \s")
+#: A line end that the splitter keeps as a piece of its own.
+_LINE_END = re.compile(r"(?<=\S)\n(?=[^\W\d_])")
 #: Punctuation that the splitter cuts off a word in one piece.
 _TAIL = ".,;:!?#$%&*"
 
@@ -66,17 +68,21 @@ class TextEncoder:
                 self._pieces[piece] = known
         return known
 
-    def _word(self, word: str, lead: str = " ") -> bytes:
-        """Ids of a word and the space before it, if any."""
+    def _line(self, word: str, lead: str) -> bytes:
         stem = word.rstrip(_TAIL)
         if stem.isalpha() and max(stem) <= "\u052f":
             ids = self._piece(lead + stem)
             return ids + self._piece(word[len(stem):]) if len(stem) < len(word) else ids
-        before, line_end, after = word.partition("\n")
-        if after[:1].isalpha() and before and not before[-1].isspace():
-            return self._word(before, lead) + self._piece(line_end) + self._word(after, "")
         return self._encode(lead + word)
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the space before it.  It may hold many lines, if these have no spaces."""
+        first, *others = _LINE_END.split(word)
+        parts = [self._line(first, " ")]
+        for line in others:
+            parts += self._piece("\n"), self._line(line, "")
+        return b"".join(parts)
+
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
         if not text:

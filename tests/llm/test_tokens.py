@@ -21,6 +21,7 @@ TEXTS = [
     None,
     "word " * 3000,
     "The cat sat on the mat.\nThen it left, didn't it?",
+    "Words: a" + "\nélan\nbe.\nit's" * 1000 + "\n\n3\nx9\t\nend\n½\ni",
 ]
 
 
