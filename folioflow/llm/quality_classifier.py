@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from operator import eq
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,17 @@ RULES = {
 _FEW = 8
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
+#: Marks that may stand around a word, with the ends of sentences and clauses in Indic and Arabic scripts.
+_AROUND = ".,;:!?'\"()-।॥،؛؟۔"
+
+
+def _bare_letters(word: str) -> str:
+    """``word`` without the vowel signs, accents and joiners that follow a letter, as they are part of it."""
+    kept = []
+    for c in word:
+        if not (kept and kept[-1].isalpha() and (category(c) in ("Mn", "Mc") or c in "\u200c\u200d")):
+            kept.append(c)
+    return "".join(kept)
 
 
 class WordShapes(dict):
@@ -57,8 +69,9 @@ class WordShapes(dict):
             run = part[0]
             return "A" if len(run) > 1 and run.isupper() else "Aa" if run[0].isupper() else "a"
 
+        seen, word = word, word if word.isascii() or word.isalnum() else _bare_letters(word)
         shape = _DIGITS.sub("0", _LETTERS.sub(letters, word))
-        core = word.strip(".,;:!?'\"()-")
+        core = word.strip(_AROUND)
         marks = (
             _ODD * (not core.isalnum() and any(not c.isalnum() and c not in "'-.,@/:_’" for c in core))
             | _CAPITALS * (len(core) > 1 and core.isupper())
@@ -70,8 +83,8 @@ class WordShapes(dict):
         code = xxhash.xxh3_64_intdigest(shape[:64].encode("utf-8", "replace")) % self.buckets * 64 | marks
         if len(self) > 500_000:
             self.clear()
-        if len(word) <= 40:
-            self[word] = code
+        if len(seen) <= 40:
+            self[seen] = code
         return code
 
     def read(self, text: str | None) -> tuple[np.ndarray, dict[str, int]]:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from folioflow.llm.quality_classifier import document_quality, good_documents, rule_posteriors
+from folioflow.llm.quality_classifier import WordShapes, document_quality, good_documents, rule_posteriors, votes
 
 
 def test_agrees_with_labels(spark, sf001):
@@ -28,3 +28,14 @@ def test_odd_rows(spark, make_docs):
 def test_posteriors_need_no_labels():
     found = rule_posteriors({"ggg": 900, "bbg": 40, "gbb": 40, "bgb": 15, "---": 5})
     assert found["ggg"] > 0.9 and max(found["bbg"], found["gbb"], found["bgb"]) < 0.1
+
+
+def test_clean_texts_in_scripts_with_vowel_signs(spark, make_docs):
+    # Plain sentences and junk, made up for this test.
+    hindi = "गाँव के बच्चे सुबह नदी के किनारे खेलते थे और शाम को अपने घर लौट आते थे। उनकी दादी उन्हें पुरानी कहानियाँ सुनाती थीं।"
+    persian = "بچه‌ها هر روز به مدرسه می‌روند و عصر به خانه برمی‌گردند، سپس کتاب‌های تازه را کنار پنجره می‌خوانند."
+    english = "It was late when the last of the boats came in, and nobody had thought to light the lamps."
+    assert all("b" not in votes(*WordShapes(1024).read(text)) for text in (hindi, persian, english))
+    docs = [(i, f"{text} {i}") for i, text in enumerate([english] * 60 + [hindi] * 20 + [persian] * 20)]
+    docs += [(i, f"$$$ BUY!! NOW!! #{i} >>> ### CLICK!! HERE!! *** $$$ FREE!! ===") for i in range(200, 220)]
+    assert sorted(r.doc_id for r in good_documents(spark, make_docs(docs)).collect()) == list(range(100))
