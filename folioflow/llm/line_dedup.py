@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from folioflow.llm.stored import store
 from folioflow.session import run_dir
 
+#: White space that does not count around a line.
+_BLANKS = " \t\r\v\f"
 #: Words at either end that an edit elsewhere leaves alone.
 _END = 5
 
@@ -54,7 +56,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     place = F.struct("doc_id", "line")
     path = run_dir(spark, "line-dedup")
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.withColumn("text", F.btrim("text")).where("text != ''").withColumn("words", F.split("text", " "))
+    lines = lines.withColumn("text", F.btrim("text", F.lit(_BLANKS))).where("text != ''").withColumn("words", F.split("text", " "))
     ends = F.when(
         F.size("words") >= least_words,
         F.array(
@@ -72,7 +74,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     likely = ends.join(shared, "end").select("first.*").distinct().groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     words = docs.select("doc_id", "text").where("text is not null").join(likely, "doc_id")
     words = words.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("array_contains(wanted, line)")
-    words = store(words.select(place.alias("place"), F.split(F.btrim("text"), " ").alias("words")).distinct(), f"{path}/words")
+    words = store(words.select(place.alias("place"), F.split(F.btrim("text", F.lit(_BLANKS)), " ").alias("words")).distinct(), f"{path}/words")
 
     # A line stays if it comes first wherever it meets others: lines without the same word, whole lines against shortened ones.
     keys = words.withColumns({"placed": F.expr(_PLACED), "moved": F.expr(_MOVED)}).withColumn("steps", F.expr(_STEPS))

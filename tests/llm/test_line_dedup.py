@@ -62,3 +62,13 @@ def test_every_near_equal_line_counts(spark, make_docs):
     docs += [(20, "a b a c a b a d a b a e"), (21, "a c a b a b a d a b a e"), (22, "a b a c a b a d a b a")]  # same neighbours
     got = without_repeated_lines(spark, make_docs(docs)).collect()
     assert {r.doc_id: r.text for r in got} == plain(docs)
+
+
+def test_white_space_around_lines_does_not_count(spark, make_docs):
+    docs = make_docs([(1, "Contents\r\n\r\nfirst part\r\n\t\r\n"), (2, "Contents\n\r\n\tsecond part\n\t\r\n"), (3, "second part\f\n\r\nend")])
+    got = without_repeated_lines(spark, docs).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        1: "Contents\r\n\r\nfirst part\r\n\t\r\n",
+        2: "\r\n\tsecond part\n\t\r\n",
+        3: "\r\nend",
+    }
