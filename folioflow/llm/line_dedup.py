@@ -3,8 +3,8 @@
 Lines of at least ten words are near-equal if one becomes the other by
 inserting, deleting or replacing one word; shorter lines must be equal.  Equal
 lines are grouped by hash first.  Then every distinct line that shares its
-first or last five words with another (one edit leaves one of the two as it
-was) gives out a hash of itself and of each variant with one word deleted.
+first or last half with another (one edit leaves one of the two as it was)
+gives out a hash of itself and of each variant with one word deleted.
 Lines that agree after deleting the word at the same place differ in that word
 alone; a line that equals a shortened one lacks one word of it.  So whatever
 meets by these rules is near-equal, and a line goes unless it is the earliest
@@ -24,8 +24,14 @@ from folioflow.session import run_dir
 
 #: White space that does not count around a line.
 _BLANKS = " \t\r\v\f"
-#: Words at either end that an edit elsewhere leaves alone.
-_END = 5
+#: One edit leaves the first or the last half of a line as it was.  Lines of odd length give out the halves
+#: for both ways of rounding, so that lines whose lengths differ by one have halves of the same length.
+_HALVES = """
+    flatten(transform(array_distinct(array(size(words) div 2, (size(words) + 1) div 2)), half -> array(
+        xxhash64('first', slice(words, 1, int(half))),
+        xxhash64('last', slice(words, int(size(words) - half + 1), int(half)))
+    )))
+"""
 
 #: Hashes of a line without its 1st, 2nd, ... last word, and of the whole line.  A hash combines those of
 #: all words with their places, so each differs from the one before by two words: ``steps`` holds these
@@ -57,12 +63,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     path = run_dir(spark, "line-dedup")
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.withColumn("text", F.btrim("text", F.lit(_BLANKS))).where("text != ''").withColumn("words", F.split("text", " "))
-    ends = F.when(
-        F.size("words") >= least_words,
-        F.array(
-            F.xxhash64(F.lit("first"), F.slice("words", 1, _END)), F.xxhash64(F.lit("last"), F.slice("words", -_END, _END))
-        ),
-    )
+    ends = F.when(F.size("words") >= least_words, F.expr(_HALVES))
     lines = lines.select("doc_id", "line", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), ends.alias("ends"))
     lines = store(lines, f"{path}/lines")
     groups = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("ends").alias("ends"))
