@@ -13,11 +13,12 @@ BPE model, and the ids are those of ``encode(text, add_special_tokens=False)``.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,32 +33,31 @@ from folioflow.llm.tokens import _byte_letters
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-#: A queue entry is one number, rank * _PLACES + place: the least rank comes first, then the leftmost place.
-_PLACES = 1 << 32
-
-
 def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
     """``symbols`` after all merges: ``ranks`` of the neighbours that merge, and the symbol each rank makes."""
-    end, rank_of = len(symbols), ranks.get
+    rank_of, span = ranks.get, len(symbols) + 1
     ids = [*symbols, None]  # None is the end, and what has gone into another symbol; no rule names it
-    before, after = list(range(-1, end)), list(range(1, end + 2))
-    queue = [ranks[pair] * _PLACES + at for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
-    heapq.heapify(queue)
+    before, after = [*range(-1, span)], [*range(1, span + 2)]
+    # An entry is one small number, rank * span + place: the least rank comes first, then the leftmost place.
+    queue = [ranks[pair] * span + at for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    heapify(queue)
     while queue:
-        rank, left = divmod(heapq.heappop(queue), _PLACES)
+        entry = heappop(queue)
+        rank, left = entry // span, entry % span
         right = after[left]
-        if ids[left] is None or rank_of((ids[left], ids[right])) != rank:
+        if rank_of((ids[left], ids[right])) != rank:
             continue  # a stale entry: one of its symbols has changed since
-        ids[left], ids[right] = symbol, _ = merged[rank], None
+        ids[left] = symbol = merged[rank]
+        ids[right] = None
         after[left] = beyond = after[right]
         before[beyond] = left
         rank = rank_of((symbol, ids[beyond]))
         if rank is not None:
-            heapq.heappush(queue, rank * _PLACES + left)
+            heappush(queue, rank * span + left)
         first = before[left]
         rank = rank_of((ids[first], symbol))
         if rank is not None:
-            heapq.heappush(queue, rank * _PLACES + first)
+            heappush(queue, rank * span + first)
     return [i for i in ids if i is not None]
 
 
@@ -69,7 +69,7 @@ class _Known(dict):
         self._encode, self._keep = encode, keep
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece), "<i4").tobytes()
+        ids = array("i", self._encode(piece)).tobytes()
         if len(piece) <= 40:
             if len(self) >= self._keep:
                 self.clear()
@@ -80,7 +80,7 @@ class _Known(dict):
 class BytePairs(Shipped):
     """Encodes and decodes single texts; each Python worker builds its own from the file's text."""
 
-    def __init__(self, tokenizer_json: str, keep_pieces: int = 300_000):
+    def __init__(self, tokenizer_json: str, keep_pieces: int = 1_000_000):
         self._json, self._keep, self._ready = tokenizer_json, keep_pieces, False
 
     def arguments(self) -> tuple:
