@@ -80,7 +80,7 @@ class _Known(dict):
 class BytePairs(Shipped):
     """Encodes and decodes single texts; each Python worker builds its own from the file's text."""
 
-    def __init__(self, tokenizer_json: str, keep_pieces: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, keep_pieces: int = 300_000):
         self._json, self._keep, self._ready = tokenizer_json, keep_pieces, False
 
     def arguments(self) -> tuple:
@@ -143,6 +143,13 @@ class BytePairs(Shipped):
         return found.decode("utf-8", "replace")
 
 
+def _few(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.Array]:
+    """The same rows in smaller batches, so that a task holds the ids of few long texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 class Vocabulary:
     """Columns of token ids and of texts by one vocabulary file.
 
@@ -161,7 +168,7 @@ class Vocabulary:
         pairs = self._pairs
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
+            for texts in _few(batches):
                 ids = [pairs.value.encode(t) for t in texts.to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
@@ -174,7 +181,7 @@ class Vocabulary:
         pairs = self._pairs
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in batches:
+            for rows in _few(batches):
                 found = (row.values.to_numpy().tolist() if row.is_valid else None for row in rows)
                 yield pa.array([None if ids is None else pairs.value.decode(ids) for ids in found], pa.string())
 
