@@ -14,9 +14,11 @@ from folioflow.functions.parsing import snapshot_date
 from folioflow.operators import holdings
 from folioflow.plans import jobs, report
 from folioflow.plans.report import ReportDates
-from folioflow.session import run_dir
+from folioflow.session import run_dir, shared_dir
+from folioflow.sinks.tables import merge_partitions, read_if_written
 from folioflow.sources.tables import read_table
 from folioflow.streaming import ingest, refresh
+from folioflow.streaming.state import UpsertLog
 
 # Schemas of the stored results, used before any micro-batch has been stored.
 EMPTY_SCHEMAS = {
@@ -91,7 +93,8 @@ def incremental_bank_holdings(
 ) -> DataFrame:
     """Keep bank holdings current as capture rows stream in; returns the stored result."""
     state = state or run_dir(spark, "incremental_bank_holdings")
-    log = refresh.refresh_by_portfolio(spark, root, state, jobs.REPORT_TABLES, _bank_for, files_per_batch=files_per_batch)
+    log = UpsertLog(f"{state}/result", ["portfolio_id"], [])
+    refresh.refresh_by_portfolio(spark, root, state, jobs.REPORT_TABLES, _bank_for, log.write_batch, files_per_batch=files_per_batch)
     return _current(spark, log, "bank", BANK_STREAM_COLUMNS)
 
 
@@ -103,9 +106,18 @@ def incremental_report(
     as_of=jobs.DEFAULT_AS_OF,
     inception=jobs.DEFAULT_INCEPTION,
     subject: str = report.DEFAULT_SUBJECT,
+    outbox: str | None = None,
 ) -> DataFrame:
-    """Refresh the report outbox for portfolios with new rows; returns the outbox."""
+    """Refresh the report outbox for portfolios with new rows; returns their messages as the outbox holds them.
+
+    ``outbox`` is the table that ``daily_report`` writes and a mailer reads (by
+    default one inside ``state``).  It keeps one message per portfolio and
+    report date: a changed message takes the place of the earlier one, and all
+    others stay as they are.
+    """
     state = state or run_dir(spark, "incremental_report")
+    outbox = outbox or f"{state}/outbox"
+    shared_dir(spark)
     portfolios = read_table(spark, root, "portfolios")
     dates = ReportDates.single(as_of)
 
@@ -115,8 +127,15 @@ def incremental_report(
         mine = portfolios.join(touched, "portfolio_id", "left_semi")
         return jobs.reports_from_tables(mine, cut, dates, inception, subject)
 
-    seed = portfolios.filter(F.col("feed") == "rows")
-    log = refresh.refresh_by_portfolio(
-        spark, root, state, jobs.REPORT_TABLES, compute, seed_portfolios=seed, files_per_batch=files_per_batch
+    def send(batch: int, messages: DataFrame, touched: DataFrame) -> None:
+        merge_partitions(messages, outbox, ["as_of"], ["portfolio_id"], f"{state}/outbox-backup", batch)
+
+    mine = portfolios.filter(F.col("feed") == "rows")
+    refresh.refresh_by_portfolio(
+        spark, root, state, jobs.REPORT_TABLES, compute, send, seed_portfolios=mine, files_per_batch=files_per_batch
     )
-    return _current(spark, log, "report", ["portfolio_id", "as_of", "subject", "message"])
+    sent = read_if_written(spark, outbox)
+    if sent is None:
+        return spark.createDataFrame([], EMPTY_SCHEMAS["report"])
+    sent = sent.where(F.col("as_of") == F.lit(dates.end)).join(mine, "portfolio_id", "left_semi")
+    return sent.select("portfolio_id", "as_of", "subject", "message")

@@ -43,14 +43,34 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def merge_partitions(df: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[str]) -> None:
-    """Write ``df`` into the partitioned table at ``path``; rows there whose ``key`` it lacks stay."""
+def merge_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[str], backup: str | None = None, batch: int = 0
+) -> None:
+    """Write ``df`` into the partitioned table at ``path``; rows there whose ``key`` it lacks stay.
+
+    Nothing is written if the table already holds all of ``df``.  Streams name
+    a ``backup`` folder and their ``batch``: the merged partitions are written
+    there first, so a batch that runs again after a stop in the middle of
+    replacing them finds the rows that it has to keep.
+    """
+    spark, on = df.sparkSession, [*partition_by, *key]
     df = df.checkpoint()  # the rows to keep are read from the partitions that are then replaced
-    stored = read_if_written(df.sparkSession, path)
+    stored = read_if_written(spark, path)
+    if stored is not None:
+        stored = stored.select(df.columns)
+    saved = read_if_written(spark, backup) if backup else None
+    again = saved is not None and not saved.where(F.col("_batch") == batch).isEmpty()
+    if again:
+        saved = saved.select(df.columns)
+        stored = saved if stored is None else stored.unionByName(saved.join(stored, on, "left_anti"))
     if stored is not None:
+        if not again and df.exceptAll(stored).isEmpty():
+            return
         touched = df.select(*partition_by).distinct()
-        kept = stored.join(touched, list(partition_by), "left_semi").join(df, [*partition_by, *key], "left_anti")
-        df = df.unionByName(kept.select(df.columns).checkpoint())
+        kept = stored.join(touched, list(partition_by), "left_semi").join(df, on, "left_anti")
+        df = df.unionByName(kept).checkpoint()
+    if backup:
+        write_table(df.withColumn("_batch", F.lit(batch)), backup, mode="overwrite")
     replace_partitions(df, path, partition_by)
 
 

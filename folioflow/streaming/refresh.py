@@ -8,8 +8,8 @@ their columns side by side.  Each micro-batch
 2. recomputes the result for the portfolios the batch touched, from their
    whole stored history (reading only the touched buckets), because a late
    capture changes the changes of up to 21 later rows;
-3. stores the new result of those portfolios in an upsert log keyed by
-   portfolio, so untouched portfolios keep their rows.
+3. hands the new result of those portfolios to the caller, who merges it into
+   a stored table in which untouched portfolios keep their rows.
 
 No streaming state store or watermark is needed: the history is the state.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from folioflow.sinks.tables import read_if_written, replace_partitions
 from folioflow.sources.tables import table_path
-from folioflow.streaming.state import UpsertLog, run_available, stream_table
+from folioflow.streaming.state import run_available, stream_table
 
 BUCKETS = 64
 
@@ -39,14 +39,16 @@ def refresh_by_portfolio(
     state_path: str,
     tables: list[str],
     compute: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
+    save: Callable[[int, DataFrame, DataFrame], None],
     seed_portfolios: DataFrame | None = None,
     files_per_batch: int | None = None,
-) -> UpsertLog:
+) -> None:
     """Stream ``tables`` from ``source_folder`` and keep ``compute``'s result per portfolio.
 
     ``compute(history, touched)`` gets each table's stored rows of the touched
     portfolios and the touched ``portfolio_id`` values, and returns rows keyed
-    by ``portfolio_id``.  ``seed_portfolios`` are treated as touched by the
+    by ``portfolio_id``.  ``save(batch, result, touched)`` stores them; it may
+    get the same batch again after a failure.  ``seed_portfolios`` are treated as touched by the
     first batch, so portfolios without any rows still get a result.
     """
     schemas = {t: spark.read.parquet(table_path(source_folder, t)).schema for t in tables}
@@ -57,8 +59,6 @@ def refresh_by_portfolio(
     for s in streams[1:]:
         unioned = unioned.unionByName(s, allowMissingColumns=True)
 
-    log = UpsertLog(f"{state_path}/result", ["portfolio_id"], [])
-
     def history_path(t: str) -> str:
         return f"{state_path}/history/{t}"
 
@@ -86,13 +86,12 @@ def refresh_by_portfolio(
                     *schemas[t].fieldNames()
                 )
             result = compute(history, touched.select("portfolio_id"))
-            log.write_batch(batch_id, result, touched.select("portfolio_id"))
+            save(batch_id, result, touched.select("portfolio_id"))
             touched.unpersist()
         finally:
             batch.unpersist()
 
     run_available(unioned, process, f"{state_path}/checkpoint")
-    return log
 
 
 def _stored_schema(schema: T.StructType) -> T.StructType:
