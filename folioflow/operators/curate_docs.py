@@ -100,7 +100,7 @@ HTML_DATASETS = (*TABLE_DATASETS, "summarydata")
 def parsed_documents(scanned: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     """Scanned documents of ``datasets`` with their first table parsed.
 
-    Adds ``has_table``, ``header`` and ``rows`` to the document's keys,
+    Adds ``has_table``, ``header``, ``rows`` and ``error`` to the document's keys,
     ``dataset``, ``doc_id`` and ``file_date``.  Summary documents have no
     header row.
     """
@@ -110,11 +110,18 @@ def parsed_documents(scanned: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
 
 def reject_unparseable_docs(parsed: DataFrame) -> DataFrame:
     """Parsed HTML documents without any table element; reason ``no table``."""
-    return parsed.filter(~F.col("has_table")).select(
+    return parsed.filter(~F.col("has_table") & F.col("error").isNull()).select(
         "portfolio_id", "object_key", "doc_id", "dataset", "file_date", F.lit("no table").alias("reason")
     )
 
 
+def failed_documents(parsed: DataFrame) -> DataFrame:
+    """HTML documents that could not be read, with the error as ``reason``."""
+    return parsed.filter(F.col("error").isNotNull()).select(
+        "portfolio_id", "object_key", "doc_id", "dataset", "file_date", F.col("error").alias("reason")
+    )
+
+
 def data_rows(parsed: DataFrame) -> DataFrame:
     """One row per data row of each table: ``row_no``, its ``cells`` and the document's ``n_rows``."""
     return parsed.filter("has_table").select(

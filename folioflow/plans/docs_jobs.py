@@ -81,7 +81,8 @@ def transform_snapshots(spark: SparkSession, root: str, folder: str | None = Non
     """The scheduled transform: all landed HTML into the five curated tables plus quarantine.
 
     Documents are parsed once, into a table partitioned by dataset.  Those
-    without a table are quarantined and do not stop the run.  All tables are
+    without a table are quarantined and do not stop the run; neither do those
+    that cannot be read, which ``failed_documents`` lists with the error.  All tables are
     published in ``folder`` together (a new one by default): a second run there
     replaces them whole, and ``sinks.tables.read_published`` reads the latest.
     Returns the written tables.
@@ -89,7 +90,10 @@ def transform_snapshots(spark: SparkSession, root: str, folder: str | None = Non
     work = f"{run_dir(spark, 'transform_snapshots')}/parsed_documents"
     write_table(_parsed(spark, root), work, partition_by=["dataset"])
     parsed = spark.read.schema(PARSED_SCHEMA).parquet(work)
-    tables = {"quarantine_documents": curate_docs.reject_unparseable_docs(parsed)}
+    tables = {
+        "quarantine_documents": curate_docs.reject_unparseable_docs(parsed),
+        "failed_documents": curate_docs.failed_documents(parsed),
+    }
     tables |= {name: build(parsed) for name, build in CURATED_HTML.items()}
     return publish(spark, folder or run_dir(spark, "curated"), tables)
 

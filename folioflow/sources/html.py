@@ -9,6 +9,7 @@ selected columns cross into Python.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,6 +38,12 @@ VOID_TAGS = frozenset(
 )
 
 
+#: Columns that a cell can span, as in browsers; larger numbers count as this one.
+MAX_SPAN = 1000
+#: A number's first five digits are enough to tell that it is larger.
+_SPAN = re.compile(r"\s*0*([0-9]{1,5})[0-9]*\s*")
+
+
 class _PageParser(HTMLParser):
     """Reads odd markup such as ``<![if x]>`` as a comment, as browsers do."""
 
@@ -83,8 +90,8 @@ class _FirstTable(_PageParser):
                 self._row = []
             span = 1
             for k, v in attrs:
-                if k == "colspan" and v and v.strip().isdigit():
-                    span = max(1, int(v.strip()))
+                if k == "colspan" and (digits := _SPAN.fullmatch(v or "")):
+                    span = min(max(1, int(digits[1])), MAX_SPAN)
             self._cell = []
             self._cell_head = tag == "th"
             self._cell_span = span
@@ -136,10 +143,11 @@ def read_first_table(body: str) -> tuple[bool, list[list[tuple[bool, str | None,
     return parser.found, rows
 
 
-def _expand(row) -> list[str | None]:
+def _expand(row, width: int) -> list[str | None]:
+    """A row's cells by column, the first ``width`` of them."""
     out: list[str | None] = []
     for _, text, span in row:
-        out.extend([text] * span)
+        out.extend([text] * min(span, width - len(out)))
     return out
 
 
@@ -147,35 +155,41 @@ def _expand(row) -> list[str | None]:
 DOCUMENT_COLUMNS = ["portfolio_id", "object_key", "dataset", "doc_id", "file_date"]
 PARSED_SCHEMA = (
     "portfolio_id bigint, object_key string, dataset string, doc_id bigint, file_date date, has_table boolean, "
-    "header array<string>, rows array<array<string>>"
+    "header array<string>, rows array<array<string>>, error string"
 )
 
 
+def _table_of(body: str, headerless: bool) -> tuple[bool, list[str], list[list[str | None]]]:
+    """Whether a document has a table, the table's header and its data rows."""
+    found, table = read_first_table(body)
+    if headerless or not table:
+        return found, [], [_expand(row, MAX_SPAN) for row in table]
+    head = [text or "" for is_head, text, _ in table[0] if is_head]
+    return found, head, [_expand(row, len(head)) for row in table[1:]]
+
+
 def _parse_partition(batches: Iterator[pd.DataFrame], headerless: frozenset) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        has, headers, rows = [], [], []
+        parsed = []
         for dataset, body in zip(pdf["dataset"], pdf["body"]):
-            found, table = read_first_table(body)
-            has.append(found)
-            if dataset not in headerless and table:
-                first = table[0]
-                head = [t if t is not None else "" for h, t, _ in first if h]
-                headers.append(head)
-                rows.append([_expand(r) for r in table[1:]])
-            else:
-                headers.append([])
-                rows.append([_expand(r) for r in table])
-        yield pdf[DOCUMENT_COLUMNS].assign(has_table=has, header=headers, rows=rows)
+            try:
+                parsed.append((*_table_of(body, dataset in headerless), None))
+            except Exception as error:  # one document must not stop the others
+                parsed.append((False, [], [], f"{type(error).__name__}: {error}"))
+        has, headers, rows, errors = ([p[i] for p in parsed] for i in range(4))
+        yield pdf[DOCUMENT_COLUMNS].assign(has_table=has, header=headers, rows=rows, error=pd.Series(errors, pdf.index, dtype="object"))
 
 
 def parse_tables(docs: DataFrame, headerless=("summarydata",)) -> DataFrame:
     """Parse the first table of each document's ``body``.
 
     Returns the document's columns but for the body, and ``has_table``,
-    ``header`` and ``rows``.  For most
+    ``header``, ``rows`` and ``error``.  For most
     datasets the first row's ``th`` texts name the columns and every later row
     is data; documents of a ``headerless`` dataset have data rows only.  Cells
-    spanning ``n`` columns repeat their text ``n`` times; blank cells are NULL.
+    spanning ``n`` columns repeat their text ``n`` times, as far as the header
+    goes; blank cells are NULL.  A document that cannot be read has no table
+    here, and ``error`` says why.
     """
     slim = docs.select(*DOCUMENT_COLUMNS, "body")
     skip = frozenset(headerless)

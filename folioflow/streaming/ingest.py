@@ -5,7 +5,8 @@ micro-batch keeps the latest copy of every key it carries, curates those
 documents and stores their rows under the key's version (``landed_at``,
 ``doc_id``) in an upsert log, so a later copy of a key replaces its rows, an
 identical copy changes nothing, and a late document simply adds its key.
-Documents without a table are quarantined in the same run.
+Documents without a table, and those that cannot be read, are quarantined in
+the same run with the reason.
 """
 
 from __future__ import annotations
@@ -72,11 +73,10 @@ def ingest_documents(
             scanned = documents.scan_snapshot_files(batch).filter(F.col("dataset") == dataset)
             versions = scanned.select(*KEYS, *VERSION)
             rows = build(scanned).join(versions, KEYS)
-            rejected = None
-            if dataset != "cmc_holdings":
-                rejected = curate_docs.reject_unparseable_docs(curate_docs.parsed_documents(scanned, datasets=(dataset,)))
             log.write_batch(batch_id, rows, versions)
-            if rejected is not None:
+            if dataset != "cmc_holdings":
+                parsed = curate_docs.parsed_documents(scanned, datasets=(dataset,))
+                rejected = curate_docs.reject_unparseable_docs(parsed).unionByName(curate_docs.failed_documents(parsed))
                 tag = F.lit(int(batch_id)).cast("bigint").alias("batch")
                 replace_partitions(rejected.select("*", tag), f"{state_path}/quarantine", ["batch"])
         finally:

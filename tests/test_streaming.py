@@ -94,7 +94,7 @@ def test_transform_writes_all_curated_tables(spark, sf0001):
 
     folder = tempfile.mkdtemp(prefix="transform-")
     out = docs_jobs.transform_snapshots(spark, sf0001, folder)
-    assert set(out) == {"quarantine_documents", "marketdata", "interest", "loandetails", "summarydata", "transactions"}
+    assert set(out) == {"quarantine_documents", "failed_documents", "marketdata", "interest", "loandetails", "summarydata", "transactions"}
     single = docs_jobs.curate_interest_html(spark, sf0001)
     assert_same_rows(rows_of_spark(out["interest"]), rows_of_spark(single), single.columns)
     rejected = docs_jobs.reject_unparseable_docs(spark, sf0001)
