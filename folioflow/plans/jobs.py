@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.operators import analytics, curate, holdings, quality
+from folioflow.operators import analytics, curate, holdings, parcels, performance, quality
 from folioflow.plans import report
 from folioflow.plans.report import ReportDates
 from folioflow.session import run_dir, shared_dir
@@ -464,3 +464,47 @@ def export_curated_csv(spark: SparkSession, root: str, folder: str | None = None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- performance, tax and risk -------------------------------------------------------
+
+
+def realised_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Gains and losses of every sale of shares, matched to the oldest parcels still held."""
+    return parcels.realised_gains(parcels.captured_units(_cells(spark, root, "market_rows"), _cells(spark, root, "broker_rows")))
+
+
+def interest_vs_rate_check(spark: SparkSession, root: str, tolerance: float = 0.05) -> DataFrame:
+    """Interest charged per capture beside what the loan and its rate give, to flag captures that do not fit."""
+    return performance.interest_check(
+        curate.curate_interest(_cells(spark, root, "interest_rows")),
+        holdings.loan_values(_cells(spark, root, "summary_rows")),
+        holdings.interest_rates(_cells(spark, root, "loan_rows")),
+        tolerance,
+    )
+
+
+def _attribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Attribution of equity changes; open positions are computed once, into a table."""
+    cells = {t: _cells(spark, root, t, as_of) for t in REPORT_TABLES}
+    positions = _written(spark, holdings.open_positions(cells["market_rows"], cells["broker_rows"]), "equity_changes", "positions")
+    bank = holdings.bank_from_positions(positions, cells["summary_rows"], cells["loan_rows"], lags=(1,))
+    return performance.equity_change_attribution(positions, bank)
+
+
+def equity_change_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each change in a platform's equity split into price moves, trades and loan changes."""
+    return _attribution(spark, root).drop("previous_date", "previous_equity")
+
+
+def time_weighted_return(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each platform's investment return free of deposits and withdrawals, with its deepest fall."""
+    return performance.time_weighted_return(_attribution(spark, root, as_of), as_of)
+
+
+def market_shock_test(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Likely losses and margin shortfalls if past days' price moves came again."""
+    shared_dir(spark)
+    marketdata = curate.curate_marketdata(_cells(spark, root, "market_rows", as_of))
+    marketdata = _written(spark, marketdata.drop("security_name", "security_ratio"), "market_shock_test", "marketdata")
+    return performance.market_shock_test(marketdata, holdings.loan_values(_cells(spark, root, "summary_rows", as_of)))
