@@ -63,19 +63,21 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     path = run_dir(spark, "line-dedup")
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.withColumn("text", F.btrim("text", F.lit(_BLANKS))).where("text != ''").withColumn("words", F.split("text", " "))
-    ends = F.when(F.size("words") >= least_words, F.expr(_HALVES))
-    lines = lines.select("doc_id", "line", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), ends.alias("ends"))
+    long = F.size("words") >= least_words
+    ends, marks = F.when(long, F.expr(_HALVES)), F.when(long, F.transform("words", lambda word: F.hash(word)))
+    lines = lines.select(
+        "doc_id", "line", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), ends.alias("ends"), marks.alias("words")
+    )
     lines = store(lines, f"{path}/lines")
     groups = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("ends").alias("ends"))
     groups = store(groups, f"{path}/groups")
 
-    # Distinct lines that may have a near-equal one, with their words.
+    # Distinct lines that may have a near-equal one, with the hashes of their words: the texts themselves stay where they are.
     ends = groups.select("first", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1").select("end")
-    likely = ends.join(shared, "end").select("first.*").distinct().groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    words = docs.select("doc_id", "text").where("text is not null").join(likely, "doc_id")
-    words = words.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("array_contains(wanted, line)")
-    words = store(words.select(place.alias("place"), F.split(F.btrim("text", F.lit(_BLANKS)), " ").alias("words")).distinct(), f"{path}/words")
+    likely = ends.join(shared, "end").select("first.*").distinct()
+    words = lines.select("doc_id", "line", "words").where("words is not null").join(likely, ["doc_id", "line"], "left_semi")
+    words = store(words.select(place.alias("place"), "words").distinct(), f"{path}/words")
 
     # A line stays if it comes first wherever it meets others: lines without the same word, whole lines against shortened ones.
     keys = words.withColumns({"placed": F.expr(_PLACED), "moved": F.expr(_MOVED)}).withColumn("steps", F.expr(_STEPS))
@@ -107,11 +109,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: in
     text.  ``removed`` names a column for the number of lines taken out.
     """
     gone = repeated_lines(spark, docs, least_words).select(F.col("doc_id").alias("of"), "gone")
-    kept = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(gone, i)), '\\n')")
-    joined = docs.join(gone, docs["doc_id"] == gone["of"], "left")
-    columns = [F.when(gone["gone"].isNull(), docs[c]).otherwise(kept).alias(c) if c == "text" else docs[c] for c in docs.columns]
+    kept = F.expr("array_join(filter(split(row.text, '\\n'), (line, i) -> not array_contains(gone, i)), '\\n')")
+    joined = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("of"), "left")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("text")
+    columns = [text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     if removed:
-        columns.append(F.coalesce(F.size(gone["gone"]), F.lit(0)).alias(removed))
+        columns.append(F.coalesce(F.size("gone"), F.lit(0)).alias(removed))
     return joined.select(*columns)
 
 

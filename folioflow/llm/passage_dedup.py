@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.shipping import Shipped
 from folioflow.llm.stored import store
 from folioflow.session import run_dir
 
@@ -35,7 +36,7 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-class WordHashes(dict):
+class WordHashes(Shipped, dict):
     """64-bit hashes of words, kept for the next texts."""
 
     def __missing__(self, word: bytes) -> int:
@@ -48,9 +49,6 @@ class WordHashes(dict):
             self[word] = value
         return value
 
-    def __reduce__(self):
-        return WordHashes, ()
-
     def read(self, text: str | None) -> np.ndarray:
         """The hashes of a text's words."""
         words = split_words(text)

@@ -16,13 +16,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from operator import eq
-from unicodedata import category
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.shipping import Shipped
+
 #: Marks of a word, as bits.
 _ODD, _CAPITALS, _TITLE, _BARE, _LOUD, _ROUGH = (1 << i for i in range(6))
 #: Shares of a text's words that rules look at, and where each speaks for a good or a bad text.
@@ -44,23 +47,48 @@ _DIGITS = re.compile(r"\d+")
 _AROUND = ".,;:!?'\"()-।॥،؛؟۔"
 
 
-def _bare_letters(word: str) -> str:
-    """``word`` without the vowel signs, accents and joiners that follow a letter, as they are part of it."""
+#: The ASCII mark that stands for each kind of punctuation of other scripts.
+_PLAIN = {"Ps": '"', "Pe": '"', "Pi": '"', "Pf": '"', "Pd": "-", "Po": "."}
+#: Scripts that write words without spaces between them, and the marks that belong to these.
+_SPACELESS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}ー]"
+#: Two letters of such a script are taken as a word, with the punctuation around them.
+_WORDS = regex.compile(rf"[\p{{Ps}}\p{{Pi}}]*(?:{_SPACELESS}\p{{M}}*){{1,2}}[^\w\s\p{{Ps}}\p{{Pi}}]*|(?:(?!{_SPACELESS})\S)+")
+
+
+def _plain_marks(word: str) -> str:
+    """``word`` with ASCII punctuation in place of other kinds.
+
+    Vowel signs, accents and joiners that follow a letter are part of it and
+    left out.
+    """
     kept = []
     for c in word:
-        if not (kept and kept[-1].isalpha() and (category(c) in ("Mn", "Mc") or c in "\u200c\u200d")):
-            kept.append(c)
+        kind = category(c)
+        if kept and kept[-1].isalpha() and (kind in ("Mn", "Mc") or c in "\u200c\u200d"):
+            continue
+        if not c.isascii() and kind in _PLAIN:
+            same = normalize("NFKC", c)
+            c = "'" if c in "‘’" else same if len(same) == 1 and same.isascii() else _PLAIN[kind]
+        kept.append(c)
     return "".join(kept)
 
 
-class WordShapes(dict):
+def split_words(text: str | None) -> list[str]:
+    """What stands between spaces; in scripts without them, every two letters."""
+    words = (text or "").split()
+    if text and max(text) >= "\u0e00":
+        words = [part for word in words for part in (_WORDS.findall(word) if max(word) >= "\u0e00" else (word,))]
+    return words
+
+
+class WordShapes(Shipped, dict):
     """Bucket and marks of each word, kept for the next texts: bucket * 64 + marks."""
 
     def __init__(self, buckets: int):
         self.buckets = buckets
 
-    def __reduce__(self):
-        return WordShapes, (self.buckets,)
+    def arguments(self) -> tuple:
+        return (self.buckets,)
 
     def __missing__(self, word: str) -> int:
         import xxhash
@@ -69,18 +97,18 @@ class WordShapes(dict):
             run = part[0]
             return "A" if len(run) > 1 and run.isupper() else "Aa" if run[0].isupper() else "a"
 
-        seen, word = word, word if word.isascii() or word.isalnum() else _bare_letters(word)
+        seen, word = word, word if word.isascii() or word.isalnum() else _plain_marks(word)
         shape = _DIGITS.sub("0", _LETTERS.sub(letters, word))
-        core = word.strip(_AROUND)
+        core, quoted = word.strip(_AROUND), word.strip('"')
         marks = (
             _ODD * (not core.isalnum() and any(not c.isalnum() and c not in "'-.,@/:_’" for c in core))
             | _CAPITALS * (len(core) > 1 and core.isupper())
             | _TITLE * word[0].isupper()
             | _BARE * (not any(map(str.isalnum, word)))
             | _LOUD * word.endswith("!")
-            | _ROUGH * (not (word.isalpha() or word[:-1].isalpha()))
+            | _ROUGH * (not (quoted.isalpha() or quoted[:-1].isalpha()))
         )
-        code = xxhash.xxh3_64_intdigest(shape[:64].encode("utf-8", "replace")) % self.buckets * 64 | marks
+        code = xxhash.xxh3_64_intdigest(shape.encode("utf-8", "replace")) % self.buckets * 64 | marks
         if len(self) > 500_000:
             self.clear()
         if len(seen) <= 40:
@@ -89,7 +117,7 @@ class WordShapes(dict):
 
     def read(self, text: str | None) -> tuple[np.ndarray, dict[str, int]]:
         """Codes of a text's words; how many equal the one before, and how many any before."""
-        words = (text or "").split()
+        words = split_words(text)
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return codes, {"repeats": sum(map(eq, words, words[1:])), "known": len(words) - len(set(words))}
 

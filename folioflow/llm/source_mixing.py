@@ -131,7 +131,7 @@ def mix(
 ) -> DataFrame:
     """The columns of ``docs`` and a struct ``mix``: how often the mix takes each row.
 
-    The struct holds ``size`` (words), ``source_size``, ``target`` (words of
+    A column ``mix`` of ``docs`` gives way to it.  The struct holds ``size`` (words), ``source_size``, ``target`` (words of
     its source in the mix) and ``copies``.  ``preference`` is a positive number
     per row, 1 by default: a document's expected copies are in proportion to
     it, up to ``most_copies``.  What a source's copies hold differs from its
@@ -144,22 +144,23 @@ def mix(
     path = run_dir(spark, "source-mixing")
     docs.select("doc_id", "source", word_count().alias("size"), liked.alias("liked")).write.parquet(f"{path}/sizes")
     plan = plan_mix(spark.read.parquet(f"{path}/sizes"), path, weights, most_copies, seed).select("of", F.struct("*").alias("mix"))
-    certain, chance = _copies(F.col("mix.rate") * liked, most_copies)
-    draw = _draw(docs["doc_id"], chance, seed)
+    certain, chance = _copies(F.col("mix.rate") * F.col("liked"), most_copies)
+    draw = _draw(F.col("row.doc_id"), chance, seed)
     earlier = F.floor(draw * float(_CELLS**2)) < F.col("mix.cell")
-    one_more = (chance > 0) & (earlier | F.coalesce(F.struct(draw, docs["doc_id"]) <= F.col("mix.last"), F.lit(False)))
-    joined = docs.join(plan, docs["source"].eqNullSafe(F.col("of")))
+    one_more = (chance > 0) & (earlier | F.coalesce(F.struct(draw, F.col("row.doc_id")) <= F.col("mix.last"), F.lit(False)))
+    row = F.struct(*[docs[c] for c in docs.columns if c != "mix"])
+    joined = docs.select(row.alias("row"), word_count().alias("size"), liked.alias("liked")).join(plan, F.expr("row.source <=> of"))
     chosen = F.struct(
-        word_count().alias("size"), "mix.source_size", "mix.target", (certain + one_more.cast("long")).alias("copies")
+        "size", "mix.source_size", "mix.target", (certain + one_more.cast("long")).alias("copies")
     )
-    return joined.select(*[docs[c] for c in docs.columns if c != "mix"], chosen.alias("mix"))
+    return joined.select("row.*", chosen.alias("mix"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
-    taken = mix(spark, docs).where("mix.copies > 0")
+    taken = mix(spark, docs.select("doc_id", "source", "text", F.struct("*").alias("row"))).where("mix.copies > 0")
     repeated = taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))))
-    return repeated.select(docs.columns)
+    return repeated.select("row.*")
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:

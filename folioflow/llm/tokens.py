@@ -9,6 +9,8 @@ import struct
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from folioflow.llm.shipping import Shipped
+
 #: A space before more white space: here a word's ids depend on what follows it.
 _SPACE_RUN = re.compile(r" \s")
 #: A line end that the splitter keeps as a piece of its own.
@@ -24,7 +26,7 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
-class TextEncoder:
+class TextEncoder(Shipped):
     """Encodes texts word by word, and keeps the ids of words it has seen.
 
     A byte-level BPE splitter starts a new piece at every space that stands
@@ -38,12 +40,9 @@ class TextEncoder:
         self._json, self._keep = tokenizer_json, keep_words
         self._tokenizer, self._words, self._pieces = None, {}, {}
 
-    def __getstate__(self):
+    def arguments(self) -> tuple:
         return self._json, self._keep
 
-    def __setstate__(self, state):
-        self.__init__(*state)
-
     def _load(self) -> None:
         from tokenizers import Tokenizer
 

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -34,3 +36,18 @@ def test_empty_table(spark, make_docs):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "unused")
     assert docs.count() == 0
+
+
+def test_stages_take_any_extra_columns(spark, make_docs, tmp_path):
+    names = ["of", "mix", "gone", "row", "nth", "text2"]
+    texts = ["It was late when the last of the boats came in, and nobody had thought to light the lamps %d." % i for i in range(30)]
+    docs = make_docs([(i, text, "ab"[i % 2]) for i, text in enumerate(texts)])
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in names})
+    for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, "").write.parquet(str(tmp_path / str(number)))
+        after = spark.read.parquet(str(tmp_path / str(number)))
+        assert after.count() > 0, name
+        if number < len(corpus_pipeline.STAGES) - 1:
+            assert after.columns == docs.columns
+            assert after.select(*names).distinct().collect() == [tuple(f"own {n}" for n in names)], name
+        docs = after

@@ -39,3 +39,25 @@ def test_clean_texts_in_scripts_with_vowel_signs(spark, make_docs):
     docs = [(i, f"{text} {i}") for i, text in enumerate([english] * 60 + [hindi] * 20 + [persian] * 20)]
     docs += [(i, f"$$$ BUY!! NOW!! #{i} >>> ### CLICK!! HERE!! *** $$$ FREE!! ===") for i in range(200, 220)]
     assert sorted(r.doc_id for r in good_documents(spark, make_docs(docs)).collect()) == list(range(100))
+
+
+def test_clean_texts_without_spaces_and_with_quotes(spark, make_docs):
+    # Plain sentences and junk, made up for this test.
+    english = "It was late when the last of the boats came in, and nobody had thought to light the lamps."
+    clean = [
+        "村里的孩子们早上在河边玩耍，傍晚才回到自己的家。他们的奶奶常常讲古老的故事：“从前，山上住着一位老人。”大家都听得很认真。",
+        "村の子供たちは朝、川のほとりで遊び、夕方になると家に帰りました。「今日は楽しかったね」と、おばあさんは静かに言いました。",
+        "เด็กๆ ในหมู่บ้านเล่นอยู่ริมแม่น้ำในตอนเช้า และกลับบ้านในตอนเย็น คุณยายเล่านิทานเก่าให้พวกเขาฟังทุกคืนก่อนนอน",
+        "“It’s late,” she said. “Nobody has thought to light the lamps.” “Then we’ll wait,” he answered, “and see who comes.”",
+        '"It\'s late," she said. "Nobody has thought to light the lamps." "Then we\'ll wait," he answered, "and see who comes."',
+        "« Il est tard », dit-elle. « Personne n’a pensé aux lampes. » Les bateaux rentraient l’un après l’autre dans le port.",
+    ]
+    junk = [
+        "★★★ 免费！！ 点击！！ $$$ >>> ### 立即！！ 购买！！ *** ★★★ 中奖！！ === ￥￥￥",
+        "★★★ 無料！！ クリック！！ $$$ >>> ### 今すぐ！！ 購入！！ *** ★★★ 当選！！ === ￥￥￥",
+        "$$$ BUY!! NOW!! >>> ### CLICK!! HERE!! *** $$$ FREE!! ===",
+    ]
+    texts = [english] * 200 + [text for text in clean for _ in range(20)] + [text for text in junk for _ in range(20)]
+    docs = make_docs([(i, f"{text} {i}") for i, text in enumerate(texts)])
+    kept = {r.doc_id for r in good_documents(spark, docs).select("doc_id").collect()}
+    assert kept == set(range(200 + 20 * len(clean)))
