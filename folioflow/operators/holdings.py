@@ -134,14 +134,14 @@ def holding_changes(positions: DataFrame, lags: Iterable[int] = DEFAULT_LAGS, pe
     return out
 
 
-def positions_from_curated(marketdata: DataFrame, broker: DataFrame) -> DataFrame:
-    """Open positions from curated holdings of both platforms, each with ``file_name`` and ``file_date``."""
-    broker = broker.withColumns({"units": F.col("chess_holdings"), "price": F.col("last"), "market_value": F.col("value_aud")})
-    platforms = [
-        latest_capture_per_date(rows).withColumn("platform", F.lit(platform)).select(POSITION_COLUMNS)
-        for rows, platform in ((marketdata, LOAN_PLATFORM), (broker, BROKER_PLATFORM))
-    ]
-    return drop_closed(platforms[0].unionByName(platforms[1]))
+def positions_from_curated(marketdata: DataFrame, broker: DataFrame | None = None) -> DataFrame:
+    """Open positions from curated holdings, of both platforms or the loan account alone, with ``file_name`` and ``file_date``."""
+    platforms = [(marketdata, LOAN_PLATFORM)]
+    if broker is not None:
+        renamed = {"units": F.col("chess_holdings"), "price": F.col("last"), "market_value": F.col("value_aud")}
+        platforms.append((broker.withColumns(renamed), BROKER_PLATFORM))
+    held = [latest_capture_per_date(rows).withColumn("platform", F.lit(name)).select(POSITION_COLUMNS) for rows, name in platforms]
+    return drop_closed(held[0] if broker is None else held[0].unionByName(held[1]))
 
 
 def summary_measure(summary_rows: DataFrame, measure: str, keep_missing: bool = False) -> DataFrame:

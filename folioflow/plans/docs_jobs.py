@@ -20,7 +20,7 @@ from folioflow.session import run_dir, shared_dir
 from folioflow.sinks.tables import merge_partitions, publish, write_table
 from folioflow.sources import capture, documents, html
 from folioflow.sources.html import PARSED_SCHEMA
-from folioflow.sources.tables import read_table
+from folioflow.sources.tables import read_table, table_path
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -185,14 +185,38 @@ def extract_page_elements(spark: SparkSession, root: str) -> DataFrame:
     return html.extract_page_elements(read_table(spark, root, "saved_pages"))
 
 
-def land_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Land saved pages' elements as snapshot documents, partitioned by dataset and date."""
+def land_page_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Land saved pages' elements as snapshot documents, partitioned by dataset and date.
+
+    They become the ``snapshot_docs`` of ``folder``, so every job on landed
+    documents can take that as its folder of tables.  Small partitions get one
+    file each and large ones several.
+    """
     landed = capture.land_page_snapshots(extract_page_elements(spark, root))
-    path = f"{run_dir(spark, 'land_page_snapshots')}/landing"
-    write_table(landed, path, partition_by=["dataset", "file_date"])
+    path = table_path(folder or run_dir(spark, "land_page_snapshots"), "snapshot_docs")
+    write_table(landed.hint("rebalance", "dataset", "file_date"), path, partition_by=["dataset", "file_date"])
     return spark.read.parquet(path).select("portfolio_id", "dataset", "object_key", "file_date", "body")
 
 
+def holdings_from_saved_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Equity of every portfolio and date from saved account pages alone.
+
+    The pages' elements are landed, curated by the scheduled transform, and
+    valued like any loan account.
+    """
+    landing = run_dir(spark, "holdings_from_saved_pages")
+    land_page_snapshots(spark, root, landing)
+    tables = transform_snapshots(spark, landing)
+    market, summary, loans = (
+        tables[name].withColumn("file_name", key_name("object_key")) for name in ("marketdata", "summarydata", "loandetails")
+    )
+    bank = holdings.bank_from_positions(holdings.positions_from_curated(market), summary, loans)
+    return bank.select(
+        "portfolio_id", "file_date", "market_value", "loan_value", "equity", "interest_rate",
+        "equity_diff_1", "equity_diff_5", "equity_diff_21",
+    )
+
+
 def select_broker_download(spark: SparkSession, root: str) -> DataFrame:
     """The holdings export chosen per portfolio and local day, landed with its text under its key."""
     chosen = capture.select_broker_download(read_table(spark, root, "download_manifest"))

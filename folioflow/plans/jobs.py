@@ -19,7 +19,7 @@ from folioflow.plans import report
 from folioflow.plans.report import ReportDates
 from folioflow.session import run_dir, shared_dir
 from folioflow.sinks import csv_export
-from folioflow.sinks.tables import replace_partitions, write_table
+from folioflow.sinks.tables import publish_files, replace_partitions, write_table
 from folioflow.sources.tables import CELL_TABLES, read_cells, read_table
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -441,16 +441,21 @@ CURATED_FROM_CELLS = {
 def export_curated_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the five curated tables as CSV and read them back.
 
-    Returns every table read back, stacked with a ``table_name`` column and
-    the cells of each row as a map from header to text.
+    A second run into the same ``folder`` replaces the tables, all together:
+    ``sinks.tables.published_files`` names the folder that holds the current
+    ones.  Returns every table read back, stacked with a ``table_name`` column
+    and the cells of each row as a map from header to text.
     """
-    folder = folder or run_dir(spark, "export_curated_csv")
     shared_dir(spark)
+
+    def write(path: str) -> None:
+        for table, (cells, curate_fn) in CURATED_FROM_CELLS.items():
+            csv_export.write_csv(csv_export.csv_layout(curate_fn(_cells(spark, root, cells)), table), f"{path}/{table}.csv")
+
+    current = publish_files(spark, folder or run_dir(spark, "export_curated_csv"), write)
     parts = []
-    for table, (cells, curate_fn) in CURATED_FROM_CELLS.items():
-        path = f"{folder}/{table}.csv"
-        csv_export.write_csv(csv_export.csv_layout(curate_fn(_cells(spark, root, cells)), table), path)
-        back = csv_export.read_csv(spark, path, table)
+    for table in CURATED_FROM_CELLS:
+        back = csv_export.read_csv(spark, f"{current}/{table}.csv", table)
         names = [h for _, h in csv_export.CSV_HEADERS[table]] + ["File Date"]
         parts.append(
             back.select(

@@ -13,7 +13,7 @@ a run or nothing, and no run deletes another's files.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,21 +84,37 @@ def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame |
         raise
 
 
-def publish(spark: SparkSession, target: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write ``tables`` as the new content of ``target`` and return them as written.
+def publish_files(spark: SparkSession, target: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder inside ``target``, make that the current content, and return its path.
 
-    If a table fails, the earlier content stays current.
+    If ``write`` fails, the earlier content stays current.
     """
     run = uuid.uuid4().hex
-    for name, table in tables.items():
-        write_table(table, f"{target}/runs/{run}/{name}")
+    write(f"{target}/runs/{run}")
     done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
     write_table(done, f"{target}/published", mode="append")
-    return {name: spark.read.parquet(f"{target}/runs/{run}/{name}") for name in tables}
+    return f"{target}/runs/{run}"
 
 
-def read_published(spark: SparkSession, target: str, name: str) -> DataFrame | None:
-    """A table of the latest complete run into ``target``, or None before the first."""
+def published_files(spark: SparkSession, target: str) -> str | None:
+    """The folder of the latest complete run into ``target``, or None before the first."""
     runs = read_if_written(spark, f"{target}/published", "run string, finished_at timestamp")
     last = runs and runs.orderBy(F.desc("finished_at"), "run").first()
-    return spark.read.parquet(f"{target}/runs/{last['run']}/{name}") if last else None
+    return f"{target}/runs/{last['run']}" if last else None
+
+
+def publish(spark: SparkSession, target: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write ``tables`` as the new content of ``target`` and return them as written."""
+
+    def write(folder: str) -> None:
+        for name, table in tables.items():
+            write_table(table, f"{folder}/{name}")
+
+    folder = publish_files(spark, target, write)
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
+def read_published(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """A table of the latest complete run into ``target``, or None before the first."""
+    folder = published_files(spark, target)
+    return spark.read.parquet(f"{folder}/{name}") if folder else None

@@ -57,3 +57,17 @@ def test_curated_csv_round_trip(spark, sf0001, tmp_path):
         assert got.cells["Market Value"] == (None if row.market_value is None else str(row.market_value))
     tables = {r.table_name for r in out.select("table_name").distinct().collect()}
     assert tables == {"marketdata", "summarydata", "loandetails", "interest", "transactions"}
+
+
+def test_second_csv_export_replaces_the_first(spark, sf0001, odd, tmp_path):
+    from folioflow.plans import jobs
+    from folioflow.sinks.csv_export import read_csv
+    from folioflow.sinks.tables import published_files
+
+    target = str(tmp_path / "csv")
+    jobs.export_curated_csv(spark, odd, target)
+    first = published_files(spark, target)
+    out = jobs.export_curated_csv(spark, sf0001, target)
+    current = published_files(spark, target)
+    assert current != first
+    assert read_csv(spark, f"{current}/interest.csv", "interest").count() == out.where("table_name = 'interest'").count() > 0
