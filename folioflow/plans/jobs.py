@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.operators import analytics, curate, holdings, parcels, performance, quality
+from folioflow.operators import analytics, curate, holdings, parcels, performance, quality, statements
 from folioflow.plans import report
 from folioflow.plans.report import ReportDates
 from folioflow.session import run_dir, shared_dir
@@ -513,3 +513,20 @@ def market_shock_test(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     marketdata = curate.curate_marketdata(_cells(spark, root, "market_rows", as_of))
     marketdata = _written(spark, marketdata.drop("security_name", "security_ratio"), "market_shock_test", "marketdata")
     return performance.market_shock_test(marketdata, holdings.loan_values(_cells(spark, root, "summary_rows", as_of)))
+
+
+# --- statements ----------------------------------------------------------------------
+
+
+def monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and month: equity at both ends, investment gain, money paid in, and the gain after loan interest."""
+    cells = {t: _cells(spark, root, t) for t in REPORT_TABLES}
+    positions = _written(spark, holdings.open_positions(cells["market_rows"], cells["broker_rows"]), "monthly_statement", "positions")
+    bank = holdings.bank_from_positions(positions, cells["summary_rows"], cells["loan_rows"], lags=(1,))
+    bank = _written(spark, bank, "monthly_statement", "bank")
+    return statements.monthly_statement(bank, performance.equity_change_attribution(positions, bank), monthly_interest_charged(spark, root))
+
+
+def tax_year_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per portfolio and tax year: loan interest charged and realised gains, short and long."""
+    return statements.tax_year_statement(monthly_interest_charged(spark, root), realised_gains(spark, root))
