@@ -1,13 +1,15 @@
-"""Near-duplicate documents by SimHash fingerprints, found exactly with a vantage-point tree.
+"""Near-duplicate documents by SimHash fingerprints, found exactly with vantage-point trees.
 
 Two documents are linked if their 64-bit fingerprints differ in at most a few
-bits.  Equal fingerprints count as one point.  The points are dealt to shards
-by a tree: each inner node holds a vantage fingerprint and a radius, and
-points within the radius go one way, the others the other way.  By the
-triangle inequality only points whose distance from the vantage is within the
-bound of the radius can have partners on the other side, so only those also
-visit it, as guests.  Each shard then links what it holds.  The result is
-exact: it equals a comparison of all pairs.
+bits.  Equal fingerprints count as one point.  With two bits that may differ,
+one of three blocks of bits is equal, so points are dealt by the value of each
+block, and every value has a tree of its own.  An inner node holds a vantage
+fingerprint and a radius, and points within the radius go one way, the others
+the other way.  By the triangle inequality only points whose distance from the
+vantage is within the bound of the radius can have partners on the other side,
+so only those also visit it, as guests.  Each leaf then links what it holds.
+The upper levels of a large tree are grown by Spark, the rest of it and small
+trees within a task.  The result is exact: it equals a comparison of all pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,18 +63,17 @@ def distances(points: np.ndarray, one: np.ndarray) -> np.ndarray:
     return np.bitwise_count(points ^ one).astype(np.int64)
 
 
-def grow_tree(sample: np.ndarray, share: float, shard_rows: int, bits: int) -> list[tuple]:
-    """Nodes (vantage, radius, inner child, outer child); a child below zero is shard -1 - child.
+def grow_tree(points: np.ndarray, leaf_rows: int, bits: int) -> list[tuple]:
+    """Nodes (vantage, radius, inner child, outer child); a child below zero is leaf -1 - child.
 
-    ``share`` is how many points a sampled one stands for.  A node is split at
-    the median distance while it holds over ``shard_rows`` points and a split
-    makes both sides smaller, guests counted.
+    A node is split at the median distance while it holds over ``leaf_rows``
+    points and a split makes both sides smaller, guests counted.
     """
-    nodes, shards = [], 0
+    nodes, leaves = [], 0
 
     def grow(own: np.ndarray) -> int:
-        nonlocal shards
-        if len(own) * share > shard_rows:
+        nonlocal leaves
+        if len(own) > leaf_rows:
             for vantage in own[:: max(1, len(own) // 8)][:8]:
                 far = distances(own, vantage)
                 radius = int(np.median(far))
@@ -82,15 +82,15 @@ def grow_tree(sample: np.ndarray, share: float, shard_rows: int, bits: int) -> l
                     nodes.append(None)
                     nodes[at] = (vantage, radius, grow(own[far <= radius]), grow(own[far > radius]))
                     return at
-        shards += 1
-        return -shards
+        leaves += 1
+        return -leaves
 
-    grow(sample)
+    grow(points)
     return nodes
 
 
 def route(points: np.ndarray, nodes: list[tuple], bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The shards and, for each, the places in ``points`` of what it gets: its own points and guests."""
+    """The leaves and, for each, the places in ``points`` of what it gets: its own points and guests."""
     todo = [(0 if nodes else -1, np.arange(len(points)), np.ones(len(points), bool))]
     while todo:
         node, at, own = todo.pop()
@@ -120,47 +120,81 @@ def link(points: np.ndarray, bits: int) -> np.ndarray:
     return first
 
 
-def near_duplicates(
-    spark: SparkSession, docs: DataFrame, shingle: int = 3, bits: int = 2, shard_rows: int = 8192, sample_rows: int = 65536
-) -> DataFrame:
+def deal(points: DataFrame, bits: int, task_rows: int) -> DataFrame:
+    """Deals (fingerprint, doc_id) to cells where all partners meet: ``cell``, ``fingerprint``, ``doc_id``.
+
+    Points that share a block of bits share a cell.  Cells of more than
+    ``task_rows`` points are split at a vantage point, all at once, level by
+    level, as long as that makes them smaller.  Cells are named by hashes; two
+    that share a name are only searched together.
+    """
+    edges = [64 * i // (bits + 1) for i in range(bits + 2)]
+    blocks = [
+        F.xxhash64(F.lit(low), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low))
+        for low, high in zip(edges, edges[1:])
+    ]
+    # ``own`` is false for guests; ``among`` is how many points the cell above held.
+    cells = points.select(
+        F.explode(F.array(*blocks)).alias("cell"), "fingerprint", "doc_id", F.lit(True).alias("own"), F.lit(None).cast("long").alias("among")
+    )
+    level = 0
+    while True:
+        level += 1
+        vantage = F.max_by("fingerprint", F.xxhash64(F.lit(level), "fingerprint"))
+        sizes = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max("among").alias("above"), vantage.alias("vantage"))
+        large = sizes.where((F.col("n") > task_rows) & (F.col("above").isNull() | (F.col("n") < 0.9 * F.col("above")))).checkpoint()
+        if large.isEmpty():
+            return cells.select("cell", "fingerprint", "doc_id")
+        far = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
+        split = cells.join(large.drop("above"), "cell").withColumn("far", far)
+        radius = split.groupBy("cell").agg(F.floor(F.percentile("far", 0.5)).alias("radius"))
+        inside = F.col("far") <= F.col("radius")
+        beyond = F.when(F.col("own"), ~inside).otherwise(F.col("far") > F.col("radius") - bits)
+        sides = F.array(
+            F.when(F.col("far") <= F.col("radius") + bits, F.struct(F.lit(0).alias("side"), (F.col("own") & inside).alias("own"))),
+            F.when(beyond, F.struct(F.lit(1).alias("side"), "own")),
+        )
+        children = split.join(radius, "cell").select("cell", "fingerprint", "doc_id", "n", F.explode(F.array_compact(sides)).alias("to"))
+        children = children.select(F.xxhash64("cell", "to.side", F.lit(level)).alias("cell"), "fingerprint", "doc_id", "to.own", F.col("n").alias("among"))
+        cells = cells.join(large, "cell", "left_anti").unionByName(children).checkpoint()
+
+
+def links(points: DataFrame, bits: int, task_rows: int = 8192, leaf_rows: int = 256) -> DataFrame:
+    """Pairs ``a``, ``b`` of doc_ids that connect all (fingerprint, doc_id) within ``bits`` bits of each other."""
+
+    def link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch.column(0).offsets.to_numpy()
+            prints, ids = (column.values.to_numpy() for column in batch.columns)
+            found = [np.zeros((2, 0), np.int64)]
+            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+                order = start + np.argsort(ids[start:end])
+                own, names = prints[order].view(np.uint64), ids[order]
+                for _, at in route(own, grow_tree(own, leaf_rows, bits), bits):
+                    first = at[link(own[at], bits)]
+                    linked = first != at
+                    if linked.any():
+                        found.append(np.stack([names[at[linked]], names[first[linked]]]))
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(found, axis=1)], ["a", "b"])
+
+    cells = deal(points, bits, task_rows).groupBy("cell").agg(F.collect_list("fingerprint").alias("prints"), F.collect_list("doc_id").alias("ids"))
+    return cells.where("size(ids) > 1").select("prints", "ids").mapInArrow(link_cells, "a long, b long")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """The group of near-duplicates that each row of ``docs`` belongs to.
 
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id``, the smallest doc_id that the row reaches over links,
     itself included.  Null and empty texts have fingerprint zero and are
     linked like any other.  Repeated rows each return; rows without doc_id
-    reach the ids that share their fingerprint.  The tree is grown from at
-    most ``sample_rows`` distinct fingerprints, the smallest by hash; every
-    fingerprint is searched.
+    reach the ids that share their fingerprint.
     """
     path = run_dir(spark, "fingerprints")
     fingerprints(docs, shingle).write.parquet(path)
     prints = spark.read.parquet(path)
     points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    known = points.where("doc_id is not null")
-    sample = [r[0] for r in known.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()]
-    sample = np.array(sample, np.int64).view(np.uint64)
-    share = known.count() / max(1, len(sample))
-    nodes = grow_tree(sample, share, shard_rows, bits)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            for shard, at in route(own, nodes, bits):
-                if len(at):
-                    places = pa.array(np.full(len(at), shard, np.int64))
-                    rows = batch.take(pa.array(at))
-                    yield pa.RecordBatch.from_arrays([places, *rows.columns], ["shard", "fingerprint", "doc_id"])
-
-    def link_shard(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        first = link(rows["fingerprint"].to_numpy().view(np.uint64), bits)
-        linked = first != np.arange(len(first))
-        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
-
-    dealt = known.select("fingerprint", "doc_id").mapInArrow(deal, "shard long, fingerprint long, doc_id long")
-    roots = components(dealt.groupBy("shard").applyInPandas(link_shard, "a long, b long"))
+    roots = components(links(points.where("doc_id is not null"), bits))
     groups = points.join(roots, points["doc_id"] == roots["node"], "left").select(
         F.col("fingerprint").alias("print"), F.coalesce("root", "doc_id").alias("component_id")
     )
