@@ -168,12 +168,9 @@ def blank_notice(c: str):
     return F.nullif(F.col(c), F.lit(NO_TRANSACTIONS_NOTICE))
 
 
-def curate_transactions(txn_rows: DataFrame) -> DataFrame:
-    """Dated transaction listings: notice cells blanked, credit and balance parsed.
-
-    A transaction listed by several captures appears once per listing.
-    """
-    return distinct_cells(txn_rows, ["txn_date", "details", "debit", "credit", "balance"]).select(
+def typed_transactions(rows: DataFrame) -> DataFrame:
+    """Blank notice cells of dated transaction rows, and parse credit and balance."""
+    return rows.select(
         "portfolio_id",
         "file_name",
         "file_date",
@@ -186,6 +183,14 @@ def curate_transactions(txn_rows: DataFrame) -> DataFrame:
     )
 
 
+def curate_transactions(txn_rows: DataFrame) -> DataFrame:
+    """Dated, typed transaction listings.
+
+    A transaction listed by several captures appears once per listing.
+    """
+    return typed_transactions(distinct_cells(txn_rows, ["txn_date", "details", "debit", "credit", "balance"]))
+
+
 def typed_broker(rows: DataFrame) -> DataFrame:
     """Type broker CSV cells: plain numbers after trimming; text columns as read."""
     cols = []

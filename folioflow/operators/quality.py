@@ -7,6 +7,9 @@ and the weekdays strictly between the two are the missed ones.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +102,13 @@ def bad_cells(table_name: str, cells: DataFrame) -> DataFrame:
     rows = cells
     if table_name == "summary_rows":
         rows = rows.filter(F.col("measure") == "Loan Value")
-    stacked = rows.select(
+
+    def is_bad(cell: Column) -> Column:
+        bad = bad_number_cell(cell, strip)
+        return bad & (cell != F.lit(NO_TRANSACTIONS_NOTICE)) if table_name == "txn_rows" else bad
+
+    # Most rows have no bad cell and go before cells become rows.
+    stacked = rows.filter(reduce(or_, [is_bad(F.col(c)) for c in columns])).select(
         "portfolio_id",
         "file_name",
         "row_no",
@@ -107,10 +116,7 @@ def bad_cells(table_name: str, cells: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])
         ).alias("c"),
     ).select("portfolio_id", "file_name", "row_no", "c.column_name", "c.cell")
-    bad = bad_number_cell(F.col("cell"), strip)
-    if table_name == "txn_rows":
-        bad = bad & (F.col("cell") != F.lit(NO_TRANSACTIONS_NOTICE))
-    found = stacked.filter(bad).distinct()
+    found = stacked.filter(is_bad(F.col("cell"))).distinct()
     if table_name == "market_rows":
         last = cells.groupBy("portfolio_id", "file_name").agg(F.max("row_no").alias("last_row"))
         found = found.join(last, ["portfolio_id", "file_name"]).filter(F.col("row_no") < F.col("last_row"))

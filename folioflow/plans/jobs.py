@@ -367,8 +367,8 @@ def equity_change_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The loan transaction ledger with each transaction once."""
-    return analytics.distinct_transactions(curate.curate_transactions(_cells(spark, root, "txn_rows")))
+    """The loan transaction ledger with each transaction once; copies of a capture change nothing in it."""
+    return analytics.distinct_transactions(curate.typed_transactions(curate.dated(_cells(spark, root, "txn_rows"))))
 
 
 def monthly_interest_charged(spark: SparkSession, root: str) -> DataFrame:
