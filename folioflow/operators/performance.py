@@ -37,21 +37,24 @@ def equity_change_attribution(positions: DataFrame, bank: DataFrame) -> DataFram
         (F.lag("loan_value").over(in_order) - F.col("loan_value")).cast(MONEY).alias("loan_effect"),
         F.lag("file_date").over(in_order).alias("previous_date"),
         F.lag("equity").over(in_order).alias("previous_equity"),
-        F.lead("file_date").over(in_order).alias("next_date"),
-    )
+    ).where("previous_date is not null")
+
+    # A date's holdings are one row, so each change meets those before and after it in two joins; all later
+    # steps are per change and stay within the partitions of the second join.
+    books = positions.groupBy(*ACCOUNT, "file_date").agg(F.collect_list(F.struct("code", "units", "market_value")).alias("book"))
+    before = books.select(*ACCOUNT, F.col("file_date").alias("previous_date"), F.col("book").alias("book_before"))
+    held = changes.join(books, [*ACCOUNT, "file_date"], "left").join(before, [*ACCOUNT, "previous_date"], "left")
+
+    def side(book: str, is_before: bool) -> Column:
+        return F.transform(F.coalesce(book, F.array()), lambda row: F.struct(F.lit(is_before).alias("before"), row["code"].alias("code"), row["units"].alias("units"), row["market_value"].alias("market_value")))
 
-    # Each holding row counts now for its own date's change, and as "before" for the next one.
-    sides = F.explode(F.array(
-        F.struct(F.col("file_date").alias("at"), F.lit(False).alias("before")),
-        F.struct(F.col("next_date").alias("at"), F.lit(True).alias("before")),
-    ))
-    held = positions.join(changes.select(*ACCOUNT, "file_date", "next_date"), [*ACCOUNT, "file_date"])
-    held = held.select(*ACCOUNT, "code", "units", "market_value", sides.alias("side")).select("*", "side.*").where("at is not null")
+    change_keys = [*ACCOUNT, "previous_date", "file_date", "equity_change", "loan_effect", "previous_equity"]
+    held = held.select(*change_keys, F.inline_outer(F.concat(side("book", False), side("book_before", True))))
 
     def total(column: str, before: bool) -> Column:
         return F.sum(F.when(F.col("before") == before, F.col(column)))
 
-    codes = held.groupBy(*ACCOUNT, "at", "code").agg(
+    codes = held.groupBy(*change_keys, "code").agg(
         total("units", True).alias("u0"),
         total("units", False).alias("u1"),
         F.coalesce(total("market_value", True), F.lit(0)).alias("v0"),
@@ -64,7 +67,7 @@ def equity_change_attribution(positions: DataFrame, bank: DataFrame) -> DataFram
     # What the units held before are worth now.
     now = (F.col("v1").cast("decimal(18,2)") * F.col("u0").cast(UNITS)).try_cast("decimal(30,6)") / F.nullif("u1", F.lit(0)).cast(UNITS)
     priced = ~F.col("unknown") & F.col("was_held") & F.col("is_held") & (F.col("u1") != 0)
-    effects = codes.groupBy(*ACCOUNT, F.col("at").alias("file_date")).agg(*[
+    effects = codes.groupBy(*change_keys).agg(*[
         F.sum(effect).cast(MONEY).alias(name)
         for name, effect in {
             "price_effect": F.when(priced, now - F.col("v0")),
@@ -73,7 +76,7 @@ def equity_change_attribution(positions: DataFrame, bank: DataFrame) -> DataFram
         }.items()
     ])
     none = F.lit(0).cast(MONEY)
-    return changes.where("previous_date is not null").join(effects, [*ACCOUNT, "file_date"], "left").select(
+    return effects.select(
         *ACCOUNT,
         "file_date",
         "equity_change",

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from folioflow.operators import curate, performance
 from folioflow.plans import jobs
 from folioflow.plans.report import ReportDates
+from folioflow.sources.tables import read_table
 
 PYTHON_NODES = ("MapInPandas", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
@@ -38,3 +40,21 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas
     assert all("guarantor" not in s and "security_name" not in s for s in schemas), schemas
+
+
+def _shuffles(df) -> int:
+    return len(re.findall(r"Exchange (?:hash|range)partitioning", _plan(df)))
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_curation_shuffles_rows_once(spark, sf0001, in_order):
+    curated = curate.curate_marketdata(read_table(spark, sf0001, "market_rows"), in_order=in_order)
+    assert _shuffles(curated) == 1
+    assert "HashAggregate" not in _plan(curated)
+
+
+def test_attribution_shuffles_holdings_by_date_only(spark):
+    positions = spark.createDataFrame([], "portfolio_id long, platform string, file_date date, code string, units decimal(18,4), market_value decimal(18,2)")
+    bank = spark.createDataFrame([], "portfolio_id long, platform string, file_date date, equity_diff_1 decimal(18,2), loan_value decimal(18,2), equity decimal(18,2)")
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(performance.equity_change_attribution(positions, bank)))
+    assert dealt and not any("code" in keys for keys in dealt), dealt
