@@ -7,7 +7,8 @@ CSV folder (a part file per task, each with the header), never funnelled
 through a single task.
 
 The index is consecutive across parts without a global sort into one task:
-rows are range-partitioned and sorted, the lineage is cut with
+rows are range-partitioned (by the curation, in the shuffle that it needs
+anyway) and sorted, the lineage is cut with
 ``checkpoint()`` so partition contents are fixed, each partition's row count
 is taken (one row per partition, a bounded table), and a partition's first
 index is the sum of the counts before it.
@@ -53,9 +54,12 @@ ORDER = ["portfolio_id", "file_date", "file_name", "row_no"]
 INDEX = ""
 
 
-def with_row_index(df: DataFrame, order: Sequence[str] = ORDER, name: str = "row_index") -> DataFrame:
-    """Add a consecutive 0-based index in ``order`` without gathering rows in one task."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+def with_row_index(df: DataFrame, order: Sequence[str] = ORDER, name: str = "row_index", dealt: bool = False) -> DataFrame:
+    """Add a consecutive 0-based index in ``order`` without gathering rows in one task.
+
+    ``dealt`` says that the partitions of ``df`` already follow each other in ``order``.
+    """
+    ranged = (df if dealt else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -73,8 +77,8 @@ def with_row_index(df: DataFrame, order: Sequence[str] = ORDER, name: str = "row
 
 
 def csv_layout(curated: DataFrame, table: str) -> DataFrame:
-    """The curated table in CSV layout: index, portfolio, the table's columns, File Date last."""
-    indexed = with_row_index(curated)
+    """A table curated ``in_order`` in CSV layout: index, portfolio, the table's columns, File Date last."""
+    indexed = with_row_index(curated, dealt=True)
     cols = [F.col(c).cast("string").alias(h) for c, h in CSV_HEADERS[table]]
     return indexed.select(
         F.col("row_index").alias(INDEX),

@@ -53,6 +53,16 @@ def test_curation_shuffles_rows_once(spark, sf0001, in_order):
     assert "HashAggregate" not in _plan(curated)
 
 
+def test_partitions_curated_in_order_follow_each_other(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    curated = curate.curate_marketdata(read_table(spark, sf0001, "market_rows"), in_order=True)
+    parts = curated.rdd.mapPartitions(lambda rows: [[(r.portfolio_id, r.file_date) for r in rows]]).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ends = [(min(p), max(p)) for p in parts if p]
+    assert len(ends) > 1
+    assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+
+
 def test_attribution_shuffles_holdings_by_date_only(spark):
     positions = spark.createDataFrame([], "portfolio_id long, platform string, file_date date, code string, units decimal(18,4), market_value decimal(18,2)")
     bank = spark.createDataFrame([], "portfolio_id long, platform string, file_date date, equity_diff_1 decimal(18,2), loan_value decimal(18,2), equity decimal(18,2)")
