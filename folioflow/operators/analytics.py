@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.parsing import MONEY, parse_money, parse_percent, snapshot_date, trim_space
-from folioflow.operators.holdings import LOAN_PLATFORM, summary_measure
+from folioflow.operators.holdings import LOAN_PLATFORM, holding_changes, summary_measure
 
 EXPOSURE_UNITS = "decimal(24,4)"
 EXPOSURE_MONEY = "decimal(24,2)"
@@ -125,14 +125,15 @@ def unit_change_history(units: DataFrame) -> DataFrame:
     )
 
 
-def holdings_as_of(units: DataFrame, as_of) -> DataFrame:
-    """Open positions of each platform's last capture date on or before ``as_of``.
+def holdings_as_of(positions: DataFrame, as_of) -> DataFrame:
+    """Open positions of each platform's last capture date on or before ``as_of``, with changes from the row before.
 
     The last date per portfolio and platform comes from a partial aggregation
-    (two rows per portfolio) joined back on its keys.
+    (two rows per portfolio) joined back on its keys.  ``positions`` is read
+    twice, so it should be a stored table.
     """
-    upto = units.filter(F.col("file_date") <= F.lit(as_of))
-    last = upto.groupBy("portfolio_id", "platform").agg(F.max("file_date").alias("file_date"))
+    last = positions.filter(F.col("file_date") <= F.lit(as_of)).groupBy("portfolio_id", "platform").agg(F.max("file_date").alias("file_date"))
+    upto = holding_changes(positions, lags=(1,)).filter(F.col("file_date") <= F.lit(as_of))
     return upto.join(last, ["portfolio_id", "platform", "file_date"], "inner").select(
         "portfolio_id",
         "platform",

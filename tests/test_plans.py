@@ -68,3 +68,7 @@ def test_attribution_shuffles_holdings_by_date_only(spark):
     bank = spark.createDataFrame([], "portfolio_id long, platform string, file_date date, equity_diff_1 decimal(18,2), loan_value decimal(18,2), equity decimal(18,2)")
     dealt = re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(performance.equity_change_attribution(positions, bank)))
     assert dealt and not any("code" in keys for keys in dealt), dealt
+
+
+def test_holdings_as_of_reads_stored_positions(spark, sf0001):
+    assert "market_rows" not in _plan(jobs.holdings_as_of(spark, sf0001))
