@@ -72,3 +72,7 @@ def test_attribution_shuffles_holdings_by_date_only(spark):
 
 def test_holdings_as_of_reads_stored_positions(spark, sf0001):
     assert "market_rows" not in _plan(jobs.holdings_as_of(spark, sf0001))
+
+
+def test_latest_dates_need_no_window(spark, sf0001):
+    assert "Window" not in _plan(jobs.source_latest_dates(spark, sf0001))
