@@ -17,11 +17,13 @@ No streaming state store or watermark is needed: the history is the state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folioflow.session import shared_dir
 from folioflow.sinks.tables import read_if_written, replace_partitions
 from folioflow.sources.tables import table_path
 from folioflow.streaming.state import run_available, stream_table
@@ -51,6 +53,7 @@ def refresh_by_portfolio(
     get the same batch again after a failure.  ``seed_portfolios`` are treated as touched by the
     first batch, so portfolios without any rows still get a result.
     """
+    shared_dir(spark)
     schemas = {t: spark.read.parquet(table_path(source_folder, t)).schema for t in tables}
     streams = []
     for t in tables:
@@ -63,33 +66,28 @@ def refresh_by_portfolio(
         return f"{state_path}/history/{t}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", bucket_of("portfolio_id")).persist()
-        try:
-            for t in tables:
-                rows = batch.filter(F.col("table") == t).select(
-                    *schemas[t].fieldNames(), "bucket", F.lit(int(batch_id)).cast("bigint").alias("batch")
-                )
-                replace_partitions(rows, history_path(t), ["bucket", "batch"])
-            touched = batch.select("portfolio_id").distinct()
-            if batch_id == 0 and seed_portfolios is not None:
-                touched = touched.unionByName(seed_portfolios.select("portfolio_id")).distinct()
-            touched = touched.withColumn("bucket", bucket_of("portfolio_id")).persist()
-            # At most BUCKETS values: a bounded list used to prune the history scan.
-            buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-            history = {}
-            for t in tables:
-                stored = read_if_written(spark, history_path(t), _stored_schema(schemas[t]))
-                if stored is None:  # no batch has carried rows of this table yet
-                    stored = spark.createDataFrame([], _stored_schema(schemas[t]))
-                stored = stored.filter(F.col("bucket").isin(buckets))
-                history[t] = stored.join(touched.select("portfolio_id"), "portfolio_id", "left_semi").select(
-                    *schemas[t].fieldNames()
-                )
-            result = compute(history, touched.select("portfolio_id"))
-            save(batch_id, result, touched.select("portfolio_id"))
-            touched.unpersist()
-        finally:
-            batch.unpersist()
+        # The batch is read once per table and never kept in memory: a task's share of it unpacked is far larger than its files.
+        batch = batch.withColumn("bucket", bucket_of("portfolio_id"))
+        stored = {}
+        for t in tables:
+            rows = batch.filter(F.col("table") == t).select(
+                *schemas[t].fieldNames(), "bucket", F.lit(int(batch_id)).cast("bigint").alias("batch")
+            )
+            replace_partitions(rows, history_path(t), ["bucket", "batch"])
+            stored[t] = read_if_written(spark, history_path(t), _stored_schema(schemas[t]))
+            if stored[t] is None:  # no batch has carried rows of this table yet
+                stored[t] = spark.createDataFrame([], _stored_schema(schemas[t]))
+        arrived = [df.filter(F.col("batch") == int(batch_id)).select("portfolio_id") for df in stored.values()]
+        if batch_id == 0 and seed_portfolios is not None:
+            arrived.append(seed_portfolios.select("portfolio_id"))
+        touched = reduce(DataFrame.unionByName, arrived).distinct().checkpoint()
+        # At most BUCKETS values: a bounded list used to prune the history scan.
+        buckets = [r.bucket for r in touched.select(bucket_of("portfolio_id").alias("bucket")).distinct().collect()]
+        history = {}
+        for t in tables:
+            mine = stored[t].filter(F.col("bucket").isin(buckets)).join(touched, "portfolio_id", "left_semi")
+            history[t] = mine.select(*schemas[t].fieldNames())
+        save(batch_id, compute(history, touched), touched)
 
     run_available(unioned, process, f"{state_path}/checkpoint")
 

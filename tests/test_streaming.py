@@ -11,6 +11,7 @@ from compare import assert_same_rows, rows_of_spark
 from folioflow.operators import curate_docs, holdings
 from folioflow.plans import jobs, stream_jobs
 from folioflow.sources import documents
+from folioflow.streaming import refresh
 
 
 def _split(src_dir, dst_dir, name, parts, order=None):
@@ -160,3 +161,14 @@ def test_undated_keys_do_not_stop_the_report_stream(spark, sf0001):
     out = stream_jobs.incremental_report(spark, folder)
     batch = jobs.daily_report(spark, folder)
     assert_same_rows(rows_of_spark(out), rows_of_spark(batch), out.columns)
+
+
+def test_refresh_keeps_no_batch_in_memory(spark, sf0001, tmp_path):
+    seen = []
+
+    def compute(history, touched):
+        seen.append(spark._jsparkSession.sharedState().cacheManager().isEmpty())
+        return touched
+
+    refresh.refresh_by_portfolio(spark, sf0001, str(tmp_path), ["loan_rows"], compute, lambda *_: None)
+    assert seen and all(seen)
