@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from folioflow.functions.parsing import PRICE, UNITS, parse_decimal, parse_money, parse_whole_number
 from folioflow.operators.curate import BROKER_COLUMNS, BROKER_NUMERIC, NO_TRANSACTIONS_NOTICE
 from folioflow.session import pickle_by_value
-from folioflow.sources.html import parse_tables
+from folioflow.sources.html import few_at_once, parse_tables
 
 # Python tasks receive this module's code with the task, so executors need
 # no installed copy of the package.
@@ -270,7 +270,7 @@ def split_csv(body: str) -> tuple[list[str], list[list[str]]]:
 
 
 def _csv_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in few_at_once(batches):
         out = {k: [] for k in ["portfolio_id", "object_key", "file_date", "row_no", *BROKER_COLUMNS]}
         for pid, key, date, body in zip(pdf["portfolio_id"], pdf["object_key"], pdf["file_date"], pdf["body"]):
             header, data = split_csv(body)
