@@ -21,6 +21,36 @@ from folioflow.operators.holdings import drop_closed
 ACCOUNT = ["portfolio_id", "platform"]
 
 
+def _by_code(book: Column) -> Column:
+    """A date's holdings as a map from code to units, value and whether any of them is unknown.
+
+    Rows of the same code count together, as do rows without one.
+    """
+    def entry(row: Column) -> Column:
+        return F.struct(
+            F.coalesce(F.concat(F.lit("="), row["code"]), F.lit("")).alias("key"),  # a map takes no null as a key
+            F.coalesce(row["units"], F.lit(0)).cast("decimal(28,4)").alias("units"),
+            F.coalesce(row["market_value"], F.lit(0)).cast("decimal(28,2)").alias("value"),
+            (row["code"].isNull() | row["units"].isNull() | row["market_value"].isNull()).alias("unknown"),
+        )
+
+    def add(a: Column, b: Column) -> Column:
+        return F.struct(
+            b["key"].alias("key"),
+            (a["units"] + b["units"]).cast("decimal(28,4)").alias("units"),
+            (a["value"] + b["value"]).cast("decimal(28,2)").alias("value"),
+            (a["unknown"] | b["unknown"]).alias("unknown"),
+        )
+
+    rows = F.transform(book, entry)
+    keys = F.array_distinct(rows["key"])
+    nothing = F.struct(
+        F.lit("").alias("key"), F.lit(0).cast("decimal(28,4)").alias("units"), F.lit(0).cast("decimal(28,2)").alias("value"), F.lit(False).alias("unknown")
+    )
+    summed = F.transform(keys, lambda key: F.aggregate(F.filter(rows, lambda row: row["key"] == key), nothing, add))
+    return F.map_from_arrays(keys, F.when(F.size(keys) == F.size(book), rows).otherwise(summed))
+
+
 def equity_change_attribution(positions: DataFrame, bank: DataFrame) -> DataFrame:
     """The parts of every change in a platform's equity, from open positions and the bank series.
 
@@ -29,39 +59,39 @@ def equity_change_attribution(positions: DataFrame, bank: DataFrame) -> DataFram
     with missing units or values, and rows without a code, are unexplained.
     Adds ``previous_date`` and ``previous_equity`` for later steps.
     """
-    in_order = Window.partitionBy(*ACCOUNT).orderBy("file_date")
-    changes = bank.select(
-        *ACCOUNT,
-        "file_date",
-        F.col("equity_diff_1").alias("equity_change"),
-        (F.lag("loan_value").over(in_order) - F.col("loan_value")).cast(MONEY).alias("loan_effect"),
-        F.lag("file_date").over(in_order).alias("previous_date"),
-        F.lag("equity").over(in_order).alias("previous_equity"),
-    ).where("previous_date is not null")
-
-    # A date's holdings are one row, so each change meets those before and after it in two joins; all later
-    # steps are per change and stay within the partitions of the second join.
-    books = positions.groupBy(*ACCOUNT, "file_date").agg(F.collect_list(F.struct("code", "units", "market_value")).alias("book"))
-    before = books.select(*ACCOUNT, F.col("file_date").alias("previous_date"), F.col("book").alias("book_before"))
-    held = changes.join(books, [*ACCOUNT, "file_date"], "left").join(before, [*ACCOUNT, "previous_date"], "left")
+    # Holdings and the bank series are dealt by account together, once; a date's holdings are one row, and each
+    # change finds those before it in the row before.
+    series = bank.select(*ACCOUNT, "file_date", F.struct("equity_diff_1", "loan_value", "equity").alias("bank"))
+    held = positions.select(*ACCOUNT, "file_date", F.struct("code", "units", "market_value").alias("held"))
+    days = series.unionByName(held, allowMissingColumns=True).repartition(*ACCOUNT).groupBy(*ACCOUNT, "file_date")
+    days = days.agg(F.max("bank").alias("bank"), F.collect_list("held").alias("book")).where("bank is not null")
+    days = days.select(*ACCOUNT, "file_date", "bank", _by_code(F.col("book")).alias("book"))
 
-    def side(book: str, is_before: bool) -> Column:
-        return F.transform(F.coalesce(book, F.array()), lambda row: F.struct(F.lit(is_before).alias("before"), row["code"].alias("code"), row["units"].alias("units"), row["market_value"].alias("market_value")))
+    in_order = Window.partitionBy(*ACCOUNT).orderBy("file_date")
+    days = days.withColumn("previous", F.lag(F.struct("file_date", "bank", "book")).over(in_order)).where("previous is not null")
+
+    def both(_, before: Column, now: Column) -> Column:
+        none = F.lit(0).cast("decimal(28,2)")
+        unknown = F.coalesce(before["unknown"], F.lit(False)) | F.coalesce(now["unknown"], F.lit(False))
+        return F.struct(
+            before["units"].alias("u0"),
+            now["units"].alias("u1"),
+            F.coalesce(before["value"], none).alias("v0"),
+            F.coalesce(now["value"], none).alias("v1"),
+            before.isNotNull().alias("was_held"),
+            now.isNotNull().alias("is_held"),
+            unknown.alias("unknown"),
+        )
 
     change_keys = [*ACCOUNT, "previous_date", "file_date", "equity_change", "loan_effect", "previous_equity"]
-    held = held.select(*change_keys, F.inline_outer(F.concat(side("book", False), side("book_before", True))))
-
-    def total(column: str, before: bool) -> Column:
-        return F.sum(F.when(F.col("before") == before, F.col(column)))
-
-    codes = held.groupBy(*change_keys, "code").agg(
-        total("units", True).alias("u0"),
-        total("units", False).alias("u1"),
-        F.coalesce(total("market_value", True), F.lit(0)).alias("v0"),
-        F.coalesce(total("market_value", False), F.lit(0)).alias("v1"),
-        F.bool_or(F.col("before")).alias("was_held"),
-        F.bool_or(~F.col("before")).alias("is_held"),
-        (F.bool_or(F.col("units").isNull() | F.col("market_value").isNull()) | F.col("code").isNull()).alias("unknown"),
+    codes = days.select(
+        *ACCOUNT,
+        "file_date",
+        F.col("bank.equity_diff_1").alias("equity_change"),
+        (F.col("previous.bank.loan_value") - F.col("bank.loan_value")).cast(MONEY).alias("loan_effect"),
+        F.col("previous.file_date").alias("previous_date"),
+        F.col("previous.bank.equity").alias("previous_equity"),
+        F.inline_outer(F.map_values(F.map_zip_with("previous.book", "book", both))),
     )
     change = F.col("v1") - F.col("v0")
     # What the units held before are worth now.

@@ -70,6 +70,12 @@ def test_attribution_shuffles_holdings_by_date_only(spark):
     assert dealt and not any("code" in keys for keys in dealt), dealt
 
 
+def test_attribution_shuffles_holdings_once(spark):
+    positions = spark.createDataFrame([], "portfolio_id long, platform string, file_date date, code string, units decimal(18,4), market_value decimal(18,2)")
+    bank = spark.createDataFrame([], "portfolio_id long, platform string, file_date date, equity_diff_1 decimal(18,2), loan_value decimal(18,2), equity decimal(18,2)")
+    assert _shuffles(performance.equity_change_attribution(positions, bank)) == 1
+
+
 def test_holdings_as_of_reads_stored_positions(spark, sf0001):
     assert "market_rows" not in _plan(jobs.holdings_as_of(spark, sf0001))
 
