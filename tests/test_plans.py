@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from folioflow.operators import curate, performance
+from folioflow.operators import curate, holdings, performance
 from folioflow.plans import jobs
 from folioflow.plans.report import ReportDates
 from folioflow.sources.tables import read_table
@@ -76,6 +76,12 @@ def test_attribution_shuffles_holdings_once(spark):
     assert _shuffles(performance.equity_change_attribution(positions, bank)) == 1
 
 
+@pytest.mark.parametrize("pick, table", [(holdings.loan_values, "summary_rows"), (holdings.interest_rates, "loan_rows")])
+def test_picks_per_date_sort_nothing_before_rows_are_dealt(spark, sf0001, pick, table):
+    plan = _plan(pick(read_table(spark, sf0001, table)))
+    assert "Sort" not in plan[plan.rindex("Exchange"):], plan
+
+
 def test_holdings_as_of_reads_stored_positions(spark, sf0001):
     assert "market_rows" not in _plan(jobs.holdings_as_of(spark, sf0001))
 
