@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folioflow.session import shared_dir
-from folioflow.sinks.tables import read_if_written, replace_partitions
+from folioflow.session import run_dir, shared_dir
+from folioflow.sinks.tables import read_if_written, replace_partitions, write_table
 from folioflow.sources.tables import table_path
 from folioflow.streaming.state import run_available, stream_table
 
@@ -80,7 +80,11 @@ def refresh_by_portfolio(
         arrived = [df.filter(F.col("batch") == int(batch_id)).select("portfolio_id") for df in stored.values()]
         if batch_id == 0 and seed_portfolios is not None:
             arrived.append(seed_portfolios.select("portfolio_id"))
-        touched = reduce(DataFrame.unionByName, arrived).distinct().checkpoint()
+        # As a stored table its size is known, so it is broadcast to the history; as a query it would pass for as
+        # large as the tables it comes from, and all history would be dealt by portfolio to meet it.
+        path = f"{run_dir(spark, 'refresh')}/touched"
+        write_table(reduce(DataFrame.unionByName, arrived).distinct(), path)
+        touched = spark.read.schema("portfolio_id bigint").parquet(path)
         # At most BUCKETS values: a bounded list used to prune the history scan.
         buckets = [r.bucket for r in touched.select(bucket_of("portfolio_id").alias("bucket")).distinct().collect()]
         history = {}

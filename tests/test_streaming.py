@@ -172,3 +172,19 @@ def test_refresh_keeps_no_batch_in_memory(spark, sf0001, tmp_path):
 
     refresh.refresh_by_portfolio(spark, sf0001, str(tmp_path), ["loan_rows"], compute, lambda *_: None)
     assert seen and all(seen)
+
+
+def test_refresh_broadcasts_the_portfolios_that_got_rows(spark, tmp_path):
+    folder, plans = str(tmp_path / "tables"), []
+    spark.range(50_000).selectExpr("id % 3 as portfolio_id", "uuid() as file_name").write.parquet(f"{folder}/loan_rows.parquet")
+
+    def compute(history, touched):
+        plans.append(history["loan_rows"]._jdf.queryExecution().sparkPlan().toString())
+        return touched
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")  # far less than the history, far more than three numbers
+    try:
+        refresh.refresh_by_portfolio(spark, folder, str(tmp_path / "state"), ["loan_rows"], compute, lambda *_: None)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and all("BroadcastHashJoin" in plan for plan in plans), plans
