@@ -53,9 +53,9 @@ def monthly_interest_charged(interest_rows: DataFrame) -> DataFrame:
     dated = interest_rows.withColumn("file_date", snapshot_date("file_name")).filter(
         F.col("file_date").isNotNull()
     )
-    picked = dated.groupBy("portfolio_id", F.trunc("file_date", "month").alias("month_start")).agg(
-        F.max_by(row, rank).alias("r")
-    )
+    months = dated.withColumn("month_start", F.trunc("file_date", "month"))
+    months = months.repartition("portfolio_id", "month_start")  # so that no task sorts all that it reads
+    picked = months.groupBy("portfolio_id", "month_start").agg(F.max_by(row, rank).alias("r"))
     return picked.select(
         "portfolio_id",
         "month_start",

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from folioflow.operators import curate, holdings, performance
+from folioflow.operators import analytics, curate, holdings, performance
 from folioflow.plans import jobs
 from folioflow.plans.report import ReportDates
 from folioflow.sources.tables import read_table
@@ -82,6 +82,11 @@ def test_picks_per_date_sort_nothing_before_rows_are_dealt(spark, sf0001, pick,
     assert "Sort" not in plan[plan.rindex("Exchange"):], plan
 
 
+def test_monthly_interest_sorts_nothing_before_rows_are_dealt(spark, sf0001):
+    plan = _plan(analytics.monthly_interest_charged(read_table(spark, sf0001, "interest_rows")))
+    assert "Sort" not in plan[plan.rindex("Exchange"):], plan
+
+
 def test_holdings_as_of_reads_stored_positions(spark, sf0001):
     assert "market_rows" not in _plan(jobs.holdings_as_of(spark, sf0001))
 
