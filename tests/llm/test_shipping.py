@@ -13,11 +13,9 @@ from folioflow.llm.tokens import TextEncoder
 
 CALL = """
 import pickle, sys
+sys.modules["folioflow"] = None  # importing it fails, wherever it may be installed
 helper, method = pickle.load(sys.stdin.buffer)
-try:
-    import folioflow
-except ImportError:
-    sys.stdout.buffer.write(pickle.dumps(repr(getattr(helper, method)("Two “plain” words, 漢字."))))
+sys.stdout.buffer.write(pickle.dumps(repr(getattr(helper, method)("Two “plain” words, 漢字."))))
 """
 
 
