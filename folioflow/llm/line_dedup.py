@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folioflow.llm.stored import store
+from folioflow.llm.stored import store, store_by
 from folioflow.session import run_dir
 
 #: White space that does not count around a line.
@@ -105,10 +105,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: in
 
     A document that consists of repeated lines keeps its row with an empty
     text.  ``removed`` names a column for the number of lines taken out.
+
+    The documents are dealt by doc_id once; looking up words and taking lines
+    out then move no texts.
     """
+    docs = store_by(docs, "doc_id", f"{run_dir(spark, 'line-dedup-documents')}/documents")
     gone = repeated_lines(spark, docs, least_words).select(F.col("doc_id").alias("of"), "gone")
     kept = F.expr("array_join(filter(split(row.text, '\\n'), (line, i) -> not array_contains(gone, i)), '\\n')")
-    joined = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("of"), "left")
+    joined = docs.select(F.col("doc_id").alias("of"), F.struct("*").alias("row")).join(gone, "of", "left")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("text")
     columns = [text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     if removed:

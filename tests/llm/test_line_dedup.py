@@ -72,3 +72,16 @@ def test_white_space_around_lines_does_not_count(spark, make_docs):
         2: "\r\n\tsecond part\n\t\r\n",
         3: "\r\nend",
     }
+
+
+def test_texts_stay_where_they_are_when_lines_are_taken_out(spark, make_docs, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if many lines had to go
+    try:
+        got = without_repeated_lines(spark, make_docs([(1, "one\ntwo"), (2, "two\nthree"), (None, "two"), (4, "four")]))
+        got.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1  # of the places to take out, not of the documents
+        assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == [(0, "two"), (1, "one\ntwo"), (2, "three"), (4, "four")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("folioflow_")]
