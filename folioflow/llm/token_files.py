@@ -75,18 +75,17 @@ def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 12) -> tupl
         factor = np.uint64(0x9E3779B97F4A7C15 + 2 * nth_round)
         slots = (codes.view(np.uint64) * factor >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
         holder[slots] = codes
-        held = np.flatnonzero(holder[slots] == codes)
-        slots = slots[held]
-        counts = np.bincount(slots, minlength=len(holder))
+        slots[holder[slots] != codes] = len(holder)  # a slot more, for pairs that lost theirs
+        counts = np.bincount(slots, minlength=len(holder) + 1)[:-1]
         often = np.flatnonzero((counts >= min_count) & (holder >= 0))
         if not len(often):
             break
         chosen = often[_disjoint(holder[often], counts[often])]
-        symbols = np.zeros(len(holder), np.int64)
+        symbols = np.zeros(len(holder) + 1, np.int64)
         symbols[chosen] = np.arange(new, new + len(chosen))
         made = symbols[slots]
-        where, made = held[made > 0], made[made > 0]
-        body[where] = made
+        where = np.flatnonzero(made)
+        body[where] = made[where]
         keep = np.ones(len(body), bool)
         keep[where + 1] = False
         body = body[keep]
@@ -112,7 +111,17 @@ def symbol_lengths(pairs: np.ndarray, first: int) -> np.ndarray:
 
 
 def expand(symbols: np.ndarray, pairs: np.ndarray, first: int) -> np.ndarray:
-    """The ids behind a row of symbols."""
+    """The ids behind a row of symbols.  In a long row, each new symbol is expanded once and copied from there."""
+    if len(symbols) > len(pairs) > 0:
+        known, lengths = expand(np.arange(first, first + len(pairs)), pairs, first), symbol_lengths(pairs, first)
+        where = np.flatnonzero(symbols >= first)
+        nth, sizes = symbols[where] - first, np.ones(len(symbols), np.int64)
+        sizes[where] = lengths[nth]
+        longer = np.repeat(symbols, sizes)
+        copied = np.arange(lengths[nth].sum())
+        ends, from_ends = np.cumsum(lengths[nth]), np.cumsum(lengths)
+        longer[longer >= first] = known[copied + np.repeat(from_ends[nth] - ends, lengths[nth])]
+        return longer
     while (made := symbols >= first).any():
         sizes = 1 + made
         starts = np.cumsum(sizes) - sizes
@@ -149,7 +158,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: Broadcast, end_id: in
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = encoder.value, np.uint32(end_id).tobytes(), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         written, shard, size, ids, doc_ids = 0, 0, 0, [], []
 
         def row() -> pa.RecordBatch:
@@ -164,8 +173,9 @@ def write_token_files(docs: DataFrame, path: str, encoder: Broadcast, end_id: in
             return pa.RecordBatch.from_pylist([values], schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids.append(encode(text) + end)
+            encoded = (one for some in encoder.value.batches(batch.column(1), end_id) for one in some.to_pylist())
+            for doc_id, one in zip(batch.column(0).to_pylist(), encoded):
+                ids.append(one)
                 doc_ids.append(doc_id)
                 size += len(ids[-1]) // 4
                 if size >= shard_ids:

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from folioflow.llm.length_histogram import context_totals, length_histogram, truncated_totals
@@ -34,6 +35,15 @@ def test_encoder_equals_the_tokenizer(encoder, tokenizer):
         assert np.frombuffer(encoder.value(text), "<u4").tolist() == plain_ids(tokenizer, text)
 
 
+def test_batches_equal_the_tokenizer(encoder, tokenizer):
+    texts = [*TEXTS, " ", "a ", "b\u3000 c", "b \u3000c", "a \x1cb"]
+    want = [[*plain_ids(tokenizer, text), 7] for text in texts]
+    for most_bytes in (1, 50, 1 << 20):
+        got = [ids for some in encoder.value.batches(pa.array(texts), 7, most_bytes) for ids in some.to_pylist()]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+    assert not list(encoder.value.batches(pa.array([], pa.string()), 7))
+
+
 def test_histogram_answers_every_limit(make_docs, encoder, tokenizer):
     docs = make_docs([(i, t, "a" if i % 3 else None) for i, t in enumerate(TEXTS)])
     histogram = length_histogram(docs, encoder).cache()
@@ -65,6 +75,14 @@ def test_grammar_round_trip(ids):
         assert read_span(shard, start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_long_rows_of_symbols_expand_each_symbol_once():
+    pairs = np.array([[1, 2], [3, 9], [10, 10]])  # 9, 10 and 11 stand for 1 2, 3 1 2 and 3 1 2 3 1 2
+    row = [11, 4, 9, 9, 10, 5, 5, 11]
+    want = [3, 1, 2, 3, 1, 2, 4, 1, 2, 1, 2, 3, 1, 2, 5, 5, 3, 1, 2, 3, 1, 2]
+    assert expand(np.array(row), pairs, 9).tolist() == want
+    assert [i for symbol in row for i in expand(np.array([symbol]), pairs, 9).tolist()] == want
+
+
 def test_token_files_round_trip(spark, make_docs, encoder, tokenizer, tmp_path):
     docs = make_docs(list(reversed(list(enumerate(TEXTS)))))
     write_token_files(docs, str(tmp_path / "ids"), encoder, end_id=2, shard_ids=40)
