@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,18 +155,19 @@ def token_rows(docs: DataFrame, path: str, encoder: Broadcast, size: int, separa
     """
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = encoder.value, np.uint32(separator).tobytes(), TaskContext.get().partitionId()
-        row, whole, seen = 0, 0, [0] * size
+        part, row, whole, seen = TaskContext.get().partitionId(), 0, 0, [0] * size
         for batch in batches:
-            ids = [encode(text) + end for text in batch.column(1).to_pylist()]
-            places = []
-            for one in ids:
-                full, rest = divmod(len(one) // 4, size)
-                places.append((part, row, len(one) // 4, whole, seen[rest]))
-                row, whole = row + 1, whole + full
-                seen[rest] += 1
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*places), kinds)] if places else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(ids, pa.binary())], names)
+            at = 0
+            for ids in encoder.value.batches(batch.column(1), separator):
+                places = []
+                for n in (pc.binary_length(ids).to_numpy() // 4).tolist():
+                    full, rest = divmod(n, size)
+                    places.append((part, row, n, whole, seen[rest]))
+                    row, whole = row + 1, whole + full
+                    seen[rest] += 1
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*places), kinds)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), *columns, ids], names)
+                at += len(ids)
 
     kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
     names = ["doc_id", "part", "row", "doc_tokens", "whole_before", "rest_before", "ids"]
