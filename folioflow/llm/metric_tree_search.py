@@ -10,11 +10,16 @@ query was never computed.
 A query first searches the page it lies in.  The scores found there bound the
 rest: only pages that can still hold a better vector are visited, the most
 promising first, and every page visited can tighten the bound.
+
+Queries are sent to the routing vectors, not pages to the queries: a page is
+large and the queries from one page are few, so a page passes by all queries
+of its routing vector at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,8 @@ from folioflow.session import run_dir
 
 #: Distances are rounded; bounds give way by this share.
 _SLACK = 1e-9
+#: So many queries at most, or little more, are held by one task.
+_HELD = 1 << 16
 
 
 def lifted(points: np.ndarray, longest: float) -> np.ndarray:
@@ -92,7 +99,8 @@ def search(
     distinct_points(vectors, asked, k).write.parquet(f"{path}/points")
     points = spark.read.parquet(f"{path}/points")
     square = F.aggregate("point", F.lit(0.0), lambda a, x: a + x * x)
-    longest = float(np.sqrt(points.agg(F.max(square)).first()[0] or 0.0))
+    most, n_asked = points.agg(F.max(square), F.count_if("asked")).first()
+    longest, strips = float(np.sqrt(most or 0.0)), n_asked // _HELD + 1
     sample = points.orderBy(F.xxhash64("node")).limit(routers).select("point").toArrow()
     routing = lifted(matrix(sample.column(0).combine_chunks()), longest) if len(sample) else np.zeros((1, 1))
 
@@ -127,7 +135,7 @@ def search(
         route, "cell long, place long, node long, asked boolean, point array<double>"
     )
     tree = f"{PAGE}, parent binary, to_parent double, center binary, radius double, distances binary"
-    pages(placed, page_rows).mapInArrow(measure, tree).write.parquet(f"{path}/pages")
+    pages(placed, page_rows, measure, tree).write.parquet(f"{path}/pages")
     stored = spark.read.parquet(f"{path}/pages")
     extent = stored.groupBy("cell").agg(F.max(F.col("to_parent") + F.col("radius")).alias("radius")).collect()  # a row per routing vector
 
@@ -144,41 +152,47 @@ def search(
                 limit = reach(queries, floor, longest)
                 at, packs = np.column_stack([queries, np.zeros(len(queries))]), []
                 for cell, radius in extent:
-                    far = away(at, routing[cell][None])[:, 0]
-                    some = far <= radius * (1 + _SLACK) + limit
+                    some = away(at, routing[cell][None])[:, 0] <= radius * (1 + _SLACK) + limit
                     if some.any():
-                        blobs = [x[some].tobytes() for x in (ids, queries, floor)]
-                        packs.append((cell, page["part"], page["nth"], float((far - limit)[some].min()), float((far + limit)[some].max()), *blobs))
+                        packs.append((cell, *(x[some].tobytes() for x in (ids, queries, floor))))
                 if packs:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*packs), pack_kinds)], pack_names)
-
-    pack_names = ["cell", "from_part", "from_nth", "low", "high", "queries", "wanted", "floor"]
-    pack_kinds = [pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.float64(), *[pa.binary()] * 3]
+                    columns = [pa.array(x, kind) for x, kind in zip(zip(*packs), [pa.int64(), *[pa.binary()] * 3])]
+                    yield pa.RecordBatch.from_arrays(columns, ["cell", "queries", "wanted", "floor"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = None
+        """Keep the queries of a cell, which come first, and search its pages for them as these pass by."""
+        place, packs = None, []
         for batch in batches:
             found = []
-            for pair in batch.to_pylist():
-                if pack != (pair["from_part"], pair["from_nth"], pair["cell"]):
-                    pack = pair["from_part"], pair["from_nth"], pair["cell"]
-                    ids, queries = unpack(pair["queries"], pair["wanted"])
-                    floor = np.frombuffer(pair["floor"], "<f8").copy()
-                found += visit(pair, ids, queries, floor, longest, k)
+            for here, rows in groupby(batch.to_pylist(), lambda row: (row["cell"], row["strip"])):
+                if here != place:
+                    place, packs = here, []
+                there = []
+                for row in rows:
+                    if row["queries"] is None:
+                        there.append(row)
+                    else:
+                        packs.append((*unpack(row["queries"], row["wanted"]), np.frombuffer(row["floor"], "<f8").copy()))
+                if not there:
+                    continue
+                centers = np.stack([np.frombuffer(page["center"], "<f8") for page in there])
+                radii = np.array([page["radius"] for page in there])
+                for ids, queries, floor in packs:
+                    gaps = away(np.column_stack([queries, np.zeros(len(queries))]), centers) - radii
+                    for nth in gaps.min(axis=0).argsort():
+                        found += visit(there[nth], ids, queries, floor, longest, k)
             if found:
                 columns = [pa.array(x, pa.int64()) for x in zip(*found)]
                 yield pa.RecordBatch.from_arrays(columns, ["query", "node", "score"])
 
-    packs = stored.mapInArrow(
-        start, "cell long, from_part int, from_nth int, low double, high double, queries binary, wanted binary, floor binary"
-    )
-    promise = F.greatest(F.lit(0.0), F.col("low") - F.col("to_parent") - F.col("radius"), F.col("to_parent") - F.col("radius") - F.col("high"))
+    packs = stored.mapInArrow(start, "cell long, queries binary, wanted binary, floor binary")
+    packs = packs.withColumn("strip", F.pmod(F.xxhash64("queries"), F.lit(strips)))
     pairs = (
-        stored.drop("asked")
-        .join(packs, "cell")
-        .where("low <= to_parent + radius + 1e-6 and high >= to_parent - radius - 1e-6")
-        .withColumn("promise", promise)
-        .sortWithinPartitions("from_part", "from_nth", "cell", "promise")
+        stored.drop("part", "nth", "asked")
+        .withColumn("strip", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(strips - 1).cast("long"))))
+        .unionByName(packs, allowMissingColumns=True)
+        .repartition("cell", "strip")
+        .sortWithinPartitions("cell", "strip", F.col("queries").isNull())
     )
     found = pairs.mapInArrow(compare, "query long, node long, score long")
     return nearest(found, points, vectors, asked, k, F.desc("score"))

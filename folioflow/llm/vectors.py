@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +43,13 @@ def matrix(column: pa.Array, kind: str = "<f8") -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
-def pages(rows: DataFrame, page_rows: int) -> DataFrame:
+def pages(rows: DataFrame, page_rows: int, finish: Callable = iter, kind: str = PAGE) -> DataFrame:
     """Rows (cell, place, node, asked, point), dealt in order of cell and place, as pages of one cell each.
 
     A page's ``nodes`` holds the node number of each row, ``asked`` a 1 where a
     query has it, and ``points`` its vectors as doubles.  Pages have at most
-    ``page_rows`` rows however many a cell has.
+    ``page_rows`` rows however many a cell has.  ``finish`` may add to the
+    batches of pages in the task that fills them; ``kind`` is what it returns.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +82,7 @@ def pages(rows: DataFrame, page_rows: int) -> DataFrame:
             yield page()
 
     order = ["cell", "place", "node"]
-    return rows.select(*order, "asked", "point").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fill, PAGE)
+    return rows.select(*order, "asked", "point").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda batches: finish(fill(batches)), kind)
 
 
 def nearest(found: DataFrame, points: DataFrame, vectors: DataFrame, asked: Column, k: int, best: Column) -> DataFrame:

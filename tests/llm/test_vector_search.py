@@ -78,3 +78,23 @@ def test_products_are_exact_on_odd_rows(spark, routers, page_rows):
     want = plain(whole, 5, lambda a, b: sum(x * y for x, y in zip(a, b)), -1)
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == sorted(want)
     assert products(spark, rows.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def sent_to_python(plan):
+    """Bytes that a finished plan passed to Python tasks."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return sent_to_python(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return sent_to_python(plan.plan())
+    sent = plan.metrics().get("pythonDataSent")
+    own = sent.get().value() if sent.isDefined() else 0
+    return own + sum(sent_to_python(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_pages_are_not_copied_for_each_page_of_queries(spark):
+    points = np.random.default_rng(1).normal(size=(2000, 16))
+    rows = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], SCHEMA)
+    found = products(spark, rows, F.col("vec_id") % 10 == 0, k=3, routers=4, page_rows=20)
+    assert len(found.collect()) == 600
+    assert 0 < sent_to_python(found._jdf.queryExecution().executedPlan()) < 10 * points.nbytes
