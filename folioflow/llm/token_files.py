@@ -54,41 +54,52 @@ def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 12) -> tupl
 
     Each round counts neighbouring pairs and replaces every occurrence of
     those seen ``min_count`` times or more, most frequent first, as long as
-    they cannot overlap.  Pairs are counted in hashed slots, one pair to a
-    slot; the next round hashes differently, so a pair that lost its slot is
-    counted then.  It ends when a round saves under one per cent.
+    they cannot overlap.  A pair once found to be rarer never gets frequent,
+    so later rounds look only at pairs with a new symbol and at those left
+    undecided.  Pairs are counted in hashed slots, one pair to a slot; the
+    next round hashes differently, so a pair that lost its slot is counted
+    then.  It ends when a round saves under one per cent.
     """
     body = ids.astype(np.int64)
     first = int(body.max()) + 1 if len(body) else 0
     pairs = [np.empty((0, 2), np.int64)]
     new = first
-    holder = np.zeros(1 << _SLOT_BITS, np.int64)
+    rest = 1 << _SLOT_BITS  # a slot more, for pairs that lost theirs or have to wait
+    holder = np.zeros(rest + 1, np.int64)
+    at = np.arange(len(body) - 1)  # where the pairs begin that may be frequent
     for nth_round in range(max_rounds):
-        if len(body) < 2:
+        if not len(at):
             break
-        codes = body[:-1] << 32 | body[1:]
-        same = np.flatnonzero(body[:-1] == body[1:])
-        if len(same):  # in a run of one symbol, only every second pair can be replaced
-            nth = np.arange(len(same))
-            opens = np.diff(same, prepend=-2) != 1
-            codes[same[(nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 1]] = -1
+        left, right = body[at], body[at + 1]
+        codes = left << 32 | right
         factor = np.uint64(0x9E3779B97F4A7C15 + 2 * nth_round)
         slots = (codes.view(np.uint64) * factor >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        same = np.flatnonzero(left == right)
+        if len(same):  # in a run of one symbol, only every second pair can be replaced
+            nth = np.arange(len(same))
+            opens = np.diff(at[same], prepend=-2) != 1
+            slots[same[(nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 1]] = rest
         holder[slots] = codes
-        slots[holder[slots] != codes] = len(holder)  # a slot more, for pairs that lost theirs
-        counts = np.bincount(slots, minlength=len(holder) + 1)[:-1]
-        often = np.flatnonzero((counts >= min_count) & (holder >= 0))
+        slots[holder[slots] != codes] = rest
+        counts = np.bincount(slots, minlength=rest)
+        often = np.flatnonzero(counts[:rest] >= min_count)
         if not len(often):
             break
         chosen = often[_disjoint(holder[often], counts[often])]
-        symbols = np.zeros(len(holder) + 1, np.int64)
-        symbols[chosen] = np.arange(new, new + len(chosen))
-        made = symbols[slots]
-        where = np.flatnonzero(made)
-        body[where] = made[where]
+        fate = np.zeros(rest + 1, np.int64)  # of a slot's pair: its new symbol, 0 if it is rare, -1 if undecided
+        fate[often] = fate[rest] = -1
+        fate[chosen] = np.arange(new, new + len(chosen))
+        made = fate[slots]
+        hits = np.flatnonzero(made > 0)
+        where = at[hits]
+        body[where] = made[hits]
+        again = np.zeros(len(body), bool)
+        again[at] = made != 0
+        again[np.maximum(where - 1, 0)] = True
         keep = np.ones(len(body), bool)
         keep[where + 1] = False
         body = body[keep]
+        at = np.flatnonzero(again[keep][:-1])
         pairs.append(np.stack([holder[chosen] >> 32, holder[chosen] & 0xFFFFFFFF], axis=1))
         new += len(chosen)
         if len(where) < 0.01 * len(body):
@@ -112,16 +123,11 @@ def symbol_lengths(pairs: np.ndarray, first: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, pairs: np.ndarray, first: int) -> np.ndarray:
     """The ids behind a row of symbols.  In a long row, each new symbol is expanded once and copied from there."""
-    if len(symbols) > len(pairs) > 0:
-        known, lengths = expand(np.arange(first, first + len(pairs)), pairs, first), symbol_lengths(pairs, first)
-        where = np.flatnonzero(symbols >= first)
-        nth, sizes = symbols[where] - first, np.ones(len(symbols), np.int64)
-        sizes[where] = lengths[nth]
-        longer = np.repeat(symbols, sizes)
-        copied = np.arange(lengths[nth].sum())
-        ends, from_ends = np.cumsum(lengths[nth]), np.cumsum(lengths)
-        longer[longer >= first] = known[copied + np.repeat(from_ends[nth] - ends, lengths[nth])]
-        return longer
+    if len(symbols) > first + len(pairs) > first:
+        known = expand(np.arange(first + len(pairs)), pairs, first).astype("<u4")
+        ends = 4 * np.cumsum(np.r_[0, np.ones(first, np.int64), symbol_lengths(pairs, first)])
+        blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(known)])
+        return np.frombuffer(blobs.take(pa.array(symbols)).buffers()[2], "<u4")
     while (made := symbols >= first).any():
         sizes = 1 + made
         starts = np.cumsum(sizes) - sizes
@@ -215,7 +221,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))  # one row per writing task
     before = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = shards.join(before, "part").withColumn("first_id", F.col("first_id") + F.col("before"))
+    placed = shards.join(F.broadcast(before), "part").withColumn("first_id", F.col("first_id") + F.col("before"))
     return placed.select(shards.columns).mapInArrow(unpack, "doc_id long, start long, ids binary")
 
 

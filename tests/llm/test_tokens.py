@@ -96,6 +96,19 @@ def test_token_files_round_trip(spark, make_docs, encoder, tokenizer, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_reading_token_files_moves_no_shards(spark, make_docs, encoder, tmp_path):
+    write_token_files(make_docs([*enumerate(TEXTS)]), str(tmp_path / "ids"), encoder)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the files were large
+    try:
+        read = read_token_files(spark, str(tmp_path / "ids"))
+        assert len(read.collect()) == len(TEXTS)
+        assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_patterns_fill_sequences_within_the_counts():
     lengths = np.array([100, 200, 300, 412, 512, 724])
     counts = np.array([40, 30, 20, 9, 5, 8])
